@@ -11,7 +11,7 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens import schemas
@@ -157,3 +157,59 @@ def enrich_readings(clean_rows: DataFrame, weather: DataFrame, buildings: DataFr
     derived = reading_cost(per_area(per_occupant(with_tariff)))
     indexed = category_deviation(performance_index(derived))
     return indexed.select(*ENRICHED_COLUMNS)
+
+
+def tariff_coverage(tariffs: DataFrame) -> DataFrame:
+    """Validate a tariff table per energy: periods, covered span, uncovered
+    days, overlapping pairs of periods and periods ending before they start.
+
+    Overlapping pairs are counted with a sweep over period starts and ends
+    (each start meets the periods still open), not by pairing periods.
+    """
+    valid = tariffs.where(F.col("date_fin") >= F.col("date_debut"))
+    summary = tariffs.groupBy("type_energie").agg(
+        F.count("*").alias("nb_periodes"),
+        F.min("date_debut").alias("premier_jour"),
+        F.max("date_fin").alias("dernier_jour"),
+        F.count_if(F.col("date_fin") < F.col("date_debut")).alias("nb_invalides"),
+    )
+    covered = (
+        valid.select("type_energie", F.explode(F.sequence("date_debut", "date_fin", F.expr("interval 1 day"))).alias("_d"))
+        .groupBy("type_energie")
+        .agg(F.count_distinct("_d").alias("_covered"))
+    )
+    events = valid.select(
+        "type_energie", F.col("date_debut").alias("_at"), F.lit(1).alias("_step"), F.lit(1).alias("_kind")
+    ).unionByName(
+        valid.select("type_energie", F.date_add("date_fin", 1).alias("_at"), F.lit(-1).alias("_step"), F.lit(0).alias("_kind"))
+    )
+    w = Window.partitionBy("type_energie").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    open_before = events.withColumn("_open", F.coalesce(F.sum("_step").over(w), F.lit(0)))
+    overlaps = open_before.where(F.col("_kind") == 1).groupBy("type_energie").agg(F.sum("_open").alias("_pairs"))
+    span = F.datediff("dernier_jour", "premier_jour") + 1
+    return (
+        summary.join(covered, "type_energie", "left")
+        .join(overlaps, "type_energie", "left")
+        .select(
+            "type_energie",
+            "nb_periodes",
+            "premier_jour",
+            "dernier_jour",
+            F.greatest(F.lit(0), span - F.coalesce(F.col("_covered"), F.lit(0))).cast("bigint").alias("nb_jours_non_couverts"),
+            F.coalesce(F.col("_pairs"), F.lit(0)).cast("bigint").alias("nb_chevauchements"),
+            "nb_invalides",
+        )
+    )
+
+
+def weather_match_rate(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """Share of clean readings per commune that find a weather row for their
+    hour.  Readings are counted per commune and hour first, so the join sees
+    one row per commune-hour."""
+    per_hour = clean.groupBy("commune", F.date_trunc("hour", "timestamp_parsed").alias("_h")).agg(F.count("*").alias("_n"))
+    hours = weather.select("commune", F.col("timestamp").alias("_h"), F.lit(True).alias("_m")).distinct()
+    joined = per_hour.join(hours, ["commune", "_h"], "left")
+    return joined.groupBy("commune").agg(
+        F.sum("_n").alias("nb_lectures"),
+        F.coalesce(F.sum(F.when(F.col("_m"), F.col("_n"))), F.lit(0)).alias("nb_avec_meteo"),
+    ).withColumn("taux_pct", ratio("nb_avec_meteo", "nb_lectures") * 100.0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from meterlens import schemas
 from meterlens.functions.parsing import WEATHER_TIMESTAMP_FORMATS, parse_number, parse_timestamp
 from meterlens.operators import cleaning, timeseries
-from meterlens.operators.quality import _sql_str, _stack, column_profile, describe_columns, range_violations
+from meterlens.functions.reshape import sql_literal, stack_expr
+from meterlens.operators.quality import column_profile, describe_columns, range_violations
 from meterlens.sources.tables import STATION_NULL_TOKENS
 
 # Plausible ranges of weather measures: temperature in degrees C, humidity in %.
@@ -88,8 +89,8 @@ def weather_fill_report(raw: DataFrame, formats=WEATHER_TIMESTAMP_FORMATS) -> Da
     for i, m in enumerate(FILLED_MEASURES):
         aggs += [F.count_if(f"_was_{m}").alias(f"_m{i}"), F.count_if(F.col(m).isNull()).alias(f"_r{i}")]
     per_commune = filled.groupBy("commune").agg(*aggs)
-    rows = [(_sql_str(m), f"_m{i}", f"_r{i}") for i, m in enumerate(FILLED_MEASURES)]
-    long = per_commune.selectExpr("commune", "_rows", _stack(rows, ["variable", "nb_manquants", "nb_restants"]))
+    rows = [(sql_literal(m), f"_m{i}", f"_r{i}") for i, m in enumerate(FILLED_MEASURES)]
+    long = per_commune.selectExpr("commune", "_rows", stack_expr(rows, ["variable", "nb_manquants", "nb_restants"]))
     return long.select(
         "commune",
         "variable",
@@ -106,9 +107,9 @@ def _missing_and_range(df: DataFrame, etape: str) -> DataFrame:
     for i, m in enumerate(FILLED_MEASURES):
         c = F.col(m)
         aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-        rows.append((_sql_str(m), f"_n{i}", f"_lo{i}", f"_hi{i}"))
+        rows.append((sql_literal(m), f"_n{i}", f"_lo{i}", f"_hi{i}"))
     one = df.agg(*aggs)
-    long = one.selectExpr("_rows", _stack(rows, ["variable", "nb_manquants", "valeur_min", "valeur_max"]))
+    long = one.selectExpr("_rows", stack_expr(rows, ["variable", "nb_manquants", "valeur_min", "valeur_max"]))
     return long.select(
         F.lit(etape).alias("etape"), "variable", F.col("_rows").alias("nb_lignes"), "nb_manquants", "valeur_min", "valeur_max"
     )

@@ -9,9 +9,10 @@ the way a scheduled job would, from the raw tables up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens import session as sess
-from meterlens.operators import cleaning, enrich, kpis, quality, weather
+from meterlens.operators import cleaning, dashboard, enrich, kpis, models, quality, stats, weather
 from meterlens.sources.tables import Tables
 
 
@@ -20,7 +21,12 @@ def _tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-# --- cleaning -------------------------------------------------------------
+def _rows(spark, base):
+    """Clean readings without the commune, for rollups that do not need it."""
+    return cleaning.clean_reading_rows(_tables(spark, base).readings)
+
+
+# --- cleaning and enrichment ---------------------------------------------
 
 
 def clean_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -32,14 +38,98 @@ def clean_weather(spark: SparkSession, base: str) -> DataFrame:
     return weather.clean_weather(_tables(spark, base).weather)
 
 
-def enriched_readings(spark: SparkSession, base: str) -> DataFrame:
+def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return enrich.enrich_readings(
         cleaning.clean_reading_rows(t.readings), weather.clean_weather(t.weather), t.buildings, t.tariffs
     )
 
 
-# --- rollups of clean readings -------------------------------------------
+# --- reports on raw readings ----------------------------------------------
+
+
+def cleaning_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.cleaning_report(_tables(spark, base).readings)
+
+
+def quality_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quality_audit(_tables(spark, base).readings)
+
+
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.column_profile(_tables(spark, base).readings)
+
+
+def non_numeric_rows(spark: SparkSession, base: str) -> DataFrame:
+    return quality.non_numeric_rows(_tables(spark, base).readings)
+
+
+def energy_unit_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return quality.energy_unit_pairs(_tables(spark, base).readings)
+
+
+def timestamp_format_census(spark: SparkSession, base: str) -> DataFrame:
+    return quality.timestamp_format_census(_tables(spark, base).readings)
+
+
+def most_measured(spark: SparkSession, base: str) -> DataFrame:
+    return quality.most_measured(_tables(spark, base).readings)
+
+
+def energy_stats(spark: SparkSession, base: str) -> DataFrame:
+    return quality.energy_stats(_tables(spark, base).readings)
+
+
+def approx_energy_stats(spark: SparkSession, base: str) -> DataFrame:
+    return quality.energy_stats(_tables(spark, base).readings, approx=True)
+
+
+def orphan_readings(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return quality.orphan_readings(t.readings, t.buildings)
+
+
+def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.late_arrival_profile(_tables(spark, base).readings)
+
+
+# --- weather ---------------------------------------------------------------
+
+
+def weather_report(spark: SparkSession, base: str) -> DataFrame:
+    raw = _tables(spark, base).weather
+    return weather.weather_report(raw, weather.clean_weather(raw))
+
+
+def weather_fill_report(spark: SparkSession, base: str) -> DataFrame:
+    return weather.weather_fill_report(_tables(spark, base).weather)
+
+
+def weather_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    return weather.weather_gap_report(clean_weather(spark, base))
+
+
+def weather_range_violations(spark: SparkSession, base: str) -> DataFrame:
+    return weather.weather_range_violations(_tables(spark, base).weather)
+
+
+def describe_weather(spark: SparkSession, base: str) -> DataFrame:
+    return weather.describe_weather(clean_weather(spark, base))
+
+
+def weather_column_profile(spark: SparkSession, base: str) -> DataFrame:
+    return weather.weather_column_profile(_tables(spark, base).weather)
+
+
+def weather_match_rate(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.weather_match_rate(clean_readings(spark, base), clean_weather(spark, base))
+
+
+def tariff_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.tariff_coverage(_tables(spark, base).tariffs)
+
+
+# --- rollups of clean readings ---------------------------------------------
 
 
 def commune_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -51,27 +141,204 @@ def approx_commune_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return kpis.hourly_rollup(cleaning.clean_reading_rows(t.readings))
+    return kpis.hourly_rollup(_rows(spark, base))
 
 
 def monthly_rollup(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return kpis.monthly_rollup(cleaning.clean_reading_rows(t.readings))
+    return kpis.monthly_rollup(_rows(spark, base))
 
 
 def daily_rollup(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return kpis.daily_rollup(cleaning.clean_reading_rows(t.readings))
+    return kpis.daily_rollup(_rows(spark, base))
 
 
 def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.hourly_profile(_rows(spark, base))
+
+
+def commune_type_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return kpis.hourly_profile(cleaning.clean_reading_rows(t.readings))
+    return kpis.commune_type_totals(cleaning.clean_reading_rows(t.readings), t.buildings)
 
 
-# --- reports on raw readings ----------------------------------------------
+def energy_intensity(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return kpis.energy_intensity(cleaning.clean_reading_rows(t.readings), t.buildings)
 
 
-def cleaning_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.cleaning_report(_tables(spark, base).readings)
+def peer_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.peer_outliers(energy_intensity(spark, base))
+
+
+def top_commune_trends(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.top_commune_trends(commune_monthly(spark, base))
+
+
+def reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.reading_anomalies(_rows(spark, base))
+
+
+def yearly_change(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.yearly_change(_rows(spark, base))
+
+
+def meter_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    from meterlens.operators.timeseries import hour_gaps
+
+    return hour_gaps(_rows(spark, base), ["batiment_id", "type_energie"], "timestamp_parsed")
+
+
+def inactive_buildings(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return kpis.inactive_buildings(cleaning.clean_reading_rows(t.readings), t.buildings)
+
+
+def surface_vs_consumption(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return stats.surface_vs_consumption(cleaning.clean_reading_rows(t.readings), t.buildings)
+
+
+def approx_box_stats(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    rows = enrich.join_buildings(cleaning.clean_reading_rows(t.readings), t.buildings, ("type",))
+    return stats.approx_box_stats(rows)
+
+
+def load_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return models.load_profile_clusters(_rows(spark, base))
+
+
+# --- analyses of enriched readings -------------------------------------------
+
+
+def building_costs(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.building_costs(enrich_readings(spark, base))
+
+
+def segment_stats(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.segment_stats(enrich_readings(spark, base))
+
+
+def rating_share(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.rating_share(enrich_readings(spark, base))
+
+
+def rating_mean(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.rating_mean(enrich_readings(spark, base))
+
+
+def rating_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.rating_by_type(enrich_readings(spark, base))
+
+
+def period_costs(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.period_costs(enrich_readings(spark, base))
+
+
+def performance_index(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.performance_index_table(enrich_readings(spark, base))
+
+
+def category_deviation(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.category_deviation_table(enrich_readings(spark, base))
+
+
+def actual_vs_expected(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.actual_vs_expected(enrich_readings(spark, base))
+
+
+def monthly_mean(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.monthly_mean(enrich_readings(spark, base))
+
+
+def monthly_total(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.monthly_total(enrich_readings(spark, base))
+
+
+def seasonal_profile(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.seasonal_profile(monthly_mean(spark, base))
+
+
+def top_consumers(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.top_consumers(enrich_readings(spark, base))
+
+
+def bottom_consumers(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.bottom_consumers(enrich_readings(spark, base))
+
+
+def top_intensity(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.top_intensity(enrich_readings(spark, base))
+
+
+def hour_weekday_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.hour_weekday_matrix(enrich_readings(spark, base))
+
+
+def energy_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.energy_pivot(enrich_readings(spark, base))
+
+
+def box_stats(spark: SparkSession, base: str) -> DataFrame:
+    return stats.box_stats(enrich_readings(spark, base))
+
+
+def density_profile(spark: SparkSession, base: str) -> DataFrame:
+    e = enrich_readings(spark, base)
+    return stats.density_profile(e.where(F.col("type_energie") == "electricite"))
+
+
+def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
+    e = enrich_readings(spark, base)
+    return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c")
+
+
+def temperature_gas_fit(spark: SparkSession, base: str) -> DataFrame:
+    return stats.temperature_gas_fit(enrich_readings(spark, base))
+
+
+def solar_electricity_fit(spark: SparkSession, base: str) -> DataFrame:
+    return stats.solar_electricity_fit(enrich_readings(spark, base))
+
+
+def building_heating_fit(spark: SparkSession, base: str) -> DataFrame:
+    return stats.temperature_gas_fit(enrich_readings(spark, base), by=("batiment_id",))
+
+
+def regression_band(spark: SparkSession, base: str) -> DataFrame:
+    e = enrich_readings(spark, base)
+    gas = e.where((F.col("type_energie") == "gaz") & F.col("temperature_c").isNotNull())
+    return stats.regression_band(gas, "temperature_c")
+
+
+def correlation_features(spark: SparkSession, base: str) -> DataFrame:
+    return stats.correlation_features(enrich_readings(spark, base))
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return stats.correlation_matrix(correlation_features(spark, base))
+
+
+def correlation_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return stats.correlation_pairs(correlation_matrix(spark, base))
+
+
+def strong_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return stats.strong_correlations(correlation_pairs(spark, base))
+
+
+def seasonal_energy_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return stats.seasonal_energy_pairs(correlation_features(spark, base))
+
+
+def expected_consumption_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.expected_consumption_model(enrich_readings(spark, base))
+
+
+def weather_adjusted_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    e = enrich_readings(spark, base)
+    return models.weather_adjusted_anomalies(e, models.expected_consumption_model(e))
+
+
+def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.dashboard_tables(enrich_readings(spark, base))
