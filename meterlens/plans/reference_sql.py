@@ -246,3 +246,167 @@ SELECT type_energie, count(*) AS nb,
   CAST(round(median(d), 2) AS DOUBLE) AS mediane
 FROM v GROUP BY type_energie
 """
+
+
+def _station_number(col: str) -> str:
+    """A station measure: trimmed, unquoted, decimal comma replaced, parsed
+    when it passes the number guard."""
+    text = f"""replace(replace(replace(trim({col}), '"', ''), '''', ''), ',', '.')"""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+_MEASURES = ("temperature_c", "humidite_pct", "rayonnement_solaire_wm2", "vitesse_vent_kmh", "precipitation_mm")
+
+CLEAN_WEATHER_SQL = f"""
+WITH parsed AS (
+  SELECT commune, "timestamp" AS raw_ts,
+    coalesce(
+      try_strptime("timestamp", '%Y-%m-%d %H:%M:%S'),
+      try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S'),
+      try_strptime("timestamp", '%d/%m/%Y %H:%M'),
+      try_strptime("timestamp", '%m/%d/%Y %H:%M:%S')) AS ts,
+    {", ".join(f"{m} AS raw_{m}, {_station_number(m)} AS {m}" for m in _MEASURES)}
+  FROM meteo_raw),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY commune, ts
+    ORDER BY raw_ts, {", ".join(f"raw_{m} NULLS LAST" for m in _MEASURES)}) AS rn
+  FROM parsed WHERE ts IS NOT NULL),
+masked AS (
+  SELECT commune, ts, epoch_us(ts) AS x,
+    CASE WHEN temperature_c BETWEEN -40 AND 50 THEN temperature_c END AS temperature_c,
+    CASE WHEN humidite_pct < 0 THEN 0.0 WHEN humidite_pct > 100 THEN 100.0 ELSE humidite_pct END AS humidite_pct,
+    CASE WHEN rayonnement_solaire_wm2 < 0 THEN 0.0 ELSE rayonnement_solaire_wm2 END AS rayonnement_solaire_wm2,
+    vitesse_vent_kmh, precipitation_mm
+  FROM ranked WHERE rn = 1),
+neighbours AS (
+  SELECT *,
+    last_value(temperature_c IGNORE NULLS) OVER up AS t_y0,
+    last_value(CASE WHEN temperature_c IS NOT NULL THEN x END IGNORE NULLS) OVER up AS t_x0,
+    first_value(temperature_c IGNORE NULLS) OVER down AS t_y1,
+    first_value(CASE WHEN temperature_c IS NOT NULL THEN x END IGNORE NULLS) OVER down AS t_x1,
+    last_value(humidite_pct IGNORE NULLS) OVER up AS h_y0,
+    last_value(CASE WHEN humidite_pct IS NOT NULL THEN x END IGNORE NULLS) OVER up AS h_x0,
+    first_value(humidite_pct IGNORE NULLS) OVER down AS h_y1,
+    first_value(CASE WHEN humidite_pct IS NOT NULL THEN x END IGNORE NULLS) OVER down AS h_x1,
+    last_value(precipitation_mm IGNORE NULLS) OVER up AS p_last
+  FROM masked
+  WINDOW up AS (PARTITION BY commune ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         down AS (PARTITION BY commune ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT commune, ts AS "timestamp",
+  coalesce(temperature_c, t_y0 + (t_y1 - t_y0) * (x - t_x0) / nullif(t_x1 - t_x0, 0), t_y0) AS temperature_c,
+  coalesce(humidite_pct, h_y0 + (h_y1 - h_y0) * (x - h_x0) / nullif(h_x1 - h_x0, 0), h_y0) AS humidite_pct,
+  rayonnement_solaire_wm2, vitesse_vent_kmh, p_last AS precipitation_mm,
+  CAST(day(ts) AS INTEGER) AS day, CAST(month(ts) AS INTEGER) AS month,
+  CAST(quarter(ts) AS INTEGER) AS season, CAST(isodow(ts) - 1 AS INTEGER) AS weekday
+FROM neighbours
+"""
+
+ENRICH_READINGS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+weather AS ({CLEAN_WEATHER_SQL}),
+joined AS (
+  SELECT c.*, w.temperature_c, w.humidite_pct, w.rayonnement_solaire_wm2, w.vitesse_vent_kmh,
+    w.precipitation_mm, w.day, w.season, w.weekday,
+    b.nom, b.type, b.surface_m2, b.annee_construction, b.classe_energetique, b.nb_occupants_moyen,
+    t.date_debut, t.date_fin, t.tarif_unitaire
+  FROM clean c
+  JOIN weather w ON w.commune = c.commune AND w."timestamp" = date_trunc('hour', c.timestamp_parsed)
+  LEFT JOIN batiments b ON b.batiment_id = c.batiment_id
+  LEFT JOIN tarifs_energie t ON t.type_energie = c.type_energie AND c.date BETWEEN t.date_debut AND t.date_fin),
+derived AS (
+  SELECT *,
+    CASE WHEN nb_occupants_moyen <> 0 THEN consommation_clean / nb_occupants_moyen END AS consommation_par_occupant,
+    CASE WHEN surface_m2 <> 0 THEN consommation_clean / surface_m2 END AS consommation_par_m2,
+    consommation_clean * tarif_unitaire AS cout_instantane,
+    sum(consommation_clean) OVER (PARTITION BY batiment_id, year, type_energie) AS _total
+  FROM joined),
+typed AS (
+  SELECT *, CASE WHEN surface_m2 <> 0 THEN _total / surface_m2 END AS IPE,
+    avg(consommation_par_m2) OVER (PARTITION BY type, type_energie) AS moyenne_type
+  FROM derived)
+SELECT * EXCLUDE (_total),
+  CASE WHEN moyenne_type <> 0 THEN (consommation_par_m2 - moyenne_type) / moyenne_type * 100 END
+    AS ecart_moyenne_categorie_pct
+FROM typed
+"""
+
+BUILDING_COSTS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT batiment_id, sum(cout_instantane) AS cout_total, avg(cout_instantane) AS cout_moyen,
+  count(*) AS nb_lectures, count(*) FILTER (WHERE cout_instantane IS NULL) AS nb_sans_tarif
+FROM e GROUP BY batiment_id
+"""
+
+SEGMENT_STATS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT type_energie, type, commune, sum(consommation_clean) AS consommation_totale,
+  avg(consommation_clean) AS consommation_moyenne, sum(cout_instantane) AS cout_total,
+  count(*) AS nb_enregistrements
+FROM e GROUP BY ALL
+"""
+
+RATING_SHARE_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT type_energie, classe_energetique, sum(consommation_clean) AS consommation_totale FROM e GROUP BY ALL)
+SELECT *, CASE WHEN sum(consommation_totale) OVER (PARTITION BY type_energie) <> 0
+  THEN consommation_totale / sum(consommation_totale) OVER (PARTITION BY type_energie) * 100 END AS part_pct
+FROM t
+"""
+
+MONTHLY_TOTAL_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT year, month, type_energie, make_date(year, month, 1) AS date, sum(consommation_clean) AS consommation_totale
+FROM e GROUP BY ALL
+"""
+
+TOP_CONSUMERS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT type_energie, batiment_id, sum(consommation_clean) AS consommation_totale FROM e GROUP BY ALL)
+SELECT type_energie,
+  CAST(row_number() OVER (PARTITION BY type_energie ORDER BY consommation_totale DESC, batiment_id) AS INTEGER) AS rang,
+  batiment_id, consommation_totale
+FROM t QUALIFY rang <= 5
+"""
+
+BOX_STATS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+q AS (
+  SELECT type_energie, type, count(*) AS n,
+    quantile_cont(consommation_clean, 0.25) AS q1, quantile_cont(consommation_clean, 0.5) AS mediane,
+    quantile_cont(consommation_clean, 0.75) AS q3
+  FROM e GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.type_energie, f.type, f.n, f.q1, f.mediane, f.q3,
+  least(min(e.consommation_clean) FILTER (WHERE e.consommation_clean >= f.lo), f.q1) AS moustache_basse,
+  greatest(max(e.consommation_clean) FILTER (WHERE e.consommation_clean <= f.hi), f.q3) AS moustache_haute,
+  count(*) FILTER (WHERE e.consommation_clean < least(f.lo, f.q1) OR e.consommation_clean > greatest(f.hi, f.q3))
+    AS nb_aberrants
+FROM e JOIN f ON e.type_energie = f.type_energie AND e.type IS NOT DISTINCT FROM f.type
+GROUP BY f.type_energie, f.type, f.n, f.q1, f.mediane, f.q3
+"""
+
+HOUR_WEEKDAY_MATRIX_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+grid AS (SELECT DISTINCT type_energie, CAST(h AS INTEGER) AS hour FROM e, range(24) r(h))
+SELECT g.type_energie, g.hour,
+  {", ".join(f"avg(e.consommation_clean) FILTER (WHERE isodow(e.timestamp_parsed) = {i + 1}) AS {d}" for i, d in enumerate(("lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche")))}
+FROM grid g LEFT JOIN e ON e.type_energie = g.type_energie AND e.hour = g.hour
+GROUP BY g.type_energie, g.hour
+"""
+
+TEMPERATURE_GAS_FIT_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+g AS (SELECT temperature_c AS x, consommation_clean AS y FROM e
+      WHERE type_energie = 'gaz' AND temperature_c IS NOT NULL),
+s AS (SELECT count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS mx, avg(y) AS my FROM g)
+SELECT CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS pente,
+  CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS ordonnee,
+  CASE WHEN n >= 2 AND sxx > 0 THEN CASE WHEN syy > 0 THEN sxy * sxy / (sxx * syy) ELSE 1.0 END END AS r2,
+  n
+FROM s
+"""
