@@ -8,6 +8,8 @@ tests; ``prepare`` pins what the data contract needs on any session.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +47,32 @@ def build_session(app_name: str = "meterlens", master: str | None = None, conf:
     return prepare(builder.getOrCreate())
 
 
+_LOCAL_CHECKPOINTS: dict = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stateful jobs keep their checkpoints and tables under it, so a lost
-    executor or a restarted job finds them again.
+    executor or a restarted job finds them again.  Only a local session
+    without the setting gets a fresh private folder, as tests need.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        return path
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
-    return path
+    key = sc.applicationId
+    if key not in _LOCAL_CHECKPOINTS:
+        _LOCAL_CHECKPOINTS[key] = tempfile.mkdtemp(prefix="meterlens-checkpoints-")
+        sc.setCheckpointDir(_LOCAL_CHECKPOINTS[key])
+    return _LOCAL_CHECKPOINTS[key]
+
+
+def fresh_state_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run of a stateful job."""
+    return os.path.join(checkpoint_dir(spark), name, uuid.uuid4().hex)
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
