@@ -35,14 +35,35 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _colons(c: Column) -> Column:
+    return F.length(c) - F.length(F.replace(c, F.lit(":"), F.lit("")))
+
+
+def _could_match(c: Column, fmt: str) -> Column:
+    """A cheap necessary condition for ``fmt`` to parse ``c``: the literal
+    separators the pattern requires are present.  It spares the parser the
+    exceptions it raises internally on every failed attempt."""
+    need_colons = fmt.count(":")
+    test = _colons(c) == need_colons
+    if "/" in fmt:
+        test = test & c.contains("/")
+    if "'T'" in fmt:
+        test = test & c.contains("T")
+    elif "-" in fmt:
+        test = test & c.contains("-") & c.contains(" ")
+    return test
+
+
 def parse_timestamp(c, formats=READING_TIMESTAMP_FORMATS) -> Column:
     """First full match of ``formats``; impossible dates and junk give NULL.
 
-    The wall-clock text is read in the session time zone, which the jobs pin
-    to UTC.
+    Each format is only attempted on text that holds the separators it
+    requires, so a text is usually parsed once.  The wall-clock text is read
+    in the session time zone, which the jobs pin to UTC.
     """
     c = _as_column(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for _, fmt in formats])
+    attempts = [F.when(_could_match(c, fmt), F.try_to_timestamp(c, F.lit(fmt))) for _, fmt in formats]
+    return F.coalesce(*attempts)
 
 
 def timestamp_format_label(c, formats=READING_TIMESTAMP_FORMATS, other="invalide") -> Column:
@@ -50,7 +71,7 @@ def timestamp_format_label(c, formats=READING_TIMESTAMP_FORMATS, other="invalide
     c = _as_column(c)
     expr = None
     for label, fmt in formats:
-        test = F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+        test = _could_match(c, fmt) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
         expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
     return expr.otherwise(F.lit(other))
 

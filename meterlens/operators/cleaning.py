@@ -7,7 +7,7 @@ deduplication.  No Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -53,26 +53,16 @@ def filter_range(df: DataFrame, col="consommation_clean", lo=VALUE_MIN, hi=VALUE
 
 
 def dedup_by_key(df: DataFrame, keys, order_by, nulls_last=False) -> DataFrame:
-    """Keep one row per ``keys``: the one with the smallest ``order_by`` tuple.
+    """Keep one row per ``keys``: the one with the smallest ``order_by`` tuple
+    (texts compare by code point).
 
-    This is a grouped ``min`` over a struct holding the order columns followed
-    by the rest of the row, so Spark combines map-side before the shuffle and
-    no group is ever sorted or held whole.  With ``nulls_last`` a NULL order
-    value sorts after every value.
+    Rows are shuffled on the full key and ranked within it; a key holds only
+    the few copies of one reading, so no group grows with the data.  With
+    ``nulls_last`` a NULL order value sorts after every value.
     """
-    keys = list(keys)
-    order_by = list(order_by)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    fields = []
-    for i, c in enumerate(order_by):
-        if nulls_last:
-            fields.append(F.col(c).isNull().alias(f"_null{i}"))
-        fields.append(F.col(c).alias(f"_o{i}"))
-    fields += [F.col(c).alias(f"_r{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    names = {c: f"_best._o{i}" for i, c in enumerate(order_by)}
-    names.update({c: f"_best._r{i}" for i, c in enumerate(rest)})
-    return best.select(*[F.col(c) if c in keys else F.col(names[c]).alias(c) for c in df.columns])
+    order = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order_by]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def mask_out_of_range(df: DataFrame, col, lo, hi) -> DataFrame:

@@ -13,28 +13,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.reshape import sql_literal, stack_expr
 from meterlens.operators import kpis, stats
 
 DASHBOARD_COLUMNS = ("panel", "series", "x", "y", "metric", "value")
 
 
 def _long(df: DataFrame, panel: str, series, x, y, metrics) -> DataFrame:
-    """Melt ``metrics`` columns of ``df`` into rows of the long layout."""
+    """Melt ``metrics`` columns of ``df`` into rows of the long layout, in one
+    pass (a ``stack`` generator, not a union that would recompute ``df``)."""
+
     def text(c):
         if c is None:
             return F.lit(None).cast("string")
         return (F.col(c) if isinstance(c, str) else c).cast("string")
 
-    cols = [
+    keyed = df.select(
         F.lit(panel).alias("panel"),
         text(series).alias("series"),
         text(x).alias("x"),
         text(y).alias("y"),
-    ]
-    parts = [
-        df.select(*cols, F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        *[F.col(m).cast("double").alias(f"_m{i}") for i, m in enumerate(metrics)],
+    )
+    rows = [(sql_literal(m), f"_m{i}") for i, m in enumerate(metrics)]
+    return keyed.selectExpr("panel", "series", "x", "y", stack_expr(rows, ["metric", "value"]))
 
 
 def dashboard_tables(enriched: DataFrame) -> DataFrame:
@@ -49,11 +51,8 @@ def dashboard_tables(enriched: DataFrame) -> DataFrame:
         None,
         ["n", "q1", "mediane", "q3", "moustache_basse", "moustache_haute", "nb_aberrants"],
     )
-    matrix = kpis.hour_weekday_matrix(enriched)
-    heat = reduce(
-        DataFrame.unionByName,
-        [_long(matrix, "heure_jour", "type_energie", "hour", F.lit(d), [d]) for d in kpis.WEEKDAY_NAMES],
-    ).withColumn("metric", F.lit("moyenne"))
+    heat = _long(kpis.hour_weekday_matrix(enriched), "heure_jour", "type_energie", "hour", None, list(kpis.WEEKDAY_NAMES))
+    heat = heat.select("panel", "series", "x", F.col("metric").alias("y"), F.lit("moyenne").alias("metric"), "value")
     fit = _long(stats.temperature_gas_fit(enriched), "gaz_temperature", None, None, None, ["pente", "ordonnee", "r2", "n"])
     bins = _long(
         stats.scatter_bins(enriched.where(F.col("type_energie") == "gaz"), "temperature_c"),

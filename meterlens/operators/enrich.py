@@ -143,20 +143,50 @@ def category_deviation(df: DataFrame, by=("type", "type_energie")) -> DataFrame:
     return joined.withColumn("ecart_moyenne_categorie_pct", pct_gap("consommation_par_m2", "moyenne_type"))
 
 
+def group_indicators(df: DataFrame) -> DataFrame:
+    """Per building, year and energy: ``IPE`` and the building type's
+    ``moyenne_type``, from one aggregation of the rows.
+
+    The type mean of ``consommation_par_m2`` is a row-weighted mean, so it
+    is rebuilt from per-building sums and counts: the readings are reduced
+    once, and the type level only sees one row per building, year and energy.
+    """
+    keys = ["batiment_id", "year", "type_energie"]
+    per_building = df.groupBy(*keys).agg(
+        F.sum("consommation_clean").alias("_total"),
+        F.sum("consommation_par_m2").alias("_sum_m2"),
+        F.count("consommation_par_m2").alias("_n_m2"),
+        F.max("surface_m2").alias("_surface"),
+        F.max("type").alias("_type"),
+    )
+    per_type = per_building.groupBy("_type", "type_energie").agg(
+        (F.sum("_sum_m2") / F.sum("_n_m2")).alias("moyenne_type")
+    )
+    return per_building.join(F.broadcast(per_type), ["_type", "type_energie"], "left").select(
+        *keys, ratio("_total", "_surface").alias("IPE"), "moyenne_type"
+    )
+
+
 def enrich_readings(clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Readings joined with their hour's weather, building attributes and the
     valid tariff, with cost, intensity and category indicators.
 
     ``clean_rows`` are clean readings; their commune is taken from the
-    register together with the other attributes, in one join.
+    register together with the other attributes, in one join.  Group
+    indicators are aggregated once and joined back on the building key,
+    where adaptive execution splits a building that holds a large share of
+    all rows.
     """
     rows = clean_rows.drop("commune") if "commune" in clean_rows.columns else clean_rows
     with_buildings = join_buildings(rows, buildings, ("commune", *schemas.BUILDING_ATTRIBUTES))
     with_weather = join_weather(with_buildings, weather, "inner")
     with_tariff = join_tariffs(with_weather, tariffs)
     derived = reading_cost(per_area(per_occupant(with_tariff)))
-    indexed = category_deviation(performance_index(derived))
-    return indexed.select(*ENRICHED_COLUMNS)
+    indicators = group_indicators(derived)
+    out = derived.join(indicators, ["batiment_id", "year", "type_energie"], "left").withColumn(
+        "ecart_moyenne_categorie_pct", pct_gap("consommation_par_m2", "moyenne_type")
+    )
+    return out.select(*ENRICHED_COLUMNS)
 
 
 def tariff_coverage(tariffs: DataFrame) -> DataFrame:

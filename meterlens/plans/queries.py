@@ -341,4 +341,8 @@ def weather_adjusted_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.dashboard_tables(enrich_readings(spark, base))
+    """Seven panels read the same enriched readings, so they are
+    materialised once in the session's checkpoint folder, which also cuts
+    the lineage each panel would otherwise replay."""
+    sess.checkpoint_dir(spark)
+    return dashboard.dashboard_tables(enrich_readings(spark, base).checkpoint(eager=True))
