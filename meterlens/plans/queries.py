@@ -346,3 +346,30 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
     the lineage each panel would otherwise replay."""
     sess.checkpoint_dir(spark)
     return dashboard.dashboard_tables(enrich_readings(spark, base).checkpoint(eager=True))
+
+
+# --- pooled variants: all energies together, kWh and m3 mixed ---------------
+
+
+def rating_share_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.rating_share(enrich_readings(spark, base), per_energy=False)
+
+
+def rating_mean_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.rating_mean(enrich_readings(spark, base), per_energy=False)
+
+
+def top_consumers_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.top_consumers(enrich_readings(spark, base), per_energy=False)
+
+
+def bottom_consumers_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.bottom_consumers(enrich_readings(spark, base), per_energy=False)
+
+
+def top_intensity_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.top_intensity(enrich_readings(spark, base), per_energy=False)
+
+
+def hour_weekday_matrix_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.hour_weekday_matrix(enrich_readings(spark, base), per_energy=False)
