@@ -57,7 +57,7 @@ def dashboard_tables(enriched: DataFrame) -> DataFrame:
     bins = _long(
         stats.scatter_bins(enriched.where(F.col("type_energie") == "gaz"), "temperature_c"),
         "gaz_temperature_nuage",
-        None,
+        "type_energie",
         "bin_x",
         "bin_y",
         ["nb"],

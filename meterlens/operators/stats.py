@@ -252,16 +252,22 @@ def _bin(v, lo, hi, bins):
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(b, F.lit(bins)))
 
 
-def scatter_bins(df: DataFrame, x: str, y: str = V, bins: int = 50) -> DataFrame:
+def scatter_bins(df: DataFrame, x: str, y: str = V, bins: int = 50, by=("type_energie",)) -> DataFrame:
     """Counts of (x, y) points on a ``bins`` by ``bins`` grid of equal-width
-    cells between each axis's extremes, with the cell edges."""
+    cells between each axis's extremes, with the cell edges, per group of
+    ``by`` (the energy, whose vocabulary is fixed and small).
+
+    The extremes are aggregated per group and broadcast back on the group
+    key: one row per group, so the join never pairs readings."""
+    by = list(by)
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.lit(1).alias("_g")
+        *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
-    ext = pts.groupBy("_g").agg(
+    ext = pts.groupBy(*by).agg(
         F.min("_x").alias("_xlo"), F.max("_x").alias("_xhi"), F.min("_y").alias("_ylo"), F.max("_y").alias("_yhi")
     )
-    binned = pts.join(F.broadcast(ext), "_g").select(
+    binned = pts.join(F.broadcast(ext), by).select(
+        *by,
         _bin(F.col("_x"), F.col("_xlo"), F.col("_xhi"), bins).alias("bin_x"),
         _bin(F.col("_y"), F.col("_ylo"), F.col("_yhi"), bins).alias("bin_y"),
         "_xlo",
@@ -269,10 +275,11 @@ def scatter_bins(df: DataFrame, x: str, y: str = V, bins: int = 50) -> DataFrame
         "_ylo",
         "_yhi",
     )
-    counts = binned.groupBy("bin_x", "bin_y", "_xlo", "_xhi", "_ylo", "_yhi").agg(F.count("*").alias("nb"))
+    counts = binned.groupBy(*by, "bin_x", "bin_y", "_xlo", "_xhi", "_ylo", "_yhi").agg(F.count("*").alias("nb"))
     wx = (F.col("_xhi") - F.col("_xlo")) / bins
     wy = (F.col("_yhi") - F.col("_ylo")) / bins
     return counts.select(
+        *by,
         "bin_x",
         "bin_y",
         (F.col("_xlo") + (F.col("bin_x") - 1) * wx).alias("x_bas"),

@@ -290,7 +290,7 @@ def density_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
     e = enrich_readings(spark, base)
-    return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c")
+    return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c").drop("type_energie")
 
 
 def temperature_gas_fit(spark: SparkSession, base: str) -> DataFrame:
