@@ -152,12 +152,15 @@ def group_indicators(df: DataFrame) -> DataFrame:
     once, and the type level only sees one row per building, year and energy.
     """
     keys = ["batiment_id", "year", "type_energie"]
-    per_building = df.groupBy(*keys).agg(
-        F.sum("consommation_clean").alias("_total"),
-        F.sum("consommation_par_m2").alias("_sum_m2"),
-        F.count("consommation_par_m2").alias("_n_m2"),
-        F.max("surface_m2").alias("_surface"),
-        F.max("type").alias("_type"),
+    # Type and surface depend on the building alone: grouping by them keeps
+    # the aggregation buffers fixed-width (a hash aggregate).
+    per_building = (
+        df.groupBy(*keys, F.col("type").alias("_type"), F.col("surface_m2").alias("_surface"))
+        .agg(
+            F.sum("consommation_clean").alias("_total"),
+            F.sum("consommation_par_m2").alias("_sum_m2"),
+            F.count("consommation_par_m2").alias("_n_m2"),
+        )
     )
     per_type = per_building.groupBy("_type", "type_energie").agg(
         (F.sum("_sum_m2") / F.sum("_n_m2")).alias("moyenne_type")
@@ -167,7 +170,9 @@ def group_indicators(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich_readings(clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
+def enrich_readings(
+    clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame, materialize: bool = False
+) -> DataFrame:
     """Readings joined with their hour's weather, building attributes and the
     valid tariff, with cost, intensity and category indicators.
 
@@ -176,12 +181,19 @@ def enrich_readings(clean_rows: DataFrame, weather: DataFrame, buildings: DataFr
     indicators are aggregated once and joined back on the building key,
     where adaptive execution splits a building that holds a large share of
     all rows.
+
+    The joined rows feed both the output and the indicators.  With
+    ``materialize`` they are checkpointed once to the session's checkpoint
+    folder, so the raw readings are parsed and deduplicated once instead of
+    once per branch; this makes the call run a job.
     """
     rows = clean_rows.drop("commune") if "commune" in clean_rows.columns else clean_rows
     with_buildings = join_buildings(rows, buildings, ("commune", *schemas.BUILDING_ATTRIBUTES))
     with_weather = join_weather(with_buildings, weather, "inner")
     with_tariff = join_tariffs(with_weather, tariffs)
     derived = reading_cost(per_area(per_occupant(with_tariff)))
+    if materialize:
+        derived = derived.checkpoint(eager=True)
     indicators = group_indicators(derived)
     out = derived.join(indicators, ["batiment_id", "year", "type_energie"], "left").withColumn(
         "ecart_moyenne_categorie_pct", pct_gap("consommation_par_m2", "moyenne_type")

@@ -12,44 +12,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def interpolate_linear(df: DataFrame, col: str, by, order: str, axis: str = "time") -> DataFrame:
-    """Fill NULLs of ``col`` linearly between the nearest earlier and later
-    known values of the same series.
+def fill_gaps(df: DataFrame, by, order: str, interpolate=(), carry=(), axis: str = "time") -> DataFrame:
+    """Fill NULLs per series in time order, in one pass per direction.
 
-    Before the first known value the column stays NULL; after the last one it
-    takes that value.  ``axis="time"`` weights by elapsed time,
-    ``axis="position"`` spaces rows equally.  No row is added.
+    Columns in ``interpolate`` are filled linearly between the nearest
+    earlier and later known values of the same series: before the first
+    known value they stay NULL, after the last one they take it.  Columns in
+    ``carry`` take the latest earlier known value.  ``axis="time"`` weights
+    by elapsed time, ``axis="position"`` spaces rows equally.  No row is
+    added.
 
-    The next known value comes from a running ``last`` over descending time:
-    a running frame, which Spark evaluates in one pass, rather than a frame
-    that looks ahead to the end of the series.
+    All columns share one ascending and one descending running window, so a
+    series is sorted twice whatever the number of columns.  The next known
+    value comes from a running ``last`` over descending time rather than a
+    frame that looks ahead to the end of the series.
     """
     by = list(by)
-    y = F.col(col)
     if axis == "time":
         x = F.unix_micros(F.col(order).cast("timestamp")).cast("double")
     elif axis == "position":
         x = F.row_number().over(Window.partitionBy(*by).orderBy(order)).cast("double")
     else:
         raise ValueError("axis must be 'time' or 'position'")
-    tmp = df.withColumn("_x", x)
-    ax, xs = F.col("_x"), F.when(y.isNotNull(), F.col("_x"))
+    out = df.withColumn("_x", x)
     up = Window.partitionBy(*by).orderBy(F.asc("_x")).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(*by).orderBy(F.desc("_x")).rowsBetween(Window.unboundedPreceding, 0)
-    tmp = tmp.withColumns(
-        {
-            "_y0": F.last(y, ignorenulls=True).over(up),
-            "_x0": F.last(xs, ignorenulls=True).over(up),
-        }
-    ).withColumns(
-        {
-            "_y1": F.last(y, ignorenulls=True).over(down),
-            "_x1": F.last(xs, ignorenulls=True).over(down),
-        }
-    )
-    y0, y1, x0, x1 = F.col("_y0"), F.col("_y1"), F.col("_x0"), F.col("_x1")
-    between = y0 + (y1 - y0) * F.try_divide(ax - x0, x1 - x0)
-    return tmp.withColumn(col, F.coalesce(y, between, y0)).drop("_x", "_x0", "_x1", "_y0", "_y1")
+    before, after = {}, {}
+    for i, c in enumerate(interpolate):
+        known_x = F.when(F.col(c).isNotNull(), F.col("_x"))
+        before[f"_y0_{i}"] = F.last(c, ignorenulls=True).over(up)
+        before[f"_x0_{i}"] = F.last(known_x, ignorenulls=True).over(up)
+        after[f"_y1_{i}"] = F.last(c, ignorenulls=True).over(down)
+        after[f"_x1_{i}"] = F.last(known_x, ignorenulls=True).over(down)
+    for c in carry:
+        before[f"_carry_{c}"] = F.last(c, ignorenulls=True).over(up)
+    out = out.withColumns(before)
+    if after:
+        out = out.withColumns(after)
+    filled = {}
+    for i, c in enumerate(interpolate):
+        y0, y1, x0, x1 = (F.col(f"{p}_{i}") for p in ("_y0", "_y1", "_x0", "_x1"))
+        between = y0 + (y1 - y0) * F.try_divide(F.col("_x") - x0, x1 - x0)
+        filled[c] = F.coalesce(F.col(c), between, y0)
+    for c in carry:
+        filled[c] = F.col(f"_carry_{c}")
+    temp = ["_x", *before, *after]
+    return out.withColumns(filled).drop(*temp)
+
+
+def interpolate_linear(df: DataFrame, col: str, by, order: str, axis: str = "time") -> DataFrame:
+    """Fill NULLs of one column linearly in time; see ``fill_gaps``."""
+    return fill_gaps(df, by, order, interpolate=[col], axis=axis)
 
 
 def forward_fill(df: DataFrame, col: str, by, order: str) -> DataFrame:

@@ -65,9 +65,14 @@ def weather_before_fill(raw: DataFrame, formats=WEATHER_TIMESTAMP_FORMATS) -> Da
 def fill_weather(df: DataFrame, axis: str = "time") -> DataFrame:
     """Per commune in time order: interpolate temperature and humidity,
     carry precipitation forward."""
-    out = timeseries.interpolate_linear(df, "temperature_c", ["commune"], "timestamp", axis)
-    out = timeseries.interpolate_linear(out, "humidite_pct", ["commune"], "timestamp", axis)
-    return timeseries.forward_fill(out, "precipitation_mm", ["commune"], "timestamp")
+    return timeseries.fill_gaps(
+        df,
+        ["commune"],
+        "timestamp",
+        interpolate=["temperature_c", "humidite_pct"],
+        carry=["precipitation_mm"],
+        axis=axis,
+    )
 
 
 def clean_weather(raw: DataFrame, formats=WEATHER_TIMESTAMP_FORMATS, axis: str = "time") -> DataFrame:

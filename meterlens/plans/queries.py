@@ -39,9 +39,16 @@ def clean_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched readings.  The joined rows are checkpointed once in the
+    session's checkpoint folder before the group indicators are joined back."""
     t = _tables(spark, base)
+    sess.checkpoint_dir(spark)
     return enrich.enrich_readings(
-        cleaning.clean_reading_rows(t.readings), weather.clean_weather(t.weather), t.buildings, t.tariffs
+        cleaning.clean_reading_rows(t.readings),
+        weather.clean_weather(t.weather),
+        t.buildings,
+        t.tariffs,
+        materialize=True,
     )
 
 
@@ -344,7 +351,6 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
     """Seven panels read the same enriched readings, so they are
     materialised once in the session's checkpoint folder, which also cuts
     the lineage each panel would otherwise replay."""
-    sess.checkpoint_dir(spark)
     return dashboard.dashboard_tables(enrich_readings(spark, base).checkpoint(eager=True))
 
 
