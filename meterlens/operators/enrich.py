@@ -47,12 +47,33 @@ def join_buildings(df: DataFrame, buildings: DataFrame, attributes=schemas.BUILD
     return df.join(buildings.select("batiment_id", *attributes), "batiment_id", "left")
 
 
-def join_weather(readings: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def join_weather(readings: DataFrame, weather: DataFrame, how: str = "inner", on: str = "hour") -> DataFrame:
     """Join each reading to the clean weather of its commune and hour.
 
     ``weather`` is clean weather: unique per (commune, timestamp) on whole
     hours.  Its calendar ``month`` and ``timestamp`` are not carried over.
+
+    ``on="text"`` instead compares the reading's raw timestamp text with the
+    weather time written as ``yyyy-MM-dd HH:mm:ss`` (and the month), which
+    only matches readings sent in that one spelling.
     """
+    if on == "text":
+        w = weather.select(
+            "commune",
+            F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+            F.col("month").alias("_weather_month"),
+            *schemas.WEATHER_MEASURES,
+            "day",
+            "season",
+            "weekday",
+        )
+        joined = readings.join(
+            w, (readings["commune"] == w["commune"]) & (readings["timestamp"] == w["timestamp"])
+            & (readings["month"] == w["_weather_month"]), how
+        )
+        return joined.drop(w["commune"], w["timestamp"], "_weather_month")
+    if on != "hour":
+        raise ValueError("on must be 'hour' or 'text'")
     w = weather.select(
         "commune",
         F.col("timestamp").alias("_weather_hour"),

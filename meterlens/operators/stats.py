@@ -40,15 +40,24 @@ SEASONS = (("hiver", (12, 1, 2)), ("printemps", (3, 4, 5)), ("ete", (6, 7, 8)),
 ENERGY_PAIRS = (("eau", "electricite"), ("eau", "gaz"), ("electricite", "gaz"))
 
 
-def correlation_features(enriched: DataFrame) -> DataFrame:
+def correlation_features(enriched: DataFrame, by=("commune",)) -> DataFrame:
     """One row per commune and hour: the total of each energy (NULL when the
     hour has none), that hour's weather and the mean building attributes of
-    the readings."""
+    the readings.
+
+    With ``by=()`` the energy totals and building means are taken over all
+    communes per hour and paired with each commune's weather of that hour.
+    """
     e = F.col("type_energie")
-    aggs = [F.sum(F.when(e == name, F.col(V))).alias(name) for name in ("eau", "electricite", "gaz")]
-    aggs += [F.max(m).alias(m) for m in CORRELATION_VARIABLES[3:8]]
-    aggs += [F.avg(F.col(a).cast("double")).alias(a) for a in CORRELATION_VARIABLES[8:]]
-    return enriched.groupBy("commune", F.date_trunc("hour", "timestamp_parsed").alias("timestamp")).agg(*aggs)
+    hour = F.date_trunc("hour", "timestamp_parsed").alias("timestamp")
+    energy = [F.sum(F.when(e == name, F.col(V))).alias(name) for name in ("eau", "electricite", "gaz")]
+    attrs = [F.avg(F.col(a).cast("double")).alias(a) for a in CORRELATION_VARIABLES[8:]]
+    measures = [F.max(m).alias(m) for m in CORRELATION_VARIABLES[3:8]]
+    if by:
+        return enriched.groupBy(*by, hour).agg(*energy, *measures, *attrs)
+    totals = enriched.groupBy(hour).agg(*energy, *attrs)
+    weather = enriched.groupBy("commune", hour).agg(*measures)
+    return weather.join(totals, "timestamp").select("commune", "timestamp", *CORRELATION_VARIABLES)
 
 
 def _comoments(x, y, prefix):

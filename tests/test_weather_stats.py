@@ -162,3 +162,33 @@ def test_expected_consumption_model_recovers_coefficients(spark):
     assert m["ecart_type_residu"] == pytest.approx(0.0, abs=1e-6)
     lonely = models.expected_consumption_model(df.limit(2)).collect()[0]
     assert lonely["constante"] is None and lonely["ecart_type_residu"] is None
+
+
+def test_text_weather_join_matches_one_spelling(spark):
+    from meterlens.operators import cleaning, enrich
+
+    raw, buildings, raw_weather, _ = fixtures.frames(spark)
+    clean = cleaning.clean_readings(raw, buildings)
+    w = weather.clean_weather(raw_weather)
+    by_hour = enrich.join_weather(clean, w).count()
+    by_text = enrich.join_weather(clean, w, on="text").count()
+    assert by_hour == 2
+    assert by_text == 1
+
+
+def test_interpolation_matches_pandas(spark):
+    import pandas as pd
+
+    times = pd.date_range("2023-01-01", periods=40, freq="h").delete([3, 4, 9, 20, 21, 22])
+    vals = [float(i % 7) if i % 5 else None for i in range(len(times))]
+    vals[0] = None
+    pdf = pd.DataFrame({"commune": "X", "timestamp": times, "v": vals})
+    rows = [("X", t.to_pydatetime(), v) for t, v in zip(times, vals)]
+    df = spark.createDataFrame(rows, "commune string, timestamp timestamp, v double")
+    from meterlens.operators.timeseries import fill_gaps
+
+    got = fill_gaps(df, ["commune"], "timestamp", interpolate=["v"]).orderBy("timestamp").toPandas()["v"]
+    want = pdf.set_index("timestamp")["v"].interpolate(method="time", limit_area=None)
+    want = want.where(want.index >= pdf.loc[pdf["v"].notna(), "timestamp"].min())
+    assert got.isna().tolist() == want.isna().tolist()
+    assert got.fillna(-1).round(9).tolist() == want.fillna(-1).round(9).tolist()
