@@ -41,15 +41,22 @@ def clean_weather(spark: SparkSession, base: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
     """Enriched readings.  The joined rows are checkpointed once in the
     session's checkpoint folder before the group indicators are joined back."""
+    return _enriched(spark, base)
+
+
+def _enriched(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+    """Enriched readings, optionally of one energy only.
+
+    Every group indicator is computed within one energy, so keeping one
+    energy before enrichment gives the same rows as filtering afterwards,
+    and the filter reaches the Parquet scan of the raw readings.
+    """
     t = _tables(spark, base)
     sess.checkpoint_dir(spark)
-    return enrich.enrich_readings(
-        cleaning.clean_reading_rows(t.readings),
-        weather.clean_weather(t.weather),
-        t.buildings,
-        t.tariffs,
-        materialize=True,
-    )
+    rows = cleaning.clean_reading_rows(t.readings)
+    if energy is not None:
+        rows = rows.where(F.col("type_energie") == energy)
+    return enrich.enrich_readings(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs, materialize=True)
 
 
 # --- reports on raw readings ----------------------------------------------
@@ -291,29 +298,28 @@ def box_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def density_profile(spark: SparkSession, base: str) -> DataFrame:
-    e = enrich_readings(spark, base)
-    return stats.density_profile(e.where(F.col("type_energie") == "electricite"))
+    return stats.density_profile(_enriched(spark, base, "electricite"))
 
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
-    e = enrich_readings(spark, base)
+    e = _enriched(spark, base, "gaz")
     return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c").drop("type_energie")
 
 
 def temperature_gas_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.temperature_gas_fit(enrich_readings(spark, base))
+    return stats.temperature_gas_fit(_enriched(spark, base, "gaz"))
 
 
 def solar_electricity_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.solar_electricity_fit(enrich_readings(spark, base))
+    return stats.solar_electricity_fit(_enriched(spark, base, "electricite"))
 
 
 def building_heating_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.temperature_gas_fit(enrich_readings(spark, base), by=("batiment_id",))
+    return stats.temperature_gas_fit(_enriched(spark, base, "gaz"), by=("batiment_id",))
 
 
 def regression_band(spark: SparkSession, base: str) -> DataFrame:
-    e = enrich_readings(spark, base)
+    e = _enriched(spark, base, "gaz")
     gas = e.where((F.col("type_energie") == "gaz") & F.col("temperature_c").isNotNull())
     return stats.regression_band(gas, "temperature_c")
 

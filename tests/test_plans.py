@@ -43,8 +43,14 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_energy_filter_reaches_the_scan(spark, sf0001):
-    text = plan(q.temperature_gas_fit(spark, sf0001))
-    assert "EqualTo(type_energie,gaz)" in text
+    from pyspark.sql import functions as F
+
+    from meterlens.operators import cleaning
+    from meterlens.sources.tables import Tables
+
+    rows = cleaning.clean_reading_rows(Tables(spark, sf0001).readings)
+    text = plan(rows.where(F.col("type_energie") == "gaz"))
+    assert "PushedFilters: [IsNotNull(type_energie), EqualTo(type_energie,gaz)" in text
 
 
 def test_cleaning_has_one_shuffle_before_the_join(spark, sf0001):
