@@ -17,7 +17,7 @@ from meterlens.streaming.upsert import upsert_by_arrival_day
 def upsert_clean_readings(spark: SparkSession, base: str, days_per_run: int | None = None) -> DataFrame:
     """Merge every arrival-day batch of the raw table, oldest first, into a
     new clean table and return it.  With ``days_per_run=None`` all pending
-    days are merged in one catch-up run, each under its own batch label."""
+    days are merged in one catch-up run."""
     sess.prepare(spark)
     t = Tables(spark, base)
     store = ReadingStore(spark, sess.fresh_state_path(spark, "upsert_clean_readings"))

@@ -36,9 +36,11 @@ def upsert_by_arrival_day(
     applied.
 
     Each run merges up to ``days_per_run`` consecutive days (``None``: all
-    pending days); every day keeps its own batch label in the log.  Because
-    the merge rule is associative, commutative and idempotent, a catch-up run
-    over several days leaves the same table as applying them one at a time.
+    pending days) under one log label naming its first and last day.
+    Because the merge rule is associative, commutative and idempotent, a
+    catch-up run over several days leaves the same table as applying them
+    one at a time, and a run replayed after a stop (same label, same rows, or
+    a wider run whose candidates repeat the earlier ones) changes nothing.
     Progress is recorded after each run.
     """
     applied = []
@@ -48,8 +50,10 @@ def upsert_by_arrival_day(
         if not days:
             break
         chosen = days if days_per_run is None else days[:days_per_run]
+        first, last = chosen[0].isoformat(), chosen[-1].isoformat()
         day = F.to_date("recu_a")
-        rows = raw.where(day.isin(chosen)).withColumn("batch", F.date_format(day, "yyyy-MM-dd"))
+        rows = raw.where(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        rows = rows.withColumn("batch", F.lit(first if first == last else f"{first}_{last}"))
         merge_run(store, rows, buildings, rollups)
         store.record_batch(chosen[-1].isoformat())
         applied.extend(chosen)
@@ -61,7 +65,7 @@ def apply_arrival_day(store: ReadingStore, raw: DataFrame, buildings: DataFrame,
     """Apply (or re-apply) one arrival day's batch without moving progress
     backwards."""
     d = F.to_date("recu_a")
-    rows = raw.where(d == F.lit(str(day)).cast("date")).withColumn("batch", F.date_format(d, "yyyy-MM-dd"))
+    rows = raw.where(d == F.lit(str(day)).cast("date")).withColumn("batch", F.lit(str(day)))
     merge_run(store, rows, buildings, rollups)
     last = store.last_batch()
     if last is None or str(day) > last:
