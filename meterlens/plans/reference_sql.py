@@ -410,3 +410,207 @@ SELECT CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS pente,
   n
 FROM s
 """
+
+
+def _gaps(source: str, keys: str, hour_expr: str) -> str:
+    """Outage report over distinct hours per series."""
+    return f"""
+h AS (SELECT DISTINCT {keys}, {hour_expr} AS h FROM {source}),
+s AS (SELECT *, h - lag(h) OVER (PARTITION BY {keys} ORDER BY h) AS step FROM h)
+SELECT {keys}, min(h) AS premiere_heure, max(h) AS derniere_heure,
+  CAST(epoch(max(h) - min(h)) / 3600 + 1 AS BIGINT) AS nb_heures_attendues,
+  count(*) AS nb_heures_presentes,
+  CAST(epoch(max(h) - min(h)) / 3600 + 1 AS BIGINT) - count(*) AS nb_heures_manquantes,
+  CAST(coalesce(max(epoch(step) / 3600 - 1), 0) AS BIGINT) AS plus_long_trou_h
+FROM s GROUP BY {keys}
+"""
+
+
+METER_GAP_REPORT_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+{_gaps("clean", "batiment_id, type_energie", "date_trunc('hour', timestamp_parsed)")}
+"""
+
+WEATHER_GAP_REPORT_SQL = f"""
+WITH weather AS ({CLEAN_WEATHER_SQL}),
+{_gaps("weather", "commune", '"timestamp"')}
+"""
+
+WEATHER_MATCH_RATE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), weather AS ({CLEAN_WEATHER_SQL})
+SELECT c.commune, count(*) AS nb_lectures,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM weather w
+                   WHERE w.commune = c.commune AND w."timestamp" = date_trunc('hour', c.timestamp_parsed))) AS nb_avec_meteo,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM weather w
+                   WHERE w.commune = c.commune AND w."timestamp" = date_trunc('hour', c.timestamp_parsed))) * 100.0
+    / count(*) AS taux_pct
+FROM clean c GROUP BY c.commune
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH p AS ({_PARSED_READINGS}),
+d AS (SELECT CAST(recu_a AS DATE) AS date_reception, type_energie,
+             epoch(CAST(recu_a AS TIMESTAMP)) - epoch(timestamp_parsed) AS delay FROM p)
+SELECT date_reception, type_energie, count(*) AS nb_lignes,
+  count(*) FILTER (WHERE delay > 86400) AS nb_retard_24h,
+  count(*) FILTER (WHERE delay > 7 * 86400) AS nb_retard_7j,
+  max(delay) / 3600.0 AS retard_max_h
+FROM d GROUP BY ALL
+"""
+
+COMMUNE_TYPE_TOTALS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+c AS (SELECT c.*, b.type FROM clean c LEFT JOIN batiments b ON b.batiment_id = c.batiment_id)
+SELECT 'commune' AS niveau, type_energie, commune, CAST(NULL AS VARCHAR) AS type,
+  sum(consommation_clean) AS consommation_totale, count(*) AS nb_lectures, count(DISTINCT batiment_id) AS nb_batiments
+FROM c GROUP BY type_energie, commune
+UNION ALL
+SELECT 'type', type_energie, NULL, type, sum(consommation_clean), count(*), count(DISTINCT batiment_id)
+FROM c GROUP BY type_energie, type
+"""
+
+PERIOD_COSTS_SQL = f"""
+WITH e AS (SELECT * FROM ({ENRICH_READINGS_SQL}) WHERE cout_instantane IS NOT NULL)
+SELECT 'jour' AS niveau, batiment_id, year, month, date, sum(cout_instantane) AS cout, count(*) AS nb_lectures
+FROM e GROUP BY batiment_id, year, month, date
+UNION ALL SELECT 'mois', batiment_id, year, month, NULL, sum(cout_instantane), count(*) FROM e GROUP BY batiment_id, year, month
+UNION ALL SELECT 'annee', batiment_id, year, NULL, NULL, sum(cout_instantane), count(*) FROM e GROUP BY batiment_id, year
+UNION ALL SELECT 'batiment', batiment_id, NULL, NULL, NULL, sum(cout_instantane), count(*) FROM e GROUP BY batiment_id
+"""
+
+PERFORMANCE_INDEX_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT batiment_id, year, type_energie, sum(consommation_clean) AS consommation_totale,
+  max(surface_m2) AS surface_m2,
+  CASE WHEN max(surface_m2) <> 0 THEN sum(consommation_clean) / max(surface_m2) END AS IPE
+FROM e GROUP BY ALL
+"""
+
+CATEGORY_DEVIATION_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+b AS (SELECT batiment_id, type_energie, any_value(type) AS type, avg(consommation_par_m2) AS par_m2_moyen
+      FROM e GROUP BY batiment_id, type_energie),
+t AS (SELECT type, type_energie, avg(consommation_par_m2) AS moyenne_type FROM e GROUP BY ALL)
+SELECT b.batiment_id, b.type_energie, b.type, b.par_m2_moyen, t.moyenne_type,
+  CASE WHEN t.moyenne_type <> 0 THEN (b.par_m2_moyen - t.moyenne_type) / t.moyenne_type * 100 END AS ecart_pct
+FROM b LEFT JOIN t ON t.type = b.type AND t.type_energie = b.type_energie
+"""
+
+ACTUAL_VS_EXPECTED_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+g AS (SELECT type_energie, type, classe_energetique, avg(consommation_par_m2) AS reel, avg(moyenne_type) AS attendu
+      FROM e GROUP BY ALL)
+SELECT *, CASE WHEN attendu <> 0 THEN (reel - attendu) / attendu * 100 END AS ecart_pct FROM g
+"""
+
+RATING_MEAN_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT type_energie, classe_energetique, avg(consommation_clean) AS consommation_moyenne, count(*) AS nb_lectures,
+  count(DISTINCT batiment_id) AS nb_batiments
+FROM e GROUP BY ALL
+"""
+
+RATING_BY_TYPE_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT type_energie, classe_energetique, type, count(*) AS nb, avg(consommation_clean) AS moyenne,
+  median(consommation_clean) AS mediane
+FROM e GROUP BY ALL
+"""
+
+MONTHLY_MEAN_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT year, month, type_energie, avg(consommation_clean) AS consommation_moyenne, count(*) AS nb_lectures
+FROM e GROUP BY ALL
+"""
+
+SEASONAL_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT year, month, type_energie, avg(consommation_clean) AS v FROM ({ENRICH_READINGS_SQL}) GROUP BY ALL)
+SELECT month, type_energie, avg(v) AS moyenne, min(v) AS minimum, max(v) AS maximum, count(*) AS nb_annees
+FROM m GROUP BY ALL
+"""
+
+BOTTOM_CONSUMERS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT type_energie, batiment_id, sum(consommation_clean) AS consommation_totale FROM e GROUP BY ALL)
+SELECT type_energie,
+  CAST(row_number() OVER (PARTITION BY type_energie ORDER BY consommation_totale, batiment_id) AS INTEGER) AS rang,
+  batiment_id, consommation_totale
+FROM t QUALIFY rang <= 5
+"""
+
+TOP_INTENSITY_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT type_energie, batiment_id, sum(consommation_clean) / max(surface_m2) AS intensite
+      FROM e WHERE surface_m2 <> 0 GROUP BY ALL)
+SELECT type_energie,
+  CAST(row_number() OVER (PARTITION BY type_energie ORDER BY intensite DESC, batiment_id) AS INTEGER) AS rang,
+  batiment_id, intensite
+FROM t QUALIFY rang <= 5
+"""
+
+ENERGY_PIVOT_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT date_trunc('hour', timestamp_parsed) AS "timestamp",
+  sum(consommation_clean) FILTER (WHERE type_energie = 'eau') AS eau,
+  sum(consommation_clean) FILTER (WHERE type_energie = 'electricite') AS electricite,
+  sum(consommation_clean) FILTER (WHERE type_energie = 'gaz') AS gaz
+FROM e GROUP BY 1
+"""
+
+CORRELATION_FEATURES_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}), w AS ({CLEAN_WEATHER_SQL}),
+g AS (
+  SELECT commune, date_trunc('hour', timestamp_parsed) AS "timestamp",
+    sum(consommation_clean) FILTER (WHERE type_energie = 'eau') AS eau,
+    sum(consommation_clean) FILTER (WHERE type_energie = 'electricite') AS electricite,
+    sum(consommation_clean) FILTER (WHERE type_energie = 'gaz') AS gaz,
+    avg(surface_m2) AS surface_m2, avg(annee_construction) AS annee_construction,
+    avg(nb_occupants_moyen) AS nb_occupants_moyen
+  FROM e GROUP BY 1, 2)
+SELECT g.commune, g."timestamp", g.eau, g.electricite, g.gaz, w.temperature_c, w.humidite_pct,
+  w.rayonnement_solaire_wm2, w.vitesse_vent_kmh, w.precipitation_mm, g.surface_m2, g.annee_construction,
+  g.nb_occupants_moyen
+FROM g JOIN w ON w.commune = g.commune AND w."timestamp" = g."timestamp"
+"""
+
+DESCRIBE_WEATHER_SQL = f"""
+WITH w AS ({CLEAN_WEATHER_SQL}),
+l AS (UNPIVOT w ON temperature_c, humidite_pct, rayonnement_solaire_wm2, vitesse_vent_kmh, precipitation_mm
+      INTO NAME variable VALUE v)
+SELECT variable, count(v) AS nb, avg(v) AS moyenne, stddev_samp(v) AS ecart_type, min(v) AS minimum,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS mediane, quantile_cont(v, 0.75) AS q75, max(v) AS maximum
+FROM l GROUP BY variable
+"""
+
+WEATHER_RANGE_VIOLATIONS_SQL = f"""
+WITH p AS (SELECT {_station_number("temperature_c")} AS t, {_station_number("humidite_pct")} AS h,
+                  {_station_number("rayonnement_solaire_wm2")} AS r FROM meteo_raw)
+SELECT 'temperature_c' AS variable, -40.0 AS borne_min, 50.0 AS borne_max,
+  count(*) FILTER (WHERE t < -40) AS nb_sous, count(*) FILTER (WHERE t > 50) AS nb_sur FROM p
+UNION ALL SELECT 'humidite_pct', 0.0, 100.0, count(*) FILTER (WHERE h < 0), count(*) FILTER (WHERE h > 100) FROM p
+UNION ALL SELECT 'rayonnement_solaire_wm2', 0.0, NULL, count(*) FILTER (WHERE r < 0), 0 FROM p
+"""
+
+SOLAR_ELECTRICITY_FIT_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+g AS (SELECT rayonnement_solaire_wm2 AS x, consommation_clean AS y FROM e
+      WHERE type_energie = 'electricite' AND rayonnement_solaire_wm2 IS NOT NULL),
+s AS (SELECT count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS mx, avg(y) AS my FROM g)
+SELECT CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS pente,
+  CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS ordonnee,
+  CASE WHEN n >= 2 AND sxx > 0 THEN CASE WHEN syy > 0 THEN sxy * sxy / (sxx * syy) ELSE 1.0 END END AS r2,
+  n
+FROM s
+"""
+
+TOP_COMMUNE_TRENDS_SQL = f"""
+WITH m AS ({COMMUNE_MONTHLY_SQL}),
+r AS (SELECT type_energie, commune,
+        row_number() OVER (PARTITION BY type_energie ORDER BY sum(consommation_totale) DESC, commune) AS rang
+      FROM m WHERE commune IS NOT NULL GROUP BY type_energie, commune)
+SELECT m.type_energie, CAST(r.rang AS INTEGER) AS rang, m.commune, m.year, m.month, m.consommation_totale,
+  m.nb_batiments_actifs
+FROM m JOIN r ON r.type_energie = m.type_energie AND r.commune = m.commune WHERE r.rang <= 6
+"""
