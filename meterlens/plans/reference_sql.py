@@ -614,3 +614,142 @@ SELECT m.type_energie, CAST(r.rang AS INTEGER) AS rang, m.commune, m.year, m.mon
   m.nb_batiments_actifs
 FROM m JOIN r ON r.type_energie = m.type_energie AND r.commune = m.commune WHERE r.rang <= 6
 """
+
+
+def _profile(table: str, columns, null_tokens=()) -> str:
+    """Column profile: one row per column, missing = NULL, empty text or a
+    null token."""
+    parts = []
+    for name, kind in columns:
+        if kind == "string":
+            tokens = ", ".join(["''", *[f"'{t}'" for t in null_tokens]])
+            present = f"({name} IS NOT NULL AND {name} NOT IN ({tokens}))"
+        else:
+            present = f"({name} IS NOT NULL)"
+        parts.append(
+            f"SELECT '{name}' AS colonne, '{kind}' AS type_donnee, count(*) AS nb_lignes, "
+            f"count(*) FILTER (WHERE NOT {present}) AS nb_manquants, "
+            f"CAST(round(CAST(count(*) FILTER (WHERE {present}) AS DECIMAL(38,10)) * 100 / count(*), 2) AS DOUBLE) AS pct_completude, "
+            f"count(DISTINCT CASE WHEN {present} THEN {name} END) AS nb_distincts FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile(
+    "consommations_raw",
+    [("batiment_id", "string"), ('"timestamp"', "string"), ("type_energie", "string"), ("consommation", "string"),
+     ("unite", "string"), ("recu_a", "timestamp")],
+).replace("""'"timestamp"' AS colonne""", "'timestamp' AS colonne")
+
+WEATHER_COLUMN_PROFILE_SQL = _profile(
+    "meteo_raw",
+    [("commune", "string"), ('"timestamp"', "string"), *[(m, "string") for m in _MEASURES]],
+    null_tokens=("NA", "null"),
+).replace("""'"timestamp"' AS colonne""", "'timestamp' AS colonne")
+
+NON_NUMERIC_ROWS_SQL = """
+SELECT * FROM consommations_raw
+WHERE consommation IS NOT NULL AND NOT regexp_full_match(consommation, '-?[0-9]+[.,]?[0-9]*')
+"""
+
+WEATHER_REPORT_SQL = f"""
+WITH raw AS (SELECT {_station_number("temperature_c")} AS temperature_c, {_station_number("humidite_pct")} AS humidite_pct,
+                    {_station_number("precipitation_mm")} AS precipitation_mm FROM meteo_raw),
+clean AS ({CLEAN_WEATHER_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{stage}' AS etape, '{m}' AS variable, count(*) AS nb_lignes, count(*) FILTER (WHERE {m} IS NULL) AS nb_manquants, "
+    f"min({m}) AS valeur_min, max({m}) AS valeur_max FROM {src}"
+    for stage, src in (("brut", "raw"), ("propre", "clean"))
+    for m in ("temperature_c", "humidite_pct", "precipitation_mm"))}
+"""
+
+SURFACE_VS_CONSUMPTION_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+p AS (SELECT c.type_energie, c.batiment_id, CAST(max(b.surface_m2) AS DOUBLE) AS s, sum(c.consommation_clean) AS t
+      FROM clean c JOIN batiments b ON b.batiment_id = c.batiment_id GROUP BY c.type_energie, c.batiment_id),
+e AS (SELECT type_energie, min(s) AS slo, max(s) AS shi, min(t) AS tlo, max(t) AS thi FROM p GROUP BY type_energie),
+b AS (
+  SELECT p.type_energie,
+    CAST(CASE WHEN shi = slo THEN 1 ELSE least(floor((s - slo) / ((shi - slo) / 10)) + 1, 10) END AS INTEGER) AS bin_surface,
+    CAST(CASE WHEN thi = tlo THEN 1 ELSE least(floor((t - tlo) / ((thi - tlo) / 10)) + 1, 10) END AS INTEGER) AS bin_conso
+  FROM p JOIN e USING (type_energie))
+SELECT type_energie, 'joint' AS niveau, bin_surface, bin_conso, count(*) AS nb FROM b GROUP BY type_energie, bin_surface, bin_conso
+UNION ALL SELECT type_energie, 'surface', bin_surface, NULL, count(*) FROM b GROUP BY type_energie, bin_surface
+UNION ALL SELECT type_energie, 'conso', NULL, bin_conso, count(*) FROM b GROUP BY type_energie, bin_conso
+"""
+
+PEER_OUTLIERS_SQL = f"""
+WITH i AS (SELECT * FROM ({ENERGY_INTENSITY_SQL}) WHERE type IS NOT NULL AND intensite_kwh_m2 IS NOT NULL),
+m AS (SELECT type, year, median(intensite_kwh_m2) AS mediane_categorie FROM i GROUP BY type, year)
+SELECT i.batiment_id, i.year, i.type, i.intensite_kwh_m2, m.mediane_categorie,
+  i.intensite_kwh_m2 / m.mediane_categorie AS ratio
+FROM i JOIN m USING (type, year) WHERE i.intensite_kwh_m2 > 3 * m.mediane_categorie
+"""
+
+BUILDING_HEATING_FIT_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+s AS (SELECT batiment_id, count(*) AS n, regr_sxx(consommation_clean, temperature_c) AS sxx,
+             regr_syy(consommation_clean, temperature_c) AS syy, regr_sxy(consommation_clean, temperature_c) AS sxy,
+             avg(temperature_c) AS mx, avg(consommation_clean) AS my
+      FROM e WHERE type_energie = 'gaz' AND temperature_c IS NOT NULL GROUP BY batiment_id)
+SELECT batiment_id,
+  CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS pente,
+  CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS ordonnee,
+  CASE WHEN n >= 2 AND sxx > 0 THEN CASE WHEN syy > 0 THEN sxy * sxy / (sxx * syy) ELSE 1.0 END END AS r2,
+  n
+FROM s
+"""
+
+SCATTER_BINS_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+p AS (SELECT temperature_c AS x, consommation_clean AS y FROM e WHERE type_energie = 'gaz' AND temperature_c IS NOT NULL),
+x AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM p),
+b AS (
+  SELECT CAST(CASE WHEN xhi = xlo THEN 1 ELSE least(floor((x - xlo) / ((xhi - xlo) / 50)) + 1, 50) END AS INTEGER) AS bin_x,
+         CAST(CASE WHEN yhi = ylo THEN 1 ELSE least(floor((y - ylo) / ((yhi - ylo) / 50)) + 1, 50) END AS INTEGER) AS bin_y,
+         xlo, xhi, ylo, yhi
+  FROM p, x)
+SELECT bin_x, bin_y, xlo + (bin_x - 1) * ((xhi - xlo) / 50) AS x_bas, xlo + bin_x * ((xhi - xlo) / 50) AS x_haut,
+  ylo + (bin_y - 1) * ((yhi - ylo) / 50) AS y_bas, ylo + bin_y * ((yhi - ylo) / 50) AS y_haut, count(*) AS nb
+FROM b GROUP BY ALL
+"""
+
+DENSITY_PROFILE_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+v AS (SELECT type, consommation_clean AS v FROM e WHERE type_energie = 'electricite' AND type IS NOT NULL),
+s AS (SELECT type, count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h
+      FROM v GROUP BY type),
+g AS (SELECT s.*, CAST(p AS INTEGER) AS point, lo + p * (hi - lo) / 99 AS x FROM s, range(100) r(p))
+SELECT g.type, g.point, g.x,
+  CASE WHEN g.n >= 2 AND g.h > 0 THEN sum(exp(-0.5 * pow((g.x - v.v) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) END AS densite
+FROM g JOIN v ON v.type = g.type GROUP BY g.type, g.point, g.x, g.n, g.h
+"""
+
+
+def _pearson(x: str, y: str, where: str = "TRUE") -> str:
+    n = f"regr_count({y}, {x}) FILTER (WHERE {where})"
+    sxx = f"regr_sxx({y}, {x}) FILTER (WHERE {where})"
+    syy = f"regr_syy({y}, {x}) FILTER (WHERE {where})"
+    sxy = f"regr_sxy({y}, {x}) FILTER (WHERE {where})"
+    return f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END", n
+
+
+_CORRELATION_VARIABLES = ("eau", "electricite", "gaz", *_MEASURES, "surface_m2", "annee_construction", "nb_occupants_moyen")
+
+CORRELATION_MATRIX_SQL = f"""
+WITH f AS ({CORRELATION_FEATURES_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{a}' AS variable1, '{b}' AS variable2, {_pearson(a, b)[0]} AS correlation, "
+    f"CAST({_pearson(a, b)[1]} AS BIGINT) AS n FROM f"
+    for a in _CORRELATION_VARIABLES for b in _CORRELATION_VARIABLES)}
+"""
+
+SEASONAL_ENERGY_PAIRS_SQL = f"""
+WITH f AS ({CORRELATION_FEATURES_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{season}' AS saison, '{a}' AS variable1, '{b}' AS variable2, "
+    f"{_pearson(a, b, f'month(timestamp) IN ({months})')[0]} AS correlation, "
+    f"CAST({_pearson(a, b, f'month(timestamp) IN ({months})')[1]} AS BIGINT) AS n FROM f"
+    for season, months in (("hiver", "12, 1, 2"), ("printemps", "3, 4, 5"), ("ete", "6, 7, 8"), ("automne", "9, 10, 11"))
+    for a, b in (("eau", "electricite"), ("eau", "gaz"), ("electricite", "gaz")))}
+"""
