@@ -260,8 +260,8 @@ def _station_number(col: str) -> str:
 
 _MEASURES = ("temperature_c", "humidite_pct", "rayonnement_solaire_wm2", "vitesse_vent_kmh", "precipitation_mm")
 
-CLEAN_WEATHER_SQL = f"""
-WITH parsed AS (
+_MASKED_WEATHER = f"""
+parsed AS (
   SELECT commune, "timestamp" AS raw_ts,
     coalesce(
       try_strptime("timestamp", '%Y-%m-%d %H:%M:%S'),
@@ -281,7 +281,11 @@ masked AS (
     CASE WHEN humidite_pct < 0 THEN 0.0 WHEN humidite_pct > 100 THEN 100.0 ELSE humidite_pct END AS humidite_pct,
     CASE WHEN rayonnement_solaire_wm2 < 0 THEN 0.0 ELSE rayonnement_solaire_wm2 END AS rayonnement_solaire_wm2,
     vitesse_vent_kmh, precipitation_mm
-  FROM ranked WHERE rn = 1),
+  FROM ranked WHERE rn = 1)
+"""
+
+CLEAN_WEATHER_SQL = f"""
+WITH {_MASKED_WEATHER},
 neighbours AS (
   SELECT *,
     last_value(temperature_c IGNORE NULLS) OVER up AS t_y0,
@@ -753,3 +757,68 @@ WITH f AS ({CORRELATION_FEATURES_SQL})
     for season, months in (("hiver", "12, 1, 2"), ("printemps", "3, 4, 5"), ("ete", "6, 7, 8"), ("automne", "9, 10, 11"))
     for a, b in (("eau", "electricite"), ("eau", "gaz"), ("electricite", "gaz")))}
 """
+
+
+WEATHER_FILL_REPORT_SQL = f"""
+WITH {_MASKED_WEATHER},
+clean AS ({CLEAN_WEATHER_SQL})
+{" UNION ALL ".join(
+    f"SELECT m.commune, '{v}' AS variable, count(*) AS nb_lignes, count(*) FILTER (WHERE m.{v} IS NULL) AS nb_manquants, "
+    f"count(*) FILTER (WHERE m.{v} IS NULL AND c.{v} IS NOT NULL) AS nb_remplis, "
+    f"count(*) FILTER (WHERE c.{v} IS NULL) AS nb_restants "
+    f"FROM masked m JOIN clean c ON c.commune = m.commune AND c.\"timestamp\" = m.ts GROUP BY m.commune"
+    for v in ("temperature_c", "humidite_pct", "precipitation_mm"))}
+"""
+
+CORRELATION_PAIRS_SQL = f"SELECT * FROM ({CORRELATION_MATRIX_SQL}) WHERE variable1 <> variable2"
+
+STRONG_CORRELATIONS_SQL = f"SELECT * FROM ({CORRELATION_PAIRS_SQL}) WHERE abs(correlation) > 0.5"
+
+REGRESSION_BAND_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+g AS (SELECT temperature_c AS x, consommation_clean AS y FROM e WHERE type_energie = 'gaz' AND temperature_c IS NOT NULL),
+s AS (SELECT count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS mx, avg(y) AS my, min(x) AS lo, max(x) AS hi FROM g),
+f AS (SELECT *, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS b,
+             CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS a FROM s WHERE n > 0),
+p AS (SELECT f.*, CAST(r AS INTEGER) AS point, lo + r * (hi - lo) / 99 AS x FROM f, range(100) t(r)),
+q AS (SELECT *, a + b * x AS ajuste,
+        CASE WHEN n >= 3 AND a IS NOT NULL
+             THEN 1.96 * sqrt(greatest(0, (syy - sxy * sxy / sxx) / (n - 2))) * sqrt(1.0 / n + pow(x - mx, 2) / sxx) END AS demi
+      FROM p)
+SELECT point, x, ajuste, ajuste - demi AS borne_basse, ajuste + demi AS borne_haute FROM q
+"""
+
+_MODEL_ROWS = f"""
+SELECT batiment_id, type_energie, timestamp_parsed, consommation_clean AS y, temperature_c AS t,
+  CASE WHEN weekday BETWEEN 0 AND 4 AND hour BETWEEN 8 AND 18 THEN 1.0 ELSE 0.0 END AS o
+FROM ({ENRICH_READINGS_SQL}) WHERE temperature_c IS NOT NULL
+"""
+
+EXPECTED_CONSUMPTION_MODEL_SQL = f"""
+WITH r AS ({_MODEL_ROWS}),
+m AS (SELECT batiment_id, type_energie, count(*) AS n, avg(t) AS mt, avg(o) AS mo, avg(y) AS my,
+        var_pop(t) * count(*) AS stt, var_pop(o) * count(*) AS soo, var_pop(y) * count(*) AS syy,
+        covar_pop(t, o) * count(*) AS sto, covar_pop(t, y) * count(*) AS sty, covar_pop(o, y) * count(*) AS soy
+      FROM r GROUP BY ALL),
+c AS (SELECT *, stt * soo - sto * sto AS det,
+        n >= 3 AND stt > 0 AND soo > 0 AND stt * soo - sto * sto > 1e-9 * stt * soo AS ok FROM m),
+k AS (SELECT *, CASE WHEN ok THEN (sty * soo - soy * sto) / det END AS coef_temperature,
+        CASE WHEN ok THEN (soy * stt - sty * sto) / det END AS coef_ouvre FROM c),
+z AS (SELECT *, greatest(0, syy - coef_temperature * sty - coef_ouvre * soy) AS rss FROM k)
+SELECT batiment_id, type_energie, n, my - coef_temperature * mt - coef_ouvre * mo AS constante, coef_temperature, coef_ouvre,
+  CASE WHEN syy > 0 THEN 1 - rss / syy END AS r2,
+  CASE WHEN n > 3 THEN sqrt(rss / (n - 3)) END AS ecart_type_residu
+FROM z
+"""
+
+WEATHER_ADJUSTED_ANOMALIES_SQL = f"""
+WITH r AS ({_MODEL_ROWS}),
+m AS (SELECT * FROM ({EXPECTED_CONSUMPTION_MODEL_SQL}) WHERE coef_temperature IS NOT NULL AND ecart_type_residu > 0),
+s AS (SELECT r.batiment_id, r.timestamp_parsed, r.type_energie, r.y AS consommation_clean,
+        m.constante + m.coef_temperature * r.t + m.coef_ouvre * r.o AS attendu, m.ecart_type_residu
+      FROM r JOIN m USING (batiment_id, type_energie))
+SELECT batiment_id, timestamp_parsed, type_energie, consommation_clean, attendu, consommation_clean - attendu AS residu,
+  (consommation_clean - attendu) / ecart_type_residu AS score
+FROM s WHERE abs((consommation_clean - attendu) / ecart_type_residu) > 3
+"""
