@@ -822,3 +822,58 @@ SELECT batiment_id, timestamp_parsed, type_energie, consommation_clean, attendu,
   (consommation_clean - attendu) / ecart_type_residu AS score
 FROM s WHERE abs((consommation_clean - attendu) / ecart_type_residu) > 3
 """
+
+TARIFF_COVERAGE_SQL = """
+WITH t AS (SELECT row_number() OVER () AS id, * FROM tarifs_energie),
+s AS (SELECT type_energie, count(*) AS nb_periodes, min(date_debut) AS premier_jour, max(date_fin) AS dernier_jour,
+        count(*) FILTER (WHERE date_fin < date_debut) AS nb_invalides FROM t GROUP BY type_energie),
+d AS (SELECT DISTINCT type_energie, CAST(unnest(generate_series(date_debut, date_fin, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM t WHERE date_fin >= date_debut),
+o AS (SELECT a.type_energie, count(*) AS pairs FROM t a JOIN t b
+        ON a.type_energie = b.type_energie AND a.id < b.id
+       AND a.date_fin >= a.date_debut AND b.date_fin >= b.date_debut
+       AND a.date_debut <= b.date_fin AND b.date_debut <= a.date_fin
+      GROUP BY a.type_energie)
+SELECT s.type_energie, s.nb_periodes, s.premier_jour, s.dernier_jour,
+  greatest(0, datediff('day', s.premier_jour, s.dernier_jour) + 1
+    - (SELECT count(*) FROM d WHERE d.type_energie = s.type_energie)) AS nb_jours_non_couverts,
+  coalesce(o.pairs, 0) AS nb_chevauchements, s.nb_invalides
+FROM s LEFT JOIN o USING (type_energie)
+"""
+
+RATING_SHARE_POOLED_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT classe_energetique, sum(consommation_clean) AS consommation_totale FROM e GROUP BY ALL)
+SELECT *, CASE WHEN sum(consommation_totale) OVER () <> 0
+  THEN consommation_totale / sum(consommation_totale) OVER () * 100 END AS part_pct
+FROM t
+"""
+
+RATING_MEAN_POOLED_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT classe_energetique, avg(consommation_clean) AS consommation_moyenne, count(*) AS nb_lectures,
+  count(DISTINCT batiment_id) AS nb_batiments
+FROM e GROUP BY ALL
+"""
+
+
+def _pooled_rank(value: str, order: str, where: str = "TRUE") -> str:
+    return f"""
+WITH e AS ({ENRICH_READINGS_SQL}),
+t AS (SELECT batiment_id, {value} FROM e WHERE {where} GROUP BY batiment_id)
+SELECT CAST(row_number() OVER (ORDER BY {order}, batiment_id) AS INTEGER) AS rang, * FROM t QUALIFY rang <= 5
+"""
+
+
+TOP_CONSUMERS_POOLED_SQL = _pooled_rank("sum(consommation_clean) AS consommation_totale", "consommation_totale DESC")
+BOTTOM_CONSUMERS_POOLED_SQL = _pooled_rank("sum(consommation_clean) AS consommation_totale", "consommation_totale")
+TOP_INTENSITY_POOLED_SQL = _pooled_rank(
+    "sum(consommation_clean) / max(surface_m2) AS intensite", "intensite DESC", "surface_m2 <> 0"
+)
+
+HOUR_WEEKDAY_MATRIX_POOLED_SQL = f"""
+WITH e AS ({ENRICH_READINGS_SQL})
+SELECT CAST(h AS INTEGER) AS hour,
+  {", ".join(f"avg(e.consommation_clean) FILTER (WHERE isodow(e.timestamp_parsed) = {i + 1}) AS {d}" for i, d in enumerate(("lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche")))}
+FROM range(24) r(h) LEFT JOIN e ON e.hour = r.h GROUP BY h
+"""
