@@ -109,17 +109,13 @@ def tariff_days(tariffs: DataFrame) -> DataFrame:
         F.first("date_fin").alias("date_fin"),
         F.first("tarif_unitaire").alias("tarif_unitaire"),
     )
-    return checked.select(
-        "type_energie",
-        "date",
-        F.when(
-            F.col("_n") == 1, F.col("date_debut")
-        ).otherwise(
-            F.raise_error(F.concat(F.lit("overlapping tariff periods for "), F.col("type_energie"))).cast("date")
-        ).alias("date_debut"),
-        "date_fin",
-        "tarif_unitaire",
-    )
+
+    def single(c):
+        # A day covered by two periods fails whichever tariff column is read.
+        message = F.concat(F.lit("overlapping tariff periods for "), F.col("type_energie"))
+        return F.when(F.col("_n") == 1, F.col(c)).otherwise(F.raise_error(message)).alias(c)
+
+    return checked.select("type_energie", "date", single("date_debut"), single("date_fin"), single("tarif_unitaire"))
 
 
 def join_tariffs(df: DataFrame, tariffs: DataFrame, validity: bool = True) -> DataFrame:
@@ -191,37 +187,51 @@ def group_indicators(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich_readings(
-    clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame, materialize: bool = False
-) -> DataFrame:
+ENRICHED_ROW_COLUMNS = ENRICHED_COLUMNS[: ENRICHED_COLUMNS.index("IPE")]
+
+
+def enrich_rows(clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Readings joined with their hour's weather, building attributes and the
-    valid tariff, with cost, intensity and category indicators.
+    valid tariff, with the per-row cost and intensity columns.
 
     ``clean_rows`` are clean readings; their commune is taken from the
-    register together with the other attributes, in one join.  Group
-    indicators are aggregated once and joined back on the building key,
-    where adaptive execution splits a building that holds a large share of
-    all rows.
-
-    The joined rows feed both the output and the indicators.  With
-    ``materialize`` they are checkpointed once to the session's checkpoint
-    folder, so the raw readings are parsed and deduplicated once instead of
-    once per branch; this makes the call run a job.
+    register together with the other attributes, in one join.  Every column
+    here depends on the reading alone, so analyses that need no group
+    indicator read these rows in a single pass.
     """
     rows = clean_rows.drop("commune") if "commune" in clean_rows.columns else clean_rows
     with_buildings = join_buildings(rows, buildings, ("commune", *schemas.BUILDING_ATTRIBUTES))
     with_weather = join_weather(with_buildings, weather, "inner")
     with_tariff = join_tariffs(with_weather, tariffs)
-    derived = reading_cost(per_area(per_occupant(with_tariff)))
+    return reading_cost(per_area(per_occupant(with_tariff))).select(*ENRICHED_ROW_COLUMNS)
+
+
+def add_group_indicators(rows: DataFrame, materialize: bool = False) -> DataFrame:
+    """Add ``IPE``, ``moyenne_type`` and ``ecart_moyenne_categorie_pct``.
+
+    Group indicators are aggregated once and joined back on the building
+    key, where adaptive execution splits a building that holds a large share
+    of all rows.  The rows feed both the output and the indicators; with
+    ``materialize`` they are checkpointed once to the session's checkpoint
+    folder, so their upstream work runs once instead of once per branch
+    (this makes the call run a job).
+    """
     if materialize:
-        derived = derived.checkpoint(eager=True)
-    indicators = group_indicators(derived)
-    out = derived.join(indicators, ["batiment_id", "year", "type_energie"], "left").withColumn(
+        rows = rows.checkpoint(eager=True)
+    indicators = group_indicators(rows)
+    out = rows.join(indicators, ["batiment_id", "year", "type_energie"], "left").withColumn(
         "ecart_moyenne_categorie_pct", pct_gap("consommation_par_m2", "moyenne_type")
     )
     return out.select(*ENRICHED_COLUMNS)
 
 
+def enrich_readings(
+    clean_rows: DataFrame, weather: DataFrame, buildings: DataFrame, tariffs: DataFrame, materialize: bool = False
+) -> DataFrame:
+    """Enriched readings: ``enrich_rows`` plus the group indicators."""
+    return add_group_indicators(enrich_rows(clean_rows, weather, buildings, tariffs), materialize)
+
+
 def tariff_coverage(tariffs: DataFrame) -> DataFrame:
     """Validate a tariff table per energy: periods, covered span, uncovered
     days, overlapping pairs of periods and periods ending before they start.

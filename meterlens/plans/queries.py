@@ -44,19 +44,40 @@ def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
     return _enriched(spark, base)
 
 
-def _enriched(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+def _enriched(
+    spark: SparkSession, base: str, energy: str | None = None, indicators: bool = True, materialize: bool = True
+) -> DataFrame:
     """Enriched readings, optionally of one energy only.
 
     Every group indicator is computed within one energy, so keeping one
     energy before enrichment gives the same rows as filtering afterwards,
-    and the filter reaches the Parquet scan of the raw readings.
+    and the filter reaches the Parquet scan of the raw readings.  Analyses
+    that never read the group indicators take the rows without them
+    (``indicators=False``); single-pass analyses also skip materialising
+    them (``materialize=False``), while analyses that read their input
+    twice get it checkpointed once.
     """
     t = _tables(spark, base)
-    sess.checkpoint_dir(spark)
     rows = cleaning.clean_reading_rows(t.readings)
     if energy is not None:
         rows = rows.where(F.col("type_energie") == energy)
-    return enrich.enrich_readings(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs, materialize=True)
+    enriched = enrich.enrich_rows(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs)
+    if materialize:
+        sess.checkpoint_dir(spark)
+    if indicators:
+        return enrich.add_group_indicators(enriched, materialize=materialize)
+    return enriched.checkpoint(eager=True) if materialize else enriched
+
+
+def _rows_once(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+    """Enriched rows without group indicators, for single-pass analyses."""
+    return _enriched(spark, base, energy, indicators=False, materialize=False)
+
+
+def _rows_twice(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+    """Enriched rows without group indicators, materialised once for
+    analyses that read them in several passes."""
+    return _enriched(spark, base, energy, indicators=False, materialize=True)
 
 
 # --- reports on raw readings ----------------------------------------------
@@ -226,31 +247,31 @@ def load_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def building_costs(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.building_costs(enrich_readings(spark, base))
+    return kpis.building_costs(_rows_once(spark, base))
 
 
 def segment_stats(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.segment_stats(enrich_readings(spark, base))
+    return kpis.segment_stats(_rows_once(spark, base))
 
 
 def rating_share(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.rating_share(enrich_readings(spark, base))
+    return kpis.rating_share(_rows_once(spark, base))
 
 
 def rating_mean(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.rating_mean(enrich_readings(spark, base))
+    return kpis.rating_mean(_rows_once(spark, base))
 
 
 def rating_by_type(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.rating_by_type(enrich_readings(spark, base))
+    return kpis.rating_by_type(_rows_once(spark, base))
 
 
 def period_costs(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.period_costs(enrich_readings(spark, base))
+    return kpis.period_costs(_rows_once(spark, base))
 
 
 def performance_index(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.performance_index_table(enrich_readings(spark, base))
+    return kpis.performance_index_table(_rows_once(spark, base))
 
 
 def category_deviation(spark: SparkSession, base: str) -> DataFrame:
@@ -262,11 +283,11 @@ def actual_vs_expected(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_mean(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.monthly_mean(enrich_readings(spark, base))
+    return kpis.monthly_mean(_rows_once(spark, base))
 
 
 def monthly_total(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.monthly_total(enrich_readings(spark, base))
+    return kpis.monthly_total(_rows_once(spark, base))
 
 
 def seasonal_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -274,58 +295,58 @@ def seasonal_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_consumers(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.top_consumers(enrich_readings(spark, base))
+    return kpis.top_consumers(_rows_once(spark, base))
 
 
 def bottom_consumers(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.bottom_consumers(enrich_readings(spark, base))
+    return kpis.bottom_consumers(_rows_once(spark, base))
 
 
 def top_intensity(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.top_intensity(enrich_readings(spark, base))
+    return kpis.top_intensity(_rows_once(spark, base))
 
 
 def hour_weekday_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.hour_weekday_matrix(enrich_readings(spark, base))
+    return kpis.hour_weekday_matrix(_rows_twice(spark, base))
 
 
 def energy_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.energy_pivot(enrich_readings(spark, base))
+    return kpis.energy_pivot(_rows_once(spark, base))
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
-    return stats.box_stats(enrich_readings(spark, base))
+    return stats.box_stats(_rows_twice(spark, base))
 
 
 def density_profile(spark: SparkSession, base: str) -> DataFrame:
-    return stats.density_profile(_enriched(spark, base, "electricite"))
+    return stats.density_profile(_rows_twice(spark, base, "electricite"))
 
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
-    e = _enriched(spark, base, "gaz")
+    e = _rows_twice(spark, base, "gaz")
     return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c").drop("type_energie")
 
 
 def temperature_gas_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.temperature_gas_fit(_enriched(spark, base, "gaz"))
+    return stats.temperature_gas_fit(_rows_once(spark, base, "gaz"))
 
 
 def solar_electricity_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.solar_electricity_fit(_enriched(spark, base, "electricite"))
+    return stats.solar_electricity_fit(_rows_once(spark, base, "electricite"))
 
 
 def building_heating_fit(spark: SparkSession, base: str) -> DataFrame:
-    return stats.temperature_gas_fit(_enriched(spark, base, "gaz"), by=("batiment_id",))
+    return stats.temperature_gas_fit(_rows_once(spark, base, "gaz"), by=("batiment_id",))
 
 
 def regression_band(spark: SparkSession, base: str) -> DataFrame:
-    e = _enriched(spark, base, "gaz")
+    e = _rows_once(spark, base, "gaz")
     gas = e.where((F.col("type_energie") == "gaz") & F.col("temperature_c").isNotNull())
     return stats.regression_band(gas, "temperature_c")
 
 
 def correlation_features(spark: SparkSession, base: str) -> DataFrame:
-    return stats.correlation_features(enrich_readings(spark, base))
+    return stats.correlation_features(_rows_once(spark, base))
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -345,11 +366,11 @@ def seasonal_energy_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expected_consumption_model(spark: SparkSession, base: str) -> DataFrame:
-    return models.expected_consumption_model(enrich_readings(spark, base))
+    return models.expected_consumption_model(_rows_once(spark, base))
 
 
 def weather_adjusted_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    e = enrich_readings(spark, base)
+    e = _rows_twice(spark, base)
     return models.weather_adjusted_anomalies(e, models.expected_consumption_model(e))
 
 
@@ -364,24 +385,24 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_share_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.rating_share(enrich_readings(spark, base), per_energy=False)
+    return kpis.rating_share(_rows_once(spark, base), per_energy=False)
 
 
 def rating_mean_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.rating_mean(enrich_readings(spark, base), per_energy=False)
+    return kpis.rating_mean(_rows_once(spark, base), per_energy=False)
 
 
 def top_consumers_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.top_consumers(enrich_readings(spark, base), per_energy=False)
+    return kpis.top_consumers(_rows_once(spark, base), per_energy=False)
 
 
 def bottom_consumers_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.bottom_consumers(enrich_readings(spark, base), per_energy=False)
+    return kpis.bottom_consumers(_rows_once(spark, base), per_energy=False)
 
 
 def top_intensity_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.top_intensity(enrich_readings(spark, base), per_energy=False)
+    return kpis.top_intensity(_rows_once(spark, base), per_energy=False)
 
 
 def hour_weekday_matrix_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.hour_weekday_matrix(enrich_readings(spark, base), per_energy=False)
+    return kpis.hour_weekday_matrix(_rows_twice(spark, base), per_energy=False)

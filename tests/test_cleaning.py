@@ -174,3 +174,11 @@ def test_meter_gap_report(spark):
     df = spark.createDataFrame([("B", "gaz", t) for t in ts], "batiment_id string, type_energie string, timestamp_parsed timestamp")
     r = hour_gaps(df, ["batiment_id", "type_energie"], "timestamp_parsed").collect()[0]
     assert (r["nb_heures_attendues"], r["nb_heures_presentes"], r["nb_heures_manquantes"], r["plus_long_trou_h"]) == (8, 4, 4, 3)
+
+
+def test_overlapping_tariffs_fail_even_when_only_the_price_is_read(spark, tables):
+    raw, _, _, tariffs = tables
+    extra = spark.createDataFrame([(dt.date(2023, 6, 1), dt.date(2023, 7, 15), "gaz", 0.5)], tariffs.schema)
+    joined = enrich.join_tariffs(cleaning.clean_reading_rows(raw), tariffs.unionByName(extra))
+    with pytest.raises(Exception, match="overlapping tariff periods"):
+        enrich.reading_cost(joined).agg(F.sum("cout_instantane")).collect()
