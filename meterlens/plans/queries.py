@@ -267,7 +267,7 @@ def rating_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_costs(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.period_costs(_rows_once(spark, base))
+    return kpis.period_costs(_rows_twice(spark, base))
 
 
 def performance_index(spark: SparkSession, base: str) -> DataFrame:
