@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.llm import similarity_join
+from meterlens.llm import exact_dedup, line_dedup, mixing, packing, similarity_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,24 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return similarity_join.ngram_jaccard_components(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents placed in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that an earlier line repeats."""
+    return line_dedup.dedup_lines(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from each document."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of texts that are equal but for white space."""
+    return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
