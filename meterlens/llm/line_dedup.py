@@ -7,8 +7,8 @@ is left when any one of its words is deleted, and near copies have such a
 variant in common (or one is a variant of the other).
 
 Variants are only listed for lines that can have a partner.  One edit leaves
-the first or the second half of the words as it was, so a line whose halves
-are both unique is settled by comparing hashes of halves.
+the first or the last ``MIN_WORDS`` / 2 words as they were, so a line is settled
+when no line of about as many words begins or ends like it.
 
 Everything here is built from DataFrame functions.
 """
@@ -28,20 +28,18 @@ def _normal(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of the first and last halves, as seen by partners that have as
+def _end_keys(line: Column) -> Column:
+    """Hashes of the first and last words, as seen by partners that have as
     many words, one more or one less."""
-    keys = []
-    for longest in (F.size(words), F.size(words) + 1):
-        half = F.floor((longest - 1) / 2).cast("int")
-        keys += [F.xxhash64(F.lit(1), longest, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(2), longest, F.slice(words, F.size(words) - half + 1, half))]
-    return F.when(F.size(words) >= MIN_WORDS, F.array(*keys))
+    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    ends = [F.xxhash64(F.lit(side), F.substring_index(line, " ", side * MIN_WORDS // 2)) for side in (1, -1)]
+    return F.when(n >= MIN_WORDS, F.array(*(F.xxhash64(end, longest) for end in ends for longest in (n, n + 1))))
 
 
 def _near_copies(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines (``line``) that are near copies of an earlier one."""
-    halves = distinct.where("halves is not null").select("line", "first", F.explode("halves").alias("key"))
-    met = halves.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    ends = distinct.where("ends is not null").select("line", "first", F.explode("ends").alias("key"))
+    met = ends.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
     places = scratch.save(met.select("line", "first.doc_id", "first.row", "first.pos").distinct())
     texts = docs.select("doc_id", F.xxhash64("text").alias("row"), F.split("text", "\n").alias("lines"))
     words = F.split(_normal(F.element_at("lines", F.col("pos") + 1)), " ")
@@ -96,9 +94,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("text").alias("row")
     lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).withColumn("text", _normal("text")).where("text <> ''")
-    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _half_keys(F.split("text", " ")).alias("halves"))
+    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _end_keys(F.col("text")).alias("ends"))
     lines = scratch.save(lines)
-    distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("copies")))
+    distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("ends").alias("ends"), F.count("*").alias("copies")))
     near = scratch.save(_near_copies(scratch, docs, distinct))
 
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near").select("line", "first", "near")

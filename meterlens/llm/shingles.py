@@ -62,9 +62,9 @@ def batches_by_bytes(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]
         yield start, held
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the number of words of
-    each text."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, the number of words of each
+    text, and where words start in the texts joined by one byte."""
     raw = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     power, inverse = powers(len(raw))
     space = _SPACE[raw]
@@ -73,13 +73,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES_LOWER[raw] * power[: len(raw)], dtype=np.uint64)])
     words = mix((sums[ends] - sums[starts]) * inverse[starts])
     bounds = np.cumsum([1] + [len(t) + 1 for t in texts])
-    return words, np.diff(np.searchsorted(starts, bounds))
+    return words, np.diff(np.searchsorted(starts, bounds)), starts - 1
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, part in batches_by_bytes(texts):
-        words, counts = word_hashes(part)
+        words, counts, _ = word_hashes(part)
         n = len(words)
         rolled = np.zeros(max(n - width + 1, 0), np.uint64)
         for k in range(width):

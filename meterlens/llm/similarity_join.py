@@ -6,10 +6,12 @@ hold a and b elements share at least t(a + b)/(1 + t) of them.
 - Light (small) sets list every subset of the sizes that such an overlap can
   have; two linked light sets have a subset in common.
 - Heavy (large) sets are found by inverted lists.  Linked sets differ in few
-  elements, so when the elements are dealt into one more block than that, at
-  least one block is the same in both.  The lists are keyed by whole blocks,
-  because lists of single n-grams become long wherever documents share a
-  passage.  Light sets near the boundary enter these lists too.
+  elements, so when the elements are dealt into more blocks than that, some
+  blocks are the same in both.  The lists are keyed by whole blocks, because
+  lists of single n-grams become long wherever documents share a passage.
+  Blocks that happen to hold few elements are left out as long as the set has
+  fewer of them than there are blocks to spare: then a fuller one is shared
+  too.  Light sets near the boundary enter these lists as well.
 
 The boundary is the largest size at which listing subsets costs less than the
 blocks with the comparisons that they cause.  Both kinds of keys only propose
@@ -33,7 +35,11 @@ from meterlens.llm.scratch import Scratch, broadcast_if_small
 from meterlens.llm.shingles import BASE, MASK, mix, shingle_sets
 
 #: Sizes of heavy sets fall into classes that grow by this factor.
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.25
+#: Blocks beyond those that differences can reach, as a part of the latter.
+SPARE_BLOCKS = 0.1
+#: Blocks with less than this part of the mean are not listed if enough others are.
+THIN_BLOCK = 0.45
 #: Cost of the comparisons that one block key causes, in keys written.
 COMPARISON_COST = 8
 #: A group of candidates is compared in blocks of about this many shingles.
@@ -60,15 +66,18 @@ def _size_class(n: float) -> int:
     return c
 
 
-def _block_count(size_class: int, percent: int) -> int:
-    """One more than linked sets can differ by, when the smaller is in the class."""
-    return floor(CLASS_GROWTH**size_class * (100 - percent) / percent) + 1
+def _blocks(size_class: int, percent: int) -> tuple[int, int]:
+    """Into how many blocks the class's sets are dealt, and how many of them
+    linked sets have in common at least, when the smaller is in the class."""
+    differences = floor(CLASS_GROWTH**size_class * (100 - percent) / percent)
+    spare = 1 + floor(SPARE_BLOCKS * differences)
+    return differences + spare, spare
 
 
 def light_boundary(percent: int) -> int:
     """The largest set size for which subsets are cheaper than blocks."""
     n = 1
-    while _subset_count(n + 1, percent) <= COMPARISON_COST * _block_count(_size_class(n + 1), percent):
+    while _subset_count(n + 1, percent) <= COMPARISON_COST * _blocks(_size_class(n + 1), percent)[0]:
         n += 1
     return n
 
@@ -90,12 +99,14 @@ def candidate_keys(shingles: np.ndarray, percent: int, boundary: int) -> np.ndar
     if n * 100 >= percent * (boundary + 1):
         dealt = mix(shingles ^ _PART)
         for c in range(_size_class(n * percent / 100), _size_class(n) + 1):
-            blocks = _block_count(c, percent)
+            blocks, common = _blocks(c, percent)
             part = dealt % np.uint64(blocks)
             order = np.argsort(part, kind="stable")
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread[order], dtype=np.uint64)])
             at = np.searchsorted(part[order], np.arange(blocks + 1, dtype=np.uint64))
-            keys.append(sums[at[1:]] - sums[at[:-1]] + np.arange(blocks, dtype=np.uint64) * np.uint64(BASE) + np.uint64((c + 1) << 40))
+            key = sums[at[1:]] - sums[at[:-1]] + np.arange(blocks, dtype=np.uint64) * np.uint64(BASE) + np.uint64((c + 1) << 40)
+            full = np.diff(at) >= THIN_BLOCK * CLASS_GROWTH ** (c - 1) / blocks
+            keys.append(key[full] if blocks - full.sum() < common else key)
     return mix(np.concatenate(keys)).view(np.int64)
 
 
