@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlens.llm import exact_dedup, line_dedup, mixing, packing, similarity_join
+from meterlens.llm import exact_dedup, language_id, line_dedup, mixing, packing, passages, quality, similarity_join, suffixes, vector_search
+from meterlens.llm.sampling import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +39,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of texts that are equal but for white space."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of each document that repeat those of earlier documents."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a quality label, without the fifth held out for testing."""
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").where(fold(F.col("doc_id"), 5) != 0)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out."""
+    scored = quality.score_quality(_table(spark, folder, "documents"), labelled_documents(spark, folder))
+    return scored.select("doc_id", F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the labels is held out."""
+    docs, held_out = _table(spark, folder, "documents"), fold(F.col("doc_id"), 4) == 2
+    found = language_id.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur before."""
+    left = suffixes.remove_repeated_strings(_table(spark, folder, "documents"), 100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return vector_search.nearest_vectors(_table(spark, folder, "embeddings"), query_every=50, k=5)
