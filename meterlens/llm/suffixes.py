@@ -25,9 +25,9 @@ from meterlens.llm.scratch import Scratch, broadcast_if_small
 from meterlens.llm.shingles import _BYTE_CODES, BATCH_BYTES, mix, powers
 
 #: Bytes of the short strings whose smallest hash decides where a string goes.
-GRAM = 24
+GRAM = 36
 #: Stretches whose suffixes one task sorts together, by their bytes.
-PART_BYTES = 3_000_000
+PART_BYTES = 1_000_000
 #: With more distinct stretches under one hash, each string travels alone.
 CROWDED = 2_000
 
@@ -143,14 +143,22 @@ class Suffixes:
             tied = tied[~alone & (value % 512 > 0)]
         return suffixes[order]
 
-    def sort(self, length: int) -> np.ndarray:
-        """All suffixes in the order of their first ``length`` bytes."""
+    def sort(self, length: int, least: int = 0) -> np.ndarray:
+        """Suffixes in the order of their first ``length`` bytes.
+
+        All that hold ``least`` bytes are there, and at most a few shorter ones.
+        """
         text = self.text
         changes = np.flatnonzero(np.append(text[1:] != text[:-1], True))
         run_end = changes[np.searchsorted(changes, np.arange(len(text)))]
         smaller = text[run_end] < text[np.minimum(run_end + 1, len(text) - 1)]
         smaller[self.ends] = True
-        direct = self._sorted_directly(np.flatnonzero(smaller), length)
+        # Larger suffixes follow from the next smaller one, so the list ends with that.
+        starts, last = np.append(0, self.ends[:-1] + 1), self.ends - least
+        places = np.flatnonzero(smaller)
+        last = np.where(last >= starts, places[np.searchsorted(places, np.maximum(last, 0))], -1)
+        places = places[places <= np.repeat(last, self.ends + 1 - starts)[places]]
+        direct = self._sorted_directly(places, length)
         bounds = np.searchsorted(text[direct], np.arange(258, dtype=np.uint64))
         induced: list[list[np.ndarray]] = [[] for _ in range(257)]
         result = []
@@ -193,7 +201,7 @@ def _repeats(length: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "place"], ignore_index=True)
         suffixes = Suffixes(group["bytes"].tolist())
-        order = suffixes.sort(length)
+        order = suffixes.sort(length, least=length)
         order = order[suffixes.end[order] - order >= length]
         run_of = np.cumsum(~suffixes.equal_neighbours(order, length))
         # Stretches are in the order of their documents, so the first place is the earliest.
