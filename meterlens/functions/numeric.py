@@ -2,29 +2,40 @@
 
 Readings carry a few decimals as written by the meter.  Sums and means that
 are reported rounded are computed on decimals, so the result is exact and does
-not depend on row order or partitioning.  A double of a value with up to eight
-decimals converts back to the exact decimal at scale 8.
+not depend on row order or partitioning.  Numbers too large for that have no
+decimals that a double could hold, and are rounded as doubles.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used for exact sums: 16 integer digits, 8 decimals.
-EXACT = "decimal(24,8)"
+# Decimal type used for exact sums: 22 integer digits, 16 decimals.
+EXACT = "decimal(38,16)"
 
 
 def exact(c) -> Column:
-    """The value as an exact decimal."""
+    """The value as an exact decimal; NULL beyond the type's range."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(EXACT)
+    return c.try_cast(EXACT)
 
 
-def exact_sum(c) -> Column:
-    return F.sum(exact(c))
+def _rounded(decimal: Column, plain: Column) -> Column:
+    return F.coalesce(round2(decimal), round2(plain.cast("double")))
 
 
-def exact_avg(c) -> Column:
-    return F.avg(exact(c))
+def rounded_sum(c) -> Column:
+    """The sum, rounded half-up to two decimals."""
+    return _rounded(F.when(F.count(c) == F.count(exact(c)), F.try_sum(exact(c))), F.sum(c))
+
+
+def rounded_avg(c) -> Column:
+    """The mean, rounded half-up to two decimals."""
+    return _rounded(F.when(F.count(c) == F.count(exact(c)), F.try_avg(exact(c))), F.avg(c))
+
+
+def rounded(c: Column) -> Column:
+    """One value, such as a minimum, rounded half-up to two decimals."""
+    return _rounded(exact(c), c)
 
 
 def round2(c) -> Column:

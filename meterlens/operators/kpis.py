@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.numeric import exact, exact_avg, exact_sum, pct_gap, ratio, round2
+from meterlens.functions.numeric import exact, pct_gap, ratio, rounded, rounded_avg, rounded_sum
+from meterlens.functions.stats import varies
 
 V = "consommation_clean"
 
@@ -22,9 +23,9 @@ WEEKDAY_NAMES = ("lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "d
 
 def _rounded_stats(suffix_count: str):
     return [
-        round2(exact_avg(V)).alias("consommation_mean"),
-        round2(F.min(exact(V))).alias("consommation_min"),
-        round2(F.max(exact(V))).alias("consommation_max"),
+        rounded_avg(V).alias("consommation_mean"),
+        rounded(F.min(V)).alias("consommation_min"),
+        rounded(F.max(V)).alias("consommation_max"),
         F.count("*").alias(suffix_count),
     ]
 
@@ -55,8 +56,8 @@ def commune_monthly(clean: DataFrame, approx: bool = False) -> DataFrame:
         F.approx_count_distinct("batiment_id", 0.01) if approx else F.count_distinct("batiment_id")
     ).alias("nb_batiments_actifs")
     return clean.groupBy("commune", "type_energie", "year", "month").agg(
-        round2(exact_sum(V)).alias("consommation_totale"),
-        round2(exact_avg(V)).alias("consommation_moyenne"),
+        rounded_sum(V).alias("consommation_totale"),
+        rounded_avg(V).alias("consommation_moyenne"),
         buildings,
     )
 
@@ -146,7 +147,7 @@ def reading_anomalies(clean: DataFrame, z: float = 3.0) -> DataFrame:
     a window, so a very large building is split across tasks.
     """
     keys = ["batiment_id", "type_energie"]
-    stats = clean.groupBy(*keys).agg(F.avg(V).alias("moyenne"), F.stddev_samp(V).alias("ecart_type"))
+    stats = clean.groupBy(*keys).agg(F.avg(V).alias("moyenne"), F.when(varies(V), F.stddev_samp(V)).alias("ecart_type"))
     stats = stats.where(F.col("ecart_type") > 0)
     scored = clean.select(*keys, "timestamp_parsed", V).join(stats, keys).withColumn(
         "score", (F.col(V) - F.col("moyenne")) / F.col("ecart_type")
@@ -305,7 +306,9 @@ def top_consumers(enriched: DataFrame, k: int = 5, largest: bool = True, per_ene
     """The ``k`` buildings with the largest (or smallest) total per energy;
     ties go to the lower ``batiment_id``."""
     keys = ["type_energie"] if per_energy else []
-    totals = enriched.groupBy(*keys, "batiment_id").agg(F.sum(V).alias("consommation_totale"))
+    # Exact sums, so that equal totals tie whatever the order of the readings.
+    total = F.coalesce(F.try_sum(exact(V)).cast("double"), F.sum(V))
+    totals = enriched.groupBy(*keys, "batiment_id").agg(total.alias("consommation_totale"))
     return _top_k(totals, "consommation_totale", k, largest, keys).select(
         *keys, "rang", "batiment_id", "consommation_totale"
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.stats import varies
+
 V = "consommation_clean"
 
 # Working hours of the schedule regressor: Monday to Friday, 08:00 to 18:59.
@@ -28,6 +30,11 @@ def working_hours(weekday="weekday", hour="hour"):
     return F.when(wd.isin(*WORKDAYS) & h.between(*WORK_HOURS), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def _squares(c):
+    """Sum of squares about the mean, exactly 0 for a constant."""
+    return F.when(varies(c), F.var_pop(c) * F.count("*")).otherwise(F.lit(0.0))
+
+
 def expected_consumption_model(enriched: DataFrame, keys=("batiment_id", "type_energie")) -> DataFrame:
     """Per building and energy: consumption = constante + coef_temperature *
     temperature + coef_ouvre * working hours, by least squares.
@@ -46,9 +53,9 @@ def expected_consumption_model(enriched: DataFrame, keys=("batiment_id", "type_e
         F.avg("_t").alias("_mt"),
         F.avg("_o").alias("_mo"),
         F.avg("_y").alias("_my"),
-        (F.var_pop("_t") * n).alias("_stt"),
-        (F.var_pop("_o") * n).alias("_soo"),
-        (F.var_pop("_y") * n).alias("_syy"),
+        _squares("_t").alias("_stt"),
+        _squares("_o").alias("_soo"),
+        _squares("_y").alias("_syy"),
         (F.covar_pop("_t", "_o") * n).alias("_sto"),
         (F.covar_pop("_t", "_y") * n).alias("_sty"),
         (F.covar_pop("_o", "_y") * n).alias("_soy"),
@@ -60,7 +67,7 @@ def expected_consumption_model(enriched: DataFrame, keys=("batiment_id", "type_e
     c = F.when(unique, (soy * stt - sty * sto) / det)
     m = m.withColumns({"coef_temperature": b, "coef_ouvre": c})
     bt, co = F.col("coef_temperature"), F.col("coef_ouvre")
-    rss = F.greatest(F.lit(0.0), syy - bt * sty - co * soy)
+    rss = F.when(bt.isNotNull(), F.greatest(F.lit(0.0), syy - bt * sty - co * soy))
     return m.select(
         *keys,
         "n",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.reshape import sql_literal, stack_expr
-from meterlens.functions.stats import line_fit
+from meterlens.functions.stats import line_fit, varies
 
 V = "consommation_clean"
 
@@ -65,8 +65,8 @@ def _comoments(x, y, prefix):
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
     return [
         F.regr_count(yd, xd).alias(f"{prefix}n"),
-        F.regr_sxx(yd, xd).alias(f"{prefix}xx"),
-        F.regr_syy(yd, xd).alias(f"{prefix}yy"),
+        F.when(varies(xd, yd), F.regr_sxx(yd, xd)).alias(f"{prefix}xx"),
+        F.when(varies(yd, xd), F.regr_syy(yd, xd)).alias(f"{prefix}yy"),
         F.regr_sxy(yd, xd).alias(f"{prefix}xy"),
     ]
 
@@ -238,7 +238,7 @@ def density_profile(df: DataFrame, by: str = "type", value: str = V, grid: int =
     rows = df.where(F.col(by).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
     stats = rows.groupBy(by).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.stddev_samp("_v").alias("_s")
-    ).withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
+    ).withColumn("_h", F.when(F.col("_lo") < F.col("_hi"), F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)))
     weights = rows.groupBy(by, "_v").agg(F.count("*").alias("_w"))
     points = stats.select(by, "_n", "_lo", "_hi", "_h", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
     points = points.withColumn("x", F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / (grid - 1))

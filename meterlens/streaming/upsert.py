@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from meterlens.streaming.store import ReadingStore, merge_run
 
 
-def pending_days(raw: DataFrame, after=None) -> list:
-    """Arrival days not yet applied, oldest first.  One value per calendar
-    day, so the list stays small whatever the volume."""
+def pending_days(raw: DataFrame, after=None, again: bool = False) -> list:
+    """Arrival days not yet applied, oldest first; with ``again`` also the
+    last applied one.  One value per calendar day, so the list stays small
+    whatever the volume."""
     days = raw.select(F.to_date("recu_a").alias("_day")).distinct()
     if after is not None:
-        days = days.where(F.col("_day") > F.lit(after).cast("date"))
+        last = F.lit(after).cast("date")
+        days = days.where(F.col("_day") >= last if again else F.col("_day") > last)
     return sorted(r["_day"] for r in days.collect() if r["_day"] is not None)
 
 
@@ -42,11 +44,14 @@ def upsert_by_arrival_day(
     one at a time, and a run replayed after a stop (same label, same rows, or
     a wider run whose candidates repeat the earlier ones) changes nothing.
     Progress is recorded after each run.
+
+    The last recorded day may not have been over when it was applied, so each
+    call first merges that day again; it is not among the days returned.
     """
-    applied = []
+    applied, seen = [], store.last_batch()
     runs = 0
     while max_runs is None or runs < max_runs:
-        days = pending_days(raw, store.last_batch())
+        days = pending_days(raw, store.last_batch(), again=runs == 0)
         if not days:
             break
         chosen = days if days_per_run is None else days[:days_per_run]
@@ -56,7 +61,7 @@ def upsert_by_arrival_day(
         rows = rows.withColumn("batch", F.lit(first if first == last else f"{first}_{last}"))
         merge_run(store, rows, buildings, rollups)
         store.record_batch(chosen[-1].isoformat())
-        applied.extend(chosen)
+        applied.extend(d for d in chosen if d.isoformat() != seen)
         runs += 1
     return applied
 
