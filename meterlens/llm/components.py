@@ -13,21 +13,24 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     node that they reach.
 
     Returns ``node`` and ``component``, one row for each node of an edge; an
-    empty table gives an empty result.  Every round lets each node take the
-    smallest label among its neighbours and then the label of that label, so
-    paths shorten by more than half each time.  Minima are combined before
-    they are shuffled and the joins may be split, so a node may have any
-    number of neighbours.
+    empty table gives an empty result.  In every round each node with a smaller
+    neighbour takes the smallest one as its parent, and nodes are replaced by
+    their parents' parents.  Edges within a label are dropped, so each round has
+    at most half the nodes.  Minima are combined before they are shuffled and
+    the joins may be split, so a node may have any number of neighbours.
     """
-    edges = scratch.save(edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct())
-    labels = scratch.save(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("component")))
-    while True:
-        low = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("component").alias("low"))
-        hooked = labels.join(low, labels.node == low.a).select("node", F.least("component", "low").alias("next"), "component")
-        target = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
-        moved = scratch.save(hooked.join(target, "next").select("node", F.least("next", "further").alias("component"), (F.least("next", "further") != F.col("component")).alias("moved")))
-        scratch.drop(labels)
-        labels = moved
-        if not moved.where("moved").head(1):
-            scratch.drop(edges)
-            return labels.select("node", "component")
+    high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    edges = scratch.save(edges.where("a <> b").select(high, low).distinct())
+    labels = scratch.save(edges.select(F.col("high").alias("node")).union(edges.select("low")).distinct().withColumn("component", F.col("node")))
+    while edges.head(1):
+        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        above = parents.select(F.col("high").alias("parent"), F.col("parent").alias("further"))
+        moved = scratch.save(parents.join(above, "parent", "left").select(F.col("high").alias("old"), F.coalesce("further", "parent").alias("new")))
+        relabelled = labels.join(moved, labels.component == moved.old, "left").select("node", F.coalesce("new", "component").alias("component"))
+        ends = edges.join(moved, edges.high == moved.old).select(F.col("new").alias("a"), "low")
+        ends = ends.join(moved, ends.low == moved.old, "left").select("a", F.coalesce("new", "low").alias("b"))
+        fewer, relabelled = scratch.save(ends.where("a <> b").select(high, low).distinct()), scratch.save(relabelled)
+        for done in (edges, labels, moved):
+            scratch.drop(done)
+        edges, labels = fewer, relabelled
+    return labels

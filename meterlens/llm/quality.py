@@ -91,7 +91,8 @@ def marginals(odds: np.ndarray, coupling: np.ndarray, lines: np.ndarray) -> tupl
 
 def train(texts: list[str], good: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the features and the coupling; each line takes its document's label."""
-    features, _, lines = line_features([t.encode("utf-8", "replace") for t in texts])
+    parts = [line_features(part) for _, part in batches_by_bytes(texts)]
+    features, _, lines = (np.concatenate(x) for x in zip(*parts, strict=True))
     label = np.repeat(np.array(good), lines)
     neighbours = np.array([(lines - 1)[np.array(good) == k].sum() for k in (0, 1)])
     # A document counts as one case, however many lines it has.
