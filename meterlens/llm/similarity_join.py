@@ -16,6 +16,13 @@ hold a and b elements share at least t(a + b)/(1 + t) of them.
 The boundary is the largest size at which listing subsets costs less than the
 blocks with the comparisons that they cause.  Both kinds of keys only propose
 candidates; each proposed group is then compared exactly.
+
+Below a similarity of ``FULL_BLOCKS`` hundredths, blocks hold so few elements
+that documents which merely share a passage have some in common.  There the
+members of a list are put in an order that brings similar sets together, each
+list by another MinHash value, and neighbours whose MinHash values disagree
+are no candidates.  Two linked sets are missed only if they are apart in every
+list that they share, or if their values differ far more than their elements.
 """
 
 from __future__ import annotations
@@ -42,11 +49,16 @@ SPARE_BLOCKS = 0.1
 THIN_BLOCK = 0.45
 #: Cost of the comparisons that one block key causes, in keys written.
 COMPARISON_COST = 8
+#: From this similarity on, in hundredths, all members of a list are candidates.
+FULL_BLOCKS = 85
+#: MinHash values of a set, and how many neighbours in a list must share.
+SKETCH, AGREEING = 32, 14
 #: A group of candidates is compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 500_000
 #: What a set counts towards a block beside its shingles.
 SET_OVERHEAD = 500
 
+_TURNS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 _PART, _SUM = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -110,26 +122,55 @@ def candidate_keys(shingles: np.ndarray, percent: int, boundary: int) -> np.ndar
     return mix(np.concatenate(keys)).view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """MinHash values of a set that is not empty."""
+    low = np.full(SKETCH, ~np.uint64(0))
+    for i in range(0, len(shingles), 4096):
+        low = np.minimum(low, (shingles[i : i + 4096, None] * _TURNS).min(axis=0))
+    return (low >> np.uint64(16)).astype(np.uint32).view(np.int32)
+
+
+def _lists(arrays: list[np.ndarray | None], kind: type) -> pa.ListArray:
+    ends = np.cumsum([0, *(0 if a is None else len(a) for a in arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *(a for a in arrays if a is not None)])))
+
+
 def _describe(width: int, percent: int):
     boundary = light_boundary(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys, seen = [], [], [], set()
+            sizes, prints, keys, orders, sketches, seen = [], [], [], [], [], set()
             for doc_id, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width), strict=True):
                 sizes.append(len(own))
                 prints.append(fingerprint(own) if len(own) else None)
                 new = len(own) and doc_id is not None and prints[-1] not in seen
                 keys.append(candidate_keys(own, percent, boundary) if new else None)
+                sketches.append(sketch(own) if new and percent < FULL_BLOCKS else None)
+                orders.append(None if sketches[-1] is None else sketches[-1][keys[-1] % SKETCH])
                 seen.add(prints[-1])
-            lengths = [0 if k is None else len(k) for k in keys]
-            flat = np.concatenate([np.zeros(0, np.int64), *(k for k in keys if k is not None)])
-            listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), listed], ["doc_id", "n_shingles", "print", "keys"])
+            listed = [_lists(keys, np.int64), _lists(orders, np.int32), _lists(sketches, np.int32)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), *listed], ["doc_id", "n_shingles", "print", "keys", "orders", "sketch"])
 
     return run
 
 
+def _candidates(scratch: Scratch, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of sets that connect every group of candidates."""
+    if percent >= FULL_BLOCKS:
+        by_key = Window.partitionBy("key").orderBy("print").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        listed = described.select("print", F.explode("keys").alias("key"))
+        return listed.select(F.first("print").over(by_key).alias("a"), F.col("print").alias("b")).where("a <> b")
+    listed = described.select("print", F.explode(F.arrays_zip("keys", "orders")).alias("k")).select("print", F.col("k.keys").alias("key"), F.col("k.orders").alias("order"))
+    before = F.lag("print").over(Window.partitionBy("key").orderBy("order", "print"))
+    pairs = scratch.save(listed.select(before.alias("a"), F.col("print").alias("b")).where("a <> b").distinct())
+    sketches = described.where(F.size("sketch") > 0).groupBy("print").agg(F.first("sketch").alias("sketch"))
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("print").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    agreeing = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
+    return pairs.where(agreeing >= AGREEING).select("a", "b")
+
+
 def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets are linked, as a square boolean matrix."""
     n = np.array([len(s) for s in sets])
@@ -192,11 +233,9 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     """
     scratch = Scratch(docs.sparkSession, "ngram-jaccard")
     docs = docs.select("doc_id", "text")
-    described = scratch.save(docs.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, print long, keys array<long>"))
+    described = scratch.save(docs.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, print long, keys array<long>, orders array<int>, sketch array<int>"))
 
-    by_key = Window.partitionBy("key").orderBy("print").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    proposed = described.select("print", F.explode("keys").alias("key")).select(F.first("print").over(by_key).alias("a"), F.col("print").alias("b"))
-    groups = connected_components(scratch, proposed.where("a <> b"))
+    groups = connected_components(scratch, _candidates(scratch, described, percent))
 
     nodes = described.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = scratch.save(groups.join(nodes, groups.node == nodes.print).select("doc_id", "node", "component", "n"))
