@@ -8,7 +8,9 @@ variant in common (or one is a variant of the other).
 
 Variants are only listed for lines that can have a partner.  One edit leaves
 the first or the last ``MIN_WORDS`` / 2 words as they were, so a line is settled
-when no line of about as many words begins or ends like it.
+when no line of about as many words begins or ends like it.  In the same way,
+one edit leaves the first or the last half as it was, which settles most of
+the others.
 
 Everything here is built from DataFrame functions.
 """
@@ -36,15 +38,27 @@ def _end_keys(line: Column) -> Column:
     return F.when(n >= MIN_WORDS, F.array(*(F.xxhash64(end, longest) for end in ends for longest in (n, n + 1))))
 
 
+def _half_keys(words: Column) -> Column:
+    """Hashes of the first and last halves, as seen by the same partners."""
+    keys = []
+    for longest in (F.size(words), F.size(words) + 1):
+        half = F.floor((longest - 1) / 2).cast("int")
+        keys += [F.xxhash64(F.lit(1), longest, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(2), longest, F.slice(words, F.size(words) - half + 1, half))]
+    return F.array(*keys)
+
+
 def _near_copies(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines (``line``) that are near copies of an earlier one."""
     ends = distinct.where("ends is not null").select("line", "first", F.explode("ends").alias("key"))
-    met = ends.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    met = ends.join(ends.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
     places = scratch.save(met.select("line", "first.doc_id", "first.row", "first.pos").distinct())
     texts = docs.select("doc_id", F.xxhash64("text").alias("row"), F.split("text", "\n").alias("lines"))
     words = F.split(_normal(F.element_at("lines", F.col("pos") + 1)), " ")
     found = broadcast_if_small(places, texts, ["doc_id", "row"]).select("line", F.struct("doc_id", "row", "pos").alias("first"), words.alias("words"))
-    found = scratch.save(found.dropDuplicates(["line"]))
+    found = scratch.save(found.dropDuplicates(["line"]).withColumn("halves", _half_keys(F.col("words"))))
+    halves = found.select("line", F.explode("halves").alias("key"))
+    shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    found = scratch.save(found.drop("halves").join(halves.join(shared, "key").select("line").distinct(), "line", "left_semi"))
 
     # A line is the exclusive or of its words' hashes, each taken with its
     # position, so that all its variants follow from running values.
