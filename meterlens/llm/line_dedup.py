@@ -107,7 +107,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("text").alias("row")
-    lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).withColumn("text", _normal("text")).where("text <> ''")
+    lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).where("trim(text) <> ''").withColumn("text", _normal("text"))
     lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _end_keys(F.col("text")).alias("ends"))
     lines = scratch.save(lines)
     distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("ends").alias("ends"), F.count("*").alias("copies")))
