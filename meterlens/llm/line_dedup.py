@@ -6,11 +6,9 @@ are found by their deletion neighbourhoods: each line lists the hashes of what
 is left when any one of its words is deleted, and near copies have such a
 variant in common (or one is a variant of the other).
 
-Variants are only listed for lines that can have a partner.  One edit leaves
-the first or the last ``MIN_WORDS`` / 2 words as they were, so a line is settled
-when no line of about as many words begins or ends like it.  In the same way,
-one edit leaves the first or the last half as it was, which settles most of
-the others.
+Variants are only listed for lines that can have a partner.  One edit leaves the
+first or the last half of a line as it was, so a line is settled when no other
+line begins or ends with the same words; longer lines are asked for more words.
 
 Everything here is built from DataFrame functions.
 """
@@ -24,6 +22,9 @@ from meterlens.llm.scratch import Scratch, broadcast_if_small
 
 #: In shorter lines one word is too large a part; only exact copies count.
 MIN_WORDS = 8
+#: How many words at an end are compared.  Each width serves pairs whose longer
+#: line has at least twice as many words.
+END_WORDS = (4, 8, 16)
 
 
 def _normal(line: Column) -> Column:
@@ -31,62 +32,61 @@ def _normal(line: Column) -> Column:
 
 
 def _end_keys(line: Column) -> Column:
-    """Hashes of the first and last words, as seen by partners that have as
-    many words, one more or one less."""
+    """Hashes of the first and last words.  A line whose partner may be one
+    word longer and of the next width has the keys of both widths."""
     n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    ends = [F.xxhash64(F.lit(side), F.substring_index(line, " ", side * MIN_WORDS // 2)) for side in (1, -1)]
-    return F.when(n >= MIN_WORDS, F.array(*(F.xxhash64(end, longest) for end in ends for longest in (n, n + 1))))
-
-
-def _half_keys(words: Column) -> Column:
-    """Hashes of the first and last halves, as seen by the same partners."""
     keys = []
-    for longest in (F.size(words), F.size(words) + 1):
-        half = F.floor((longest - 1) / 2).cast("int")
-        keys += [F.xxhash64(F.lit(1), longest, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(2), longest, F.slice(words, F.size(words) - half + 1, half))]
-    return F.array(*keys)
+    for width in END_WORDS:
+        ends = F.array(*(F.xxhash64(F.lit(side * width), F.substring_index(line, " ", side * width)) for side in (1, -1)))
+        fits = n >= max(MIN_WORDS, 2 * width - 1)
+        if width < END_WORDS[-1]:
+            fits &= n < 4 * width
+        keys.append(F.when(fits, ends).otherwise(F.array().cast("array<long>")))
+    return F.concat(*keys)
 
 
 def _near_copies(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines (``line``) that are near copies of an earlier one."""
-    ends = distinct.where("ends is not null").select("line", "first", F.explode("ends").alias("key"))
-    met = ends.join(ends.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
-    places = scratch.save(met.select("line", "first.doc_id", "first.row", "first.pos").distinct())
+    ends = distinct.select("line", "first", F.explode("ends").alias("key"))
+    shared = scratch.save(ends.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    met = broadcast_if_small(shared, ends, "key").select("line", "first.doc_id", "first.row", "first.pos").distinct()
+    # Numbers in the order of the lines' first places stand for the lines from here on.
+    places = scratch.save(met.orderBy("doc_id", "row", "pos").withColumn("id", F.monotonically_increasing_id()))
     texts = docs.select("doc_id", F.xxhash64("text").alias("row"), F.split("text", "\n").alias("lines"))
-    words = F.split(_normal(F.element_at("lines", F.col("pos") + 1)), " ")
-    found = broadcast_if_small(places, texts, ["doc_id", "row"]).select("line", F.struct("doc_id", "row", "pos").alias("first"), words.alias("words"))
-    found = scratch.save(found.dropDuplicates(["line"]).withColumn("halves", _half_keys(F.col("words"))))
-    halves = found.select("line", F.explode("halves").alias("key"))
-    shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    found = scratch.save(found.drop("halves").join(halves.join(shared, "key").select("line").distinct(), "line", "left_semi"))
+    found = broadcast_if_small(places.drop("line"), texts, ["doc_id", "row"]).select("id", _normal(F.element_at("lines", F.col("pos") + 1)).alias("text"))
+    found = scratch.save(found.dropDuplicates(["id"])).withColumn("words", F.split("text", " ")).drop("text")
 
     # A line is the exclusive or of its words' hashes, each taken with its
     # position, so that all its variants follow from running values.
-    word = found.select("line", "first", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    word = word.withColumn("here", F.xxhash64("word", "i")).withColumn("moved", F.xxhash64("word", F.col("i") - 1))
-    whole = Window.partitionBy("line")
-    so_far = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    word = found.repartition("id").select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    word = word.select("id", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    line = Window.partitionBy("id").orderBy("i")
+    so_far, whole = line.rowsBetween(Window.unboundedPreceding, Window.currentRow), line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rest = F.expr("bit_xor(moved)").over(whole).bitwiseXOR(F.expr("bit_xor(moved)").over(so_far))
-    before = F.expr("bit_xor(here)").over(so_far).bitwiseXOR(F.col("here"))
-    variants = word.select("line", "first", (F.col("n") - 1).alias("n"), "i", before.bitwiseXOR(rest).alias("variant"))
-    full = word.groupBy("line").agg(F.first("first").alias("first"), F.first("n").alias("n"), F.lit(-1).alias("i"), F.expr("bit_xor(here)").alias("variant"))
+    word = word.select("id", "n", "i", "here", F.expr("bit_xor(here)").over(so_far).alias("upto"), rest.alias("rest"))
+    shorter = F.struct((F.col("n") - 1).alias("n"), "i", F.col("upto").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("rest")).alias("variant"))
+    full = F.struct("n", F.lit(-1).alias("i"), F.col("upto").alias("variant"))
+    listed = F.when(F.col("i") == F.col("n") - 1, F.array(shorter, full)).otherwise(F.array(shorter))
+    variants = word.select("id", F.explode(listed).alias("v")).select("id", "v.n", "v.i", "v.variant")
 
     # In a group of equal variants, all that lack the same position are near
     # copies of each other, and all are near copies of the full line among them.
-    earliest = F.struct("first", "line", "i")
-    same = Window.partitionBy("n", "variant")
-    group = variants.unionByName(full.select(variants.columns))
-    group = group.withColumn("replaced", F.min(F.when(F.col("i") >= 0, earliest)).over(Window.partitionBy("n", "variant", "i")))
-    group = group.withColumn("shorter", F.min(F.when(F.col("i") < 0, earliest)).over(same)).withColumn("longer", F.min(F.when(F.col("i") >= 0, earliest)).over(same))
-    partner = F.when(F.col("i") < 0, F.col("longer")).otherwise(F.least("replaced", "shorter"))
-    pairs = group.select("line", "first", "i", partner.alias("partner")).where("partner.first < first")
-    pairs = pairs.select("line", "i", F.col("partner.line").alias("other"), F.col("partner.i").alias("other_i"))
+    group = Window.partitionBy("n", "variant").orderBy("i", "id")
+    before, everything = group.rowsBetween(Window.unboundedPreceding, Window.currentRow), group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.struct("id", "i")
+    first_alike = -F.max(F.struct("i", (-F.col("id")).alias("id"))).over(before)["id"]
+    partner = F.when(F.col("i") < 0, F.min(F.when(F.col("i") >= 0, own)).over(everything)).otherwise(
+        F.least(F.struct(first_alike.alias("id"), "i"), F.min(F.when(F.col("i") < 0, own)).over(before))
+    )
+    pairs = variants.select("id", "i", partner.alias("partner")).where("partner.id < id")
+    pairs = pairs.select("id", "i", F.col("partner.id").alias("other"), F.col("partner.i").alias("other_i"))
 
     def without(words: str, i: str) -> Column:
         return F.filter(F.col(words), lambda _, at: at != F.col(i))
 
-    near = pairs.join(found.select("line", "words"), "line").join(found.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
-    return near.where(without("words", "i") == without("other_words", "other_i")).select("line").distinct()
+    near = pairs.join(found, "id").join(found.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+    near = near.where(without("words", "i") == without("other_words", "other_i")).select("id").distinct()
+    return places.join(near, "id").select("line")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -111,10 +111,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _end_keys(F.col("text")).alias("ends"))
     lines = scratch.save(lines)
     distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("ends").alias("ends"), F.count("*").alias("copies")))
-    near = scratch.save(_near_copies(scratch, docs, distinct))
+    near = scratch.save(_near_copies(scratch, docs, distinct).withColumn("near", F.lit(True)))
 
-    repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near").select("line", "first", "near")
-    removed = lines.select("at", "line").join(repeated, "line").where("near or at <> first")
+    marked = broadcast_if_small(near, distinct.select("line", "first", "copies"), "line", "left")
+    repeated = scratch.save(marked.where("copies > 1 or near").select("line", "first", "near"))
+    removed = broadcast_if_small(repeated, lines.select("at", "line"), "line").where("near or at <> first")
     removed = scratch.save(removed.groupBy("at.doc_id", "at.row").agg(F.collect_set("at.pos").alias("removed")))
 
     marked = docs.withColumn("__row", F.xxhash64("text"))

@@ -35,7 +35,7 @@ def brute(rows):
 def test_equals_brute_force(spark):
     rng, pool = random.Random(4), []
     for _ in range(60):
-        pool.append([rng.choice("abcde") * rng.randrange(1, 3) for _ in range(rng.randrange(1, 30))])
+        pool.append([rng.choice("abcde") * rng.randrange(1, 3) for _ in range(rng.randrange(1, 40))])
     rows = []
     for i in range(80):
         lines = []
