@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens import session as sess
-from meterlens.operators import cleaning, dashboard, enrich, kpis, models, quality, stats, weather
+from meterlens.operators import cleaning, dashboard, enrich, followup, kpis, models, quality, stats, weather
 from meterlens.sources.tables import Tables
 
 
@@ -381,6 +381,25 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.dashboard_tables(enrich_readings(spark, base).checkpoint(eager=True))
 
 
+# --- follow-up for energy managers -------------------------------------------
+
+
+def building_baseload(spark: SparkSession, base: str) -> DataFrame:
+    return followup.building_baseload(_rows(spark, base))
+
+
+def degree_day_normalised(spark: SparkSession, base: str) -> DataFrame:
+    return followup.degree_day_normalised(clean_readings(spark, base), clean_weather(spark, base))
+
+
+def cost_by_commune_month(spark: SparkSession, base: str) -> DataFrame:
+    return followup.cost_by_commune_month(_rows_once(spark, base))
+
+
+def tariff_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    return followup.tariff_change_impact(_rows_once(spark, base), _tables(spark, base).tariffs)
+
+
 # --- pooled variants: all energies together, kWh and m3 mixed ---------------
 
 
