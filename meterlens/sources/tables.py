@@ -39,15 +39,16 @@ def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def parquet_sink(df: DataFrame, path: str, by=("date", "type_energie"), files_per_partition: int | None = None) -> None:
+def parquet_sink(df: DataFrame, path: str, by=("date", "type_energie")) -> None:
     """Replace a Parquet dataset, partitioned by ``by``.
 
     Rows are first clustered by the partition columns so each directory gets
-    few files instead of one per shuffle partition.
+    few files; adaptive execution splits a directory that is too large for one
+    task over several.
     """
     by = list(by or ())
     if by:
-        df = df.repartition(*by) if files_per_partition is None else df.repartition(files_per_partition, *by)
+        df = df.hint("rebalance", *(F.col(c) for c in by))
     writer = df.write.mode("overwrite")
     if by:
         writer = writer.partitionBy(*by)
