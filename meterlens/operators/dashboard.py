@@ -18,6 +18,20 @@ from meterlens.operators import kpis, stats
 
 DASHBOARD_COLUMNS = ("panel", "series", "x", "y", "metric", "value")
 
+# The columns of the enriched readings that the panels read.
+INPUT_COLUMNS = (
+    "batiment_id",
+    "type_energie",
+    "timestamp_parsed",
+    "year",
+    "month",
+    "hour",
+    "type",
+    "classe_energetique",
+    "temperature_c",
+    "consommation_clean",
+)
+
 
 def _long(df: DataFrame, panel: str, series, x, y, metrics) -> DataFrame:
     """Melt ``metrics`` columns of ``df`` into rows of the long layout, in one

@@ -278,7 +278,11 @@ def energy_pivot(enriched: DataFrame, index="timestamp_parsed", energies=("eau",
 
 
 def hour_weekday_matrix(enriched: DataFrame, per_energy: bool = True) -> DataFrame:
-    """Mean reading by hour (24 rows per energy, always) and weekday."""
+    """Mean reading by hour (24 rows per energy, always) and weekday.
+
+    Hours without readings are filled in from the aggregated means, so the
+    readings are read once.
+    """
     keys = ["type_energie"] if per_energy else []
     means = (
         enriched.withColumn("_wd", F.weekday("timestamp_parsed"))
@@ -288,12 +292,11 @@ def hour_weekday_matrix(enriched: DataFrame, per_energy: bool = True) -> DataFra
     )
     for i, name in enumerate(WEEKDAY_NAMES):
         means = means.withColumnRenamed(str(i), name)
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
-    if per_energy:
-        grid = enriched.select("type_energie").distinct().select("type_energie", hours)
-    else:
-        grid = enriched.limit(1).select(hours)
-    return grid.join(means, [*keys, "hour"], "left").select(*keys, "hour", *WEEKDAY_NAMES)
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*WEEKDAY_NAMES))))
+    found = means.groupBy(*keys).agg(by_hour.alias("_by_hour"), F.count("*").alias("_n")).where(F.col("_n") > 0)
+    grid = found.select(*keys, "_by_hour", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    week = F.try_element_at("_by_hour", F.col("hour"))
+    return grid.select(*keys, "hour", *[week[name].alias(name) for name in WEEKDAY_NAMES])
 
 
 def _top_k(totals: DataFrame, value: str, k: int, descending: bool, partition=("type_energie",)) -> DataFrame:
@@ -338,24 +341,32 @@ def performance_index_table(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _against_type(enriched: DataFrame, keys, actual: str, expected: str) -> DataFrame:
+    """Mean consumption per m2 of each group and of all readings of its
+    building type and energy, with the gap in %.
+
+    The type's mean follows from the groups' sums and counts, so the readings
+    are aggregated once and no mean is joined back to them.
+    """
+    groups = enriched.groupBy(*keys).agg(
+        F.sum("consommation_par_m2").alias("_sum"), F.count("consommation_par_m2").alias("_n")
+    )
+    peers = Window.partitionBy("type", "type_energie")
+    of_type = ratio(F.sum("_sum").over(peers), F.sum("_n").over(peers))
+    return groups.select(
+        *keys, ratio("_sum", "_n").alias(actual), F.when(F.col("type").isNotNull(), of_type).alias(expected)
+    ).withColumn("ecart_pct", pct_gap(actual, expected))
+
+
 def category_deviation_table(enriched: DataFrame) -> DataFrame:
     """Each building's mean consumption per m2 against its type's mean."""
-    per_building = enriched.groupBy("batiment_id", "type_energie").agg(
-        F.first("type", ignorenulls=True).alias("type"),
-        F.avg("consommation_par_m2").alias("par_m2_moyen"),
-        F.first("moyenne_type", ignorenulls=True).alias("moyenne_type"),
-    )
-    return per_building.withColumn("ecart_pct", pct_gap("par_m2_moyen", "moyenne_type"))
+    return _against_type(enriched, ["batiment_id", "type_energie", "type"], "par_m2_moyen", "moyenne_type")
 
 
-def actual_vs_expected(enriched: DataFrame, measure: str = "consommation_par_m2") -> DataFrame:
+def actual_vs_expected(enriched: DataFrame) -> DataFrame:
     """Per energy, building type and rating: actual per-m2 consumption
     against the type's mean, as a percentage gap."""
-    return (
-        enriched.groupBy("type_energie", "type", "classe_energetique")
-        .agg(F.avg(measure).alias("reel"), F.avg("moyenne_type").alias("attendu"))
-        .withColumn("ecart_pct", pct_gap("reel", "attendu"))
-    )
+    return _against_type(enriched, ["type_energie", "type", "classe_energetique"], "reel", "attendu")
 
 
 def period_costs(enriched: DataFrame) -> DataFrame:

@@ -41,43 +41,28 @@ def clean_weather(spark: SparkSession, base: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
     """Enriched readings.  The joined rows are checkpointed once in the
     session's checkpoint folder before the group indicators are joined back."""
-    return _enriched(spark, base)
+    sess.checkpoint_dir(spark)
+    return enrich.add_group_indicators(_rows_once(spark, base), materialize=True)
 
 
-def _enriched(
-    spark: SparkSession, base: str, energy: str | None = None, indicators: bool = True, materialize: bool = True
-) -> DataFrame:
-    """Enriched readings, optionally of one energy only.
+def _rows_once(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+    """Enriched rows without group indicators, for single-pass analyses.
 
-    Every group indicator is computed within one energy, so keeping one
-    energy before enrichment gives the same rows as filtering afterwards,
-    and the filter reaches the Parquet scan of the raw readings.  Analyses
-    that never read the group indicators take the rows without them
-    (``indicators=False``); single-pass analyses also skip materialising
-    them (``materialize=False``), while analyses that read their input
-    twice get it checkpointed once.
+    One energy can be chosen before enrichment, so that the filter reaches
+    the Parquet scan of the raw readings.
     """
     t = _tables(spark, base)
     rows = cleaning.clean_reading_rows(t.readings)
     if energy is not None:
         rows = rows.where(F.col("type_energie") == energy)
-    enriched = enrich.enrich_rows(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs)
-    if materialize:
-        sess.checkpoint_dir(spark)
-    if indicators:
-        return enrich.add_group_indicators(enriched, materialize=materialize)
-    return enriched.checkpoint(eager=True) if materialize else enriched
-
-
-def _rows_once(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
-    """Enriched rows without group indicators, for single-pass analyses."""
-    return _enriched(spark, base, energy, indicators=False, materialize=False)
+    return enrich.enrich_rows(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs)
 
 
-def _rows_twice(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
-    """Enriched rows without group indicators, materialised once for
-    analyses that read them in several passes."""
-    return _enriched(spark, base, energy, indicators=False, materialize=True)
+def _rows_twice(spark: SparkSession, base: str, columns, energy: str | None = None) -> DataFrame:
+    """The named columns of the enriched rows, materialised once for analyses
+    that read them in several passes."""
+    sess.checkpoint_dir(spark)
+    return _rows_once(spark, base, energy).select(*columns).checkpoint(eager=True)
 
 
 # --- reports on raw readings ----------------------------------------------
@@ -267,7 +252,9 @@ def rating_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_costs(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.period_costs(_rows_twice(spark, base))
+    return kpis.period_costs(
+        _rows_twice(spark, base, ["batiment_id", "year", "month", "date", "cout_instantane"])
+    )
 
 
 def performance_index(spark: SparkSession, base: str) -> DataFrame:
@@ -275,11 +262,11 @@ def performance_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_deviation(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.category_deviation_table(enrich_readings(spark, base))
+    return kpis.category_deviation_table(_rows_once(spark, base))
 
 
 def actual_vs_expected(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.actual_vs_expected(enrich_readings(spark, base))
+    return kpis.actual_vs_expected(_rows_once(spark, base))
 
 
 def monthly_mean(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +294,7 @@ def top_intensity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_weekday_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.hour_weekday_matrix(_rows_twice(spark, base))
+    return kpis.hour_weekday_matrix(_rows_once(spark, base))
 
 
 def energy_pivot(spark: SparkSession, base: str) -> DataFrame:
@@ -315,16 +302,16 @@ def energy_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
-    return stats.box_stats(_rows_twice(spark, base))
+    return stats.box_stats(_rows_twice(spark, base, ["type_energie", "type", "consommation_clean"]))
 
 
 def density_profile(spark: SparkSession, base: str) -> DataFrame:
-    return stats.density_profile(_rows_twice(spark, base, "electricite"))
+    return stats.density_profile(_rows_twice(spark, base, ["type", "consommation_clean"], "electricite"))
 
 
 def scatter_bins(spark: SparkSession, base: str) -> DataFrame:
-    e = _rows_twice(spark, base, "gaz")
-    return stats.scatter_bins(e.where(F.col("type_energie") == "gaz"), "temperature_c").drop("type_energie")
+    gas = _rows_twice(spark, base, ["type_energie", "temperature_c", "consommation_clean"], "gaz")
+    return stats.scatter_bins(gas, "temperature_c").drop("type_energie")
 
 
 def temperature_gas_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -370,15 +357,16 @@ def expected_consumption_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_adjusted_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    e = _rows_twice(spark, base)
+    read = ["batiment_id", "type_energie", "timestamp_parsed", "weekday", "hour", "temperature_c", "consommation_clean"]
+    e = _rows_twice(spark, base, read)
     return models.weather_adjusted_anomalies(e, models.expected_consumption_model(e))
 
 
 def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Seven panels read the same enriched readings, so they are
-    materialised once in the session's checkpoint folder, which also cuts
+    """Seven panels read the same enriched readings, so the columns they read
+    are materialised once in the session's checkpoint folder, which also cuts
     the lineage each panel would otherwise replay."""
-    return dashboard.dashboard_tables(enrich_readings(spark, base).checkpoint(eager=True))
+    return dashboard.dashboard_tables(_rows_twice(spark, base, dashboard.INPUT_COLUMNS))
 
 
 # --- follow-up for energy managers -------------------------------------------
@@ -424,4 +412,4 @@ def top_intensity_pooled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_weekday_matrix_pooled(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.hour_weekday_matrix(_rows_twice(spark, base), per_energy=False)
+    return kpis.hour_weekday_matrix(_rows_once(spark, base), per_energy=False)
