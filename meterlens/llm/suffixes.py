@@ -31,7 +31,7 @@ PART_BYTES = 1_000_000
 #: With more distinct stretches under one hash, each string travels alone.
 CROWDED = 2_000
 
-STRETCH = "key long, content long, doc_id long, place long, strings int"
+STRETCH = "key long, content long, doc_id long, place long, strings int, again boolean"
 
 
 def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,6 +42,19 @@ def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :])
 
 
+def _occurs_again(grams: np.ndarray, key: np.ndarray, start: np.ndarray, count: np.ndarray, width: int) -> np.ndarray:
+    """Whether each stretch holds its smallest gram at more than one place."""
+    windows = np.lib.stride_tricks.sliding_window_view(grams, width)
+    again = np.zeros(len(start), bool)
+    for i in range(0, len(start), 4096):
+        part = slice(i, i + 4096)
+        own, first, last = key[part, None], start[part], (start + count - 1)[part]
+        leftmost = first + (windows[first] == own).argmax(axis=1)
+        rightmost = last + width - 1 - (windows[last] == own)[:, ::-1].argmax(axis=1)
+        again[part] = leftmost < rightmost
+    return again
+
+
 def _stretches(length: int):
     def of(raw: np.ndarray) -> tuple[np.ndarray, ...]:
         power, inverse = powers(len(raw))
@@ -51,7 +64,7 @@ def _stretches(length: int):
         start = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         count = np.diff(np.append(start, len(low)))
         content = mix((sums[start + count + length - 1] - sums[start]) * inverse[start] + count.astype(np.uint64))
-        return low[start], content, start, count
+        return low[start], content, start, count, _occurs_again(grams, low[start], start, count, length - GRAM + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,8 +72,8 @@ def _stretches(length: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 data = (text or "").encode()
                 if len(data) >= length:
-                    key, content, start, count = of(np.frombuffer(data, np.uint8))
-                    out.append((key, content, np.full(len(key), doc_id), start + (zlib.crc32(data) << 31), count))
+                    key, content, start, count, again = of(np.frombuffer(data, np.uint8))
+                    out.append((key, content, np.full(len(key), doc_id), start + (zlib.crc32(data) << 31), count, again))
                     size += len(data)
                 if out and size > BATCH_BYTES:
                     yield _rows(out)
@@ -72,9 +85,9 @@ def _stretches(length: int):
 
 
 def _rows(parts: list[tuple]) -> pa.RecordBatch:
-    key, content, doc_id, place, count = (np.concatenate(c) for c in zip(*parts, strict=True))
-    arrays = [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc_id, pa.int64()), pa.array(place, pa.int64()), pa.array(count, pa.int32())]
-    return pa.RecordBatch.from_arrays(arrays, ["key", "content", "doc_id", "place", "strings"])
+    key, content, doc_id, place, count, again = (np.concatenate(c) for c in zip(*parts, strict=True))
+    arrays = [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc_id, pa.int64()), pa.array(place, pa.int64()), pa.array(count, pa.int32()), pa.array(again)]
+    return pa.RecordBatch.from_arrays(arrays, ["key", "content", "doc_id", "place", "strings", "again"])
 
 
 def _fetch(length: int, parts: int):
@@ -261,9 +274,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     by_key = Window.partitionBy("key")
     at = F.struct("doc_id", "place")
     marked = stretches.withColumn("first", F.min(at).over(equal)).withColumn("several", F.min("content").over(by_key) != F.max("content").over(by_key))
-    # More strings than contain one place of the short string: it repeats within the stretch.
-    marked = marked.withColumn("several", F.col("several") | (F.col("strings") > length - GRAM + 1))
-    marked = scratch.save(marked.withColumn("repeat", at != F.col("first")).where("repeat or several").drop("first", "several"))
+    # A stretch that holds its short string twice can repeat strings of its own.
+    marked = scratch.save(marked.withColumn("repeat", at != F.col("first")).where("repeat or several or again").drop("first", "several", "again"))
 
     partly = scratch.save(marked.where("not repeat").drop("repeat").distinct())
     total = partly.agg(F.coalesce(F.sum(F.col("strings") + length), F.lit(0))).first()[0]

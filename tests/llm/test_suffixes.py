@@ -54,3 +54,12 @@ def test_suffix_order():
     s = Suffixes(strings)
     whole = [x[i:] for x in strings for i in range(len(x) + 1)]
     assert [whole[i] for i in s.sort(100)] == sorted(whole)
+
+
+def test_short_periodic_runs_repeat_within_themselves(spark):
+    rng = random.Random(4)
+    runs = ["-" * 101, "-" * 120, "ha " * 40, "-" * 164, "=-" * 55, "." * 100]
+    for run in runs:  # each alone, as a second text with the run would also bring it to light
+        text = "".join(rng.choices("abcdef", k=300)) + run + "".join(rng.choices("abcdef", k=300))
+        got = remove_repeated_strings(spark.createDataFrame([(1, text, None)], SCHEMA)).first()
+        assert [(1, got.n_bytes, got.n_removed, got.n_spans, bytes(got.kept))] == brute([(1, text)], 100), run
