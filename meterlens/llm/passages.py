@@ -4,14 +4,18 @@ A passage can be pasted anywhere, also within a line.  Texts are therefore cut
 into paragraphs by content: after a word whose hash is the smallest among its
 neighbours.  Inside a repeated passage the cuts are the same everywhere.
 
-Paragraphs that agree on a band of MinHash values are compared by the exact
-Jaccard similarity of their word shingles.  The links form components, and of
-each component the earliest paragraph stays.
+Two similar sets of word shingles differ in few elements, so among the smallest
+hashes of both are some that they share.  Paragraphs list every choice of
+``CHOSEN`` hashes from so many of their smallest that any similar pair has a
+choice in common.  Paragraphs connected by such choices form groups, and within
+a group all are compared by the exact Jaccard similarity.  The links form
+components, and of each component the earliest paragraph stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,20 +26,50 @@ from pyspark.sql import functions as F
 from meterlens.llm.components import connected_components
 from meterlens.llm.scratch import Scratch, broadcast_if_small
 from meterlens.llm.shingles import BASE, batches_by_bytes, mix, powers, shingle_sets, word_hashes
+from meterlens.llm.similarity_join import links, spanning_pairs
 
 #: A cut's hash is the smallest among this many words on either side.
 REACH = 6
-WIDTH, SIMILARITY = 5, 0.8
-#: Share of linked paragraphs that the bands must bring together.
-RECALL = 0.95
-ROWS = 2
+#: Paragraphs are near copies from this Jaccard similarity on, in hundredths.
+WIDTH, PERCENT = 5, 80
+#: Hashes that make a key.  More of them bring fewer unlike paragraphs together.
+CHOSEN = 2
+#: Larger sets list single hashes, as their choices would be too many.
+LARGE = 64
+#: Paragraphs of one group that are compared at once, and of several small groups.
+BLOCK, SMALL_GROUPS = 1000, 250
 
 _TOP = np.uint64((1 << 64) - 1)
 
 
-def band_count(similarity: float, rows: int, recall: float) -> int:
-    """Bands of ``rows`` values that find pairs of this similarity so often."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
+def _choices(owner: np.ndarray, shingles: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of ``n`` paragraphs, and the paragraph of each, in order.
+
+    ``owner`` is the paragraph of each shingle.  Any two sets that are similar
+    have a key in common: the smaller hashes of one lack at most as many
+    elements of the other as the similarity lets a set of its size lack.
+    """
+    order = np.lexsort((shingles, owner))
+    owner, shingles = owner[order], shingles[order]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1]))[: len(owner)]
+    owner, shingles = owner[new], shingles[new]
+    size = np.bincount(owner, minlength=n)
+    begin, slack = np.cumsum(size) - size, size - -(-PERCENT * size // 100)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for chosen, listed in ((CHOSEN, (size > 0) & (size <= LARGE)), (1, size * 100 >= PERCENT * (LARGE + 1))):
+        # A set with fewer elements is only similar to equal ones, and is one choice.
+        held = np.minimum(size, chosen)
+        for own, more in np.unique(np.column_stack([held, slack])[listed], axis=0):
+            rows = np.flatnonzero(listed & (held == own) & (slack == more))
+            for places in combinations(range(own + more), own):
+                key = np.full(len(rows), chosen, np.uint64)
+                for place in places:
+                    key = mix(key * np.uint64(BASE) + shingles[begin[rows] + place])
+                keys.append(key)
+                owners.append(rows)
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return keys[order], owners[order]
 
 
 def _cuts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -56,59 +90,51 @@ def _cuts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cut
 
 
-def _paragraphs(bands: int):
-    seeds = mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for start, part in batches_by_bytes(texts):
-                words, counts, at = word_hashes(part)
-                last = np.flatnonzero(_cuts(words, counts)) if len(words) else np.zeros(0, int)
-                first = np.append(0, last[:-1] + 1)[: len(last)]
-                text = np.searchsorted(np.cumsum(counts), first, side="right")
-                base = np.cumsum([0] + [len(t) + 1 for t in part])
-                begin = np.where(np.append(-1, text)[:-1][: len(text)] == text, at[first] - base[text], 0) if len(last) else first
-                end = np.append(begin[1:], 0)[: len(last)]
-                closing = np.append(text[1:] != text[:-1], True)[: len(last)]
-                end = np.where(closing, base[text + 1] - 1 - base[text], end) if len(last) else end
-                power, inverse = powers(len(words) + 1)
-                sums = np.append(np.uint64(0), np.cumsum(words * power[: len(words)], dtype=np.uint64))
-                whole = mix((sums[last + 1] - sums[first]) * inverse[first])
-                keys = np.repeat(whole[:, None], bands, 1)
-                long = last - first + 1 >= WIDTH
-                if long.any():
-                    rolled = np.zeros(len(words) - WIDTH + 1, np.uint64)
-                    for k in range(WIDTH):
-                        rolled = rolled * np.uint64(BASE) + words[k : k + len(rolled)]
-                    spans = np.column_stack([first[long], last[long] - WIDTH + 2]).ravel()
-                    rolled = np.append(rolled, _TOP)
-                    lows = np.column_stack([np.minimum.reduceat(mix(rolled ^ s), spans)[::2] for s in seeds])
-                    keys[long] = mix(lows[:, ::2] * np.uint64(BASE) + lows[:, 1::2])
-                keys = mix(keys + np.arange(bands, dtype=np.uint64))
-                opening = np.append(True, text[1:] != text[:-1])[: len(last)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(text + start)),
-                        pa.array(begin, pa.int64()),
-                        pa.array(end, pa.int64()),
-                        pa.array(last - first + 1, pa.int64()),
-                        pa.array(opening),
-                        pa.array(closing),
-                        pa.array(whole.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(last) + 1) * bands, pa.int32()), pa.array(keys.view(np.int64).ravel())),
-                    ],
-                    ["doc_id", "begin", "end", "words", "opening", "closing", "content", "keys"],
-                )
-
-    return run
-
-
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        sides = [shingle_sets(pairs[side].tolist(), WIDTH) for side in ("text_a", "text_b")]
-        common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in zip(*sides, strict=True)]
-        yield pairs.loc[[n >= SIMILARITY * (total - n) for n, total in common], ["a", "b"]]
+def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts = batch.column(0), batch.column(1).to_pylist()
+        for start, part in batches_by_bytes(texts):
+            words, counts, at = word_hashes(part)
+            last = np.flatnonzero(_cuts(words, counts)) if len(words) else np.zeros(0, int)
+            first = np.append(0, last[:-1] + 1)[: len(last)]
+            text = np.searchsorted(np.cumsum(counts), first, side="right")
+            base = np.cumsum([0] + [len(t) + 1 for t in part])
+            begin = np.where(np.append(-1, text)[:-1][: len(text)] == text, at[first] - base[text], 0) if len(last) else first
+            end = np.append(begin[1:], 0)[: len(last)]
+            closing = np.append(text[1:] != text[:-1], True)[: len(last)]
+            end = np.where(closing, base[text + 1] - 1 - base[text], end) if len(last) else end
+            power, inverse = powers(len(words) + 1)
+            sums = np.append(np.uint64(0), np.cumsum(words * power[: len(words)], dtype=np.uint64))
+            whole = mix((sums[last + 1] - sums[first]) * inverse[first])
+            rolled = np.zeros(max(len(words) - WIDTH + 1, 0), np.uint64)
+            for k in range(WIDTH):
+                rolled = rolled * np.uint64(BASE) + words[k : k + len(rolled)]
+            # Shorter paragraphs than REACH are not compared, so they need no keys.
+            count = np.where(last - first >= REACH, last - first + 2 - WIDTH, 0)
+            owner = np.repeat(np.arange(len(last)), count)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            keys, owner = _choices(owner, mix(rolled[first[owner] + within]), len(last))
+            ends = np.searchsorted(owner, np.arange(len(last) + 1))
+            opening = np.append(True, text[1:] != text[:-1])[: len(last)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    ids.take(pa.array(text + start)),
+                    pa.array(begin, pa.int64()),
+                    pa.array(end, pa.int64()),
+                    pa.array(last - first + 1, pa.int64()),
+                    pa.array(opening),
+                    pa.array(closing),
+                    pa.array(whole.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
+                ],
+                ["doc_id", "begin", "end", "words", "opening", "closing", "content", "keys"],
+            )
+
+
+def _similar(group: pd.DataFrame) -> pd.DataFrame:
+    content = group["content"].to_numpy()
+    a, b = spanning_pairs(links(list(shingle_sets(group["text"].tolist(), WIDTH)), PERCENT))
+    return pd.DataFrame({"a": content[a], "b": content[b]})
 
 
 def _slice(begin: Column, end: Column) -> Column:
@@ -136,23 +162,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select("doc_id", "text")
     kinds = "doc_id long, begin long, end long, words long, opening boolean, closing boolean, content long, keys array<long>"
-    found = scratch.save(docs.where("doc_id is not null").mapInArrow(_paragraphs(band_count(SIMILARITY, ROWS, RECALL)), kinds))
+    found = scratch.save(docs.where("doc_id is not null").mapInArrow(_paragraphs, kinds))
 
-    # Equal paragraphs are one node; bands link nodes to the first of each band.
+    # Equal paragraphs are one node; a key links its nodes to the first of them.
     place = F.struct("doc_id", "begin", "end")
-    by_band = Window.partitionBy("key").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bands = found.where(F.col("words") > REACH).select("content", F.explode("keys").alias("key")).distinct()
-    near = bands.select(F.first("content").over(by_band).alias("a"), F.col("content").alias("b")).where("a <> b").distinct()
-    near = scratch.save(near)
-    nodes = near.select(F.col("a").alias("content")).union(near.select("b")).distinct()
-    examples = scratch.save(found.join(nodes, "content").groupBy("content").agg(F.min(place).alias("at")).select("content", "at.*"))
+    by_key = Window.partitionBy("key").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = found.where(F.col("words") > REACH).select("content", "keys").dropDuplicates(["content"]).select("content", F.explode("keys").alias("key"))
+    near = listed.select(F.first("content").over(by_key).alias("a"), F.col("content").alias("b")).where("a <> b")
+    groups = connected_components(scratch, near).select(F.col("node").alias("content"), F.col("component").alias("group"))
+    examples = found.join(groups, "content").groupBy("content", "group").agg(F.min(place).alias("at"))
+    examples = scratch.save(examples.select("content", "group", "at.*"))
+
+    # Large groups are compared in pairs of blocks, small ones several at once.
+    several = F.lit(examples.count() // SMALL_GROUPS + 1)
+    sizes = examples.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     text = _slice(F.col("begin"), F.col("end")).alias("text")
-    texts = scratch.save(broadcast_if_small(examples, docs, "doc_id").select("content", text).dropDuplicates(["content"]))
-    pairs = near
-    for side in "ab":
-        own = texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
-        pairs = pairs.join(own, side)
-    classes = connected_components(scratch, pairs.mapInPandas(_similar, "a long, b long"))
+    texts = broadcast_if_small(examples, docs, "doc_id").select("content", "group", text).dropDuplicates(["content"])
+    placed = texts.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    together = F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), several))
+    placed = placed.select("content", "text", together.alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    classes = connected_components(scratch, placed.groupBy("group", "i", "j").applyInPandas(_similar, "a long, b long"))
 
     # The earliest paragraph of each class stays.
     labelled = found.drop("keys").join(classes, found.content == classes.node, "left").withColumn("class", F.coalesce("component", "content"))

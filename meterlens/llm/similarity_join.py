@@ -171,7 +171,7 @@ def _candidates(scratch: Scratch, described: DataFrame, percent: int) -> DataFra
     return pairs.where(agreeing >= AGREEING).select("a", "b")
 
 
-def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets are linked, as a square boolean matrix."""
     n = np.array([len(s) for s in sets])
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -192,23 +192,28 @@ def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * both >= percent * (n[:, None] + n[None, :] - both)
 
 
+def spanning_pairs(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """The edges of a spanning tree of each component of a square matrix."""
+    a, b, left = [], [], np.ones(len(linked), bool)
+    for i in range(len(linked)):
+        if left[i]:
+            left[i], front = False, [i]
+            while front:
+                x = front.pop()
+                near = np.flatnonzero(linked[x] & left).tolist()
+                a += [x] * len(near)
+                b += near
+                front += near
+                left &= ~linked[x]
+    return a, b
+
+
 def _compare(width: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         by_print = {fingerprint(s): s for s in shingle_sets(group["text"].tolist(), width) if len(s)}
-        prints, a, b = list(by_print), [], []
-        linked = _links(list(by_print.values()), percent)
-        left = np.ones(len(prints), bool)
-        for i in range(len(prints)):  # a spanning tree of each component
-            if left[i]:
-                left[i], front = False, [i]
-                while front:
-                    x = front.pop()
-                    for y in np.flatnonzero(linked[x] & left):
-                        a.append(prints[x])
-                        b.append(prints[y])
-                        front.append(y)
-                    left &= ~linked[x]
-        return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+        prints = np.array(list(by_print), np.int64)
+        a, b = spanning_pairs(links(list(by_print.values()), percent))
+        return pd.DataFrame({"a": prints[a], "b": prints[b]})
 
     return run
 

@@ -2,7 +2,11 @@
 
 import random
 
-from meterlens.llm.passages import band_count, repeated_passages, without_passages
+import numpy as np
+
+from meterlens.llm import passages
+from meterlens.llm.passages import repeated_passages, without_passages
+from meterlens.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -44,5 +48,43 @@ def test_odd_rows(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_band_count_meets_recall():
-    assert 1 - (1 - 0.8**2) ** band_count(0.8, 2, 0.95) >= 0.95 > 1 - (1 - 0.8**2) ** (band_count(0.8, 2, 0.95) - 1)
+def cuts(words):
+    hashes, counts, _ = word_hashes([" ".join(words).encode()])
+    return np.flatnonzero(passages._cuts(hashes, counts)).tolist()
+
+
+def test_near_copies_are_found_among_less_similar_variants(spark, monkeypatch):
+    rng = random.Random(8)
+    words = prose(rng, 20_000)
+    ends = cuts(words)
+    before, last = next((a, b) for a, b in zip(ends[5:], ends[6:], strict=False) if 24 <= b - a <= 30)
+    words = words[before - 40 : last + 40]
+    second, next_to_last = 42, len(words) - 41
+
+    def changed(own, at):
+        while True:
+            new = [*own[:at], "".join(rng.choices("aeiounst", k=12)), *own[at + 1 :]]
+            if cuts(new) == cuts(words):
+                return new
+
+    rows = []
+    for i in range(40):  # similar within a pair, but not across pairs
+        own = changed(changed(words, second), next_to_last)
+        rows += [(2 * i, " ".join(own), None), (2 * i + 1, " ".join(changed(own, next_to_last)), None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for block in (passages.BLOCK, 7):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        removed = [r.n_removed for r in sorted(repeated_passages(df).collect())]
+        assert removed[2:] == [removed[2], removed[2] + 1] * 39
+
+
+def test_similar_sets_have_a_key_in_common():
+    rng = np.random.default_rng(9)
+    for size in [*range(1, 30), *range(48, 90), 300]:
+        for _ in range(10):
+            union = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            apart = size * (100 - passages.PERCENT) // 100
+            left = rng.integers(0, apart + 1)
+            a, b = union[left:], np.append(union[:left], union[apart:])
+            keys, owner = passages._choices(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2)
+            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size, size
