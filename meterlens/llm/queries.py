@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import exact_dedup, language_id, line_dedup, mixing, packing, passages, quality, similarity_join, suffixes, vector_search
+from meterlens.llm import (
+    exact_dedup,
+    filter_audit,
+    language_id,
+    line_dedup,
+    merkle,
+    mixing,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    similarity_join,
+    suffixes,
+    vector_search,
+)
 from meterlens.llm.sampling import fold
 
 
@@ -74,3 +88,46 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return vector_search.nearest_vectors(_table(spark, folder, "embeddings"), query_every=50, k=5)
+
+
+def _record(text: Column) -> list[Column]:
+    return [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents by language, and whether altered copies pass it.
+
+    The copies of about a third of the documents have their capitals A to Z
+    replaced by small letters; those that had any must fail.
+    """
+    capitals, altered = filter_audit.CAPITALS, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    copy = F.when(altered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    leaves = _table(spark, folder, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), merkle.row_hash(*_record(F.col("text"))).alias("leaf"), merkle.row_hash(*_record(copy)).alias("copy")
+    )
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    proofs = merkle.merkle_proofs(leaves).withColumn("folded_root", merkle.fold_proof(F.col("copy"), F.col("proof")))
+    return proofs.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in all orders."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = filter_audit.mark_failures(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.filter_interactions(marked.withColumn("part", F.coalesce("source", F.lit(""))), list("ABCDE"), ["good", "toxic"])
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, with a digest of the three basic kinds."""
+    basic = [rule.kind for rule in secret_scan.RULES[:3]]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).select("doc_id", *counts, F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
