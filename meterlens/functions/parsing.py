@@ -24,11 +24,12 @@ WEATHER_TIMESTAMP_FORMATS = READING_TIMESTAMP_FORMATS[:4]
 
 # A number after a decimal comma has been turned into a point.  Spark's own
 # cast also accepts suffixes such as 12d or NaN, which this guard rejects.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would let a final line break pass.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # What the audit calls a plain number: optional minus, digits, one optional
 # point or comma.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+[.,]?[0-9]*$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+[.,]?[0-9]*\z"
 
 
 def _as_column(c) -> Column:

@@ -143,6 +143,28 @@ def dedup_readings(valid: DataFrame) -> DataFrame:
     )
 
 
+def judge_readings(raw: DataFrame, formats=READING_TIMESTAMP_FORMATS) -> DataFrame:
+    """Every raw reading, unchanged, with ``motif``: the first rule that
+    removes it, or NULL when it is kept.
+
+    Of the valid copies of one reading, the one that ``dedup_readings``
+    chooses is kept; among equal copies it is the first to have arrived.  So
+    kept and removed rows together are the input, row for row.
+    """
+    parsed = parse_readings(raw, formats).withColumn("motif", failure_step())
+    # Many invalid rows share an empty time; their place in the input spreads them over the tasks.
+    parsed = parsed.withColumn("_apart", F.when(F.col("motif").isNotNull(), F.monotonically_increasing_id()))
+    copies = Window.partitionBy(*schemas.READING_KEY, "_apart").orderBy("consommation_clean", "timestamp", "consommation", "unite", "recu_a")
+    again = parsed.withColumn("_copy", F.row_number().over(copies))
+    motif = F.when(F.col("motif").isNull() & (F.col("_copy") > 1), STEP_DUPLICATE).otherwise(F.col("motif"))
+    return again.select(*raw.columns, motif.alias("motif"))
+
+
+def rejected_readings(raw: DataFrame, formats=READING_TIMESTAMP_FORMATS) -> DataFrame:
+    """The raw readings that cleaning removes, each with its reason."""
+    return judge_readings(raw, formats).where(F.col("motif").isNotNull())
+
+
 def clean_reading_rows(raw: DataFrame, formats=READING_TIMESTAMP_FORMATS) -> DataFrame:
     """Deduplicated valid readings with calendar parts, without the commune."""
     return reading_calendar(dedup_readings(valid_readings(raw, formats)))

@@ -9,9 +9,10 @@ cluster normalised hour-by-weekday curves with Spark ML's k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.numeric import ratio
 from meterlens.functions.stats import varies
 
 V = "consommation_clean"
@@ -79,10 +80,13 @@ def expected_consumption_model(enriched: DataFrame, keys=("batiment_id", "type_e
     )
 
 
-def weather_adjusted_anomalies(enriched: DataFrame, model: DataFrame, z: float = 3.0) -> DataFrame:
-    """Readings more than ``z`` residual standard deviations away from what
-    their building's model expects.  The per-building model table is joined
-    back on its key; adaptive execution splits a very large building."""
+def model_residuals(enriched: DataFrame, model: DataFrame) -> DataFrame:
+    """Readings with what their building's model expects (``attendu``), the
+    rest (``residu``) and that in residual standard deviations (``score``).
+
+    Readings without a temperature or a usable model are left out.  The
+    per-building model table is joined back on its key; adaptive execution
+    splits a very large building."""
     keys = ["batiment_id", "type_energie"]
     good = model.where(
         F.col("coef_temperature").isNotNull() & (F.col("ecart_type_residu") > 0)
@@ -93,8 +97,45 @@ def weather_adjusted_anomalies(enriched: DataFrame, model: DataFrame, z: float =
     scored = rows.join(good, keys).withColumn(
         "attendu", F.col("constante") + F.col("coef_temperature") * F.col("temperature_c") + F.col("coef_ouvre") * F.col("_o")
     ).withColumn("residu", F.col(V) - F.col("attendu")).withColumn("score", F.col("residu") / F.col("ecart_type_residu"))
-    return scored.where(F.abs("score") > z).select(
-        "batiment_id", "timestamp_parsed", "type_energie", V, "attendu", "residu", "score"
+    return scored.select("batiment_id", "timestamp_parsed", "type_energie", V, "attendu", "residu", "score")
+
+
+def weather_adjusted_anomalies(enriched: DataFrame, model: DataFrame, z: float = 3.0) -> DataFrame:
+    """Readings more than ``z`` residual standard deviations away from what
+    their building's model expects."""
+    return model_residuals(enriched, model).where(F.abs("score") > z)
+
+
+def consumption_shifts(residuals: DataFrame, least_days: int = 7) -> DataFrame:
+    """The date on which each series changed its level most, weather set aside.
+
+    The daily means of ``residu`` are split in two at every date that leaves
+    ``least_days`` on both sides; running sums give both levels of every split
+    in one pass.  The split that explains most of the days' variation is
+    returned, the earliest if tied, and none for shorter series.  A series has
+    one row for each day, however many readings a day holds.
+    """
+    keys = ["batiment_id", "type_energie"]
+    daily = residuals.groupBy(*keys, F.to_date("timestamp_parsed").alias("_day")).agg(F.avg("residu").alias("_v"))
+    series = Window.partitionBy(*keys)
+    in_time, mean = series.orderBy("_day"), F.avg("_v").over(series)
+    # Values are taken about the series' mean, so that large levels lose no digits.
+    days = daily.withColumns({"_m": F.count("*").over(series), "_mean": mean}).withColumn("_d", F.col("_v") - F.col("_mean"))
+    days = days.withColumns({"_k": F.row_number().over(in_time), "_sum": F.sum("_d").over(in_time), "_first": F.lead("_day").over(in_time)})
+    days = days.withColumns({"_total": F.sum("_d").over(series), "_squares": F.sum(F.col("_d") * F.col("_d")).over(series)})
+    k, m = F.col("_k"), F.col("_m")
+    before, after = F.col("_sum") / k, (F.col("_total") - F.col("_sum")) / (m - k)
+    splits = days.where((k >= least_days) & (m - k >= least_days)).withColumns({"_before": before, "_after": after})
+    explained = k * (m - k) / m * (F.col("_after") - F.col("_before")) ** 2
+    best = F.struct(explained.alias("explained"), (-k).alias("k"), "_first", "_before", "_after", "_mean", "_squares")
+    best = splits.groupBy(*keys).agg(F.max(best).alias("_s"))
+    return best.select(
+        *keys,
+        F.col("_s._first").alias("date_rupture"),
+        (F.col("_s._mean") + F.col("_s._before")).alias("niveau_avant"),
+        (F.col("_s._mean") + F.col("_s._after")).alias("niveau_apres"),
+        (F.col("_s._after") - F.col("_s._before")).alias("ecart"),
+        ratio("_s.explained", "_s._squares").alias("part_expliquee"),
     )
 
 
@@ -131,6 +172,9 @@ def load_profile_clusters(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     from pyspark.ml.functions import vector_to_array
 
     profiles = load_profiles(clean)
+    if not profiles.head(1):  # k-means cannot be fitted on nothing
+        columns = "batiment_id string, type_energie string, famille int, taille_famille long, distance_centre double, heure_pic int, part_heures_ouvrees double, nb_creneaux long"
+        return clean.sparkSession.createDataFrame([], columns)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="famille").fit(profiles)
     centres = model.clusterCenters()
     centre_cols = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])

@@ -101,3 +101,75 @@ def hour_gaps(df: DataFrame, by, ts: str) -> DataFrame:
         "nb_heures_manquantes",
         "plus_long_trou_h",
     )
+
+
+METER = ("batiment_id", "type_energie")
+
+
+def complete_hours(clean: DataFrame, by=METER, ts: str = "timestamp_parsed", value: str = "consommation_clean") -> DataFrame:
+    """One row per series and hour, from its first reading to its last.
+
+    An hour with readings has their sum (``origine`` "mesure").  A missing one
+    takes the mean of the nearest earlier and later measured hours of the same
+    weekday and hour of day, or the one that exists ("semblable"); a series
+    without any is joined by a straight line ("interpolation").
+    """
+    by, hour = list(by), F.expr("INTERVAL 1 HOUR")
+    measured = clean.groupBy(*by, F.date_trunc("hour", ts).alias("_from")).agg(F.sum(value).alias("_v"))
+    series = Window.partitionBy(*by).orderBy("_from")
+    measured = measured.withColumns({"_to": F.lead("_from").over(series), "_to_v": F.lead("_v").over(series)})
+    # Each measured hour brings the missing ones after it.
+    hours = measured.withColumn("heure", F.explode(F.sequence("_from", F.coalesce(F.col("_to") - hour, "_from"), hour)))
+    hours = hours.withColumn("_known", F.when(F.col("heure") == F.col("_from"), F.col("_v")))
+    hours = hours.withColumns({"_weekday": F.weekday("heure"), "_hour": F.hour("heure")})
+    alike = Window.partitionBy(*by, "_weekday", "_hour").rowsBetween(Window.unboundedPreceding, 0)
+    hours = hours.withColumn("_before", F.last("_known", ignorenulls=True).over(alike.orderBy(F.asc("heure"))))
+    hours = hours.withColumn("_after", F.last("_known", ignorenulls=True).over(alike.orderBy(F.desc("heure"))))
+    passed = (F.unix_seconds("heure") - F.unix_seconds("_from")) / (F.unix_seconds("_to") - F.unix_seconds("_from"))
+    known, before, after = F.col("_known"), F.col("_before"), F.col("_after")
+    similar = F.coalesce((before + after) / 2, before, after)
+    line = F.col("_v") + (F.col("_to_v") - F.col("_v")) * passed
+    origin = F.when(known.isNotNull(), "mesure").when(similar.isNotNull(), "semblable").otherwise("interpolation")
+    return hours.select(*by, "heure", F.coalesce(known, similar, line).alias("consommation"), origin.alias("origine"))
+
+
+def stuck_runs(
+    clean: DataFrame,
+    least_hours: float = 2,
+    most_apart_hours: float = 1,
+    by=METER,
+    ts: str = "timestamp_parsed",
+    value: str = "consommation_clean",
+) -> DataFrame:
+    """Periods of at least ``least_hours`` in which a series repeats one value.
+
+    Successive readings belong to one run while their values are equal and
+    they are at most ``most_apart_hours`` apart.  Runs are first found within
+    each day, and then joined where they go on over midnight.  So a series of
+    any number of readings is split into its days, and what meets in one task
+    is bounded by the calendar.
+    """
+    by = list(by)
+    least, apart = (F.make_dt_interval(secs=F.lit(h * 3600)) for h in (least_hours, most_apart_hours))
+    rows = clean.select(*by, F.to_date(ts).alias("_day"), F.struct(F.col(ts).alias("t"), F.col(value).alias("v")).alias("_r"))
+    ends = rows.groupBy(*by, "_day").agg(F.max("_r").alias("_end"))
+    ends = ends.withColumn("_eve", F.lag("_end").over(Window.partitionBy(*by).orderBy("_day")))
+    day = Window.partitionBy(*by, "_day").orderBy("_r")
+    rows = rows.join(ends, [*by, "_day"]).withColumn("_prev", F.coalesce(F.lag("_r").over(day), "_eve"))
+    goes_on = (F.col("_prev.v") == F.col("_r.v")) & (F.col("_r.t") <= F.col("_prev.t") + apart)
+    rows = rows.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+    pieces = rows.withColumn("_piece", F.sum("_new").over(day)).groupBy(*by, "_day", "_piece").agg(
+        F.min("_r.t").alias("debut"),
+        F.max("_r.t").alias("fin"),
+        F.count("*").alias("n"),
+        F.min("_r.v").alias("valeur"),
+        F.max("_new").alias("_new"),
+        F.max("_end.t").alias("_day_end"),
+    )
+    over_midnight = (F.col("_new") == 0) | (F.col("fin") == F.col("_day_end"))
+    pieces = pieces.where(over_midnight | (F.col("fin") >= F.col("debut") + least))
+    runs = pieces.withColumn("_run", F.sum("_new").over(Window.partitionBy(*by).orderBy("debut")))
+    runs = runs.groupBy(*by, "_run").agg(
+        F.min("debut").alias("debut"), F.max("fin").alias("fin"), F.sum("n").alias("nb_lectures"), F.min("valeur").alias("valeur")
+    )
+    return runs.where(F.col("fin") >= F.col("debut") + least).drop("_run")

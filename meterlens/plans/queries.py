@@ -8,11 +8,13 @@ the way a scheduled job would, from the raw tables up.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens import session as sess
-from meterlens.operators import cleaning, dashboard, enrich, followup, kpis, models, quality, stats, weather
+from meterlens.operators import cleaning, dashboard, enrich, followup, forecast, inference, kpis, models, quality, stats, timeseries, weather
 from meterlens.sources.tables import Tables
 
 
@@ -413,3 +415,59 @@ def top_intensity_pooled(spark: SparkSession, base: str) -> DataFrame:
 
 def hour_weekday_matrix_pooled(spark: SparkSession, base: str) -> DataFrame:
     return kpis.hour_weekday_matrix(_rows_once(spark, base), per_energy=False)
+
+
+# --- repaired series, forecasts and changes --------------------------------
+
+
+def rejected_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw reading that cleaning removes, with the reason."""
+    return cleaning.rejected_readings(_tables(spark, base).readings)
+
+
+def _registered(spark: SparkSession, base: str) -> DataFrame:
+    """Clean readings of the buildings in the register."""
+    return _rows(spark, base).join(_tables(spark, base).buildings.select("batiment_id"), "batiment_id", "left_semi")
+
+
+def complete_hourly_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly consumption of every building without gaps, estimates marked."""
+    return timeseries.complete_hours(_registered(spark, base))
+
+
+def stuck_meters(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of two hours or more in which a meter repeats one value."""
+    return timeseries.stuck_runs(_rows(spark, base))
+
+
+def consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily consumption of every building in January 2025."""
+    return forecast.forecast_month(kpis.daily_rollup(_registered(spark, base)), dt.date(2025, 1, 1))
+
+
+def consumption_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """The date on which each building's consumption changed level most."""
+    read = ["batiment_id", "type_energie", "timestamp_parsed", "weekday", "hour", "temperature_c", "consommation_clean"]
+    e = _rows_twice(spark, base, read)
+    return models.consumption_shifts(models.model_residuals(e, models.expected_consumption_model(e)))
+
+
+def weather_response_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How many hours each building's gas use trails the temperature."""
+    t = _tables(spark, base)
+    return inference.weather_response_lag(cleaning.clean_readings(t.readings, t.buildings), weather.clean_weather(t.weather))
+
+
+def significant_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Which correlations of energies and weather are more than chance."""
+    sess.checkpoint_dir(spark)
+    features = correlation_features(spark, base).select("timestamp", *stats.CORRELATION_VARIABLES[:8]).checkpoint(eager=True)
+    return inference.significant_correlations(features, stats.correlation_matrix(features, stats.CORRELATION_VARIABLES[:8]))
+
+
+def gas_band_bootstrap(spark: SparkSession, base: str) -> DataFrame:
+    """The gas-temperature line with a 95% band by resampling."""
+    gas = _rows_twice(spark, base, ["batiment_id", "timestamp_parsed", "temperature_c", "consommation_clean"], "gaz")
+    gas = gas.where(F.col("temperature_c").isNotNull())
+    line = stats.regression_band(gas, "temperature_c").select("point", "x", "ajuste")
+    return inference.bootstrap_band(gas, line, "temperature_c", "consommation_clean", ["batiment_id", "timestamp_parsed"])
