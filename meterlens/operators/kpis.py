@@ -157,10 +157,15 @@ def reading_anomalies(clean: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
+def _exact_total(value: str):
+    """A sum that does not depend on the order of the rows, so that equal totals tie."""
+    return F.coalesce(F.try_sum(exact(value)).cast("double"), F.sum(value))
+
+
 def top_commune_trends(monthly: DataFrame, k: int = 6) -> DataFrame:
     """Monthly series of the ``k`` highest-consuming communes per energy."""
     named = monthly.where(F.col("commune").isNotNull())
-    totals = named.groupBy("type_energie", "commune").agg(F.sum("consommation_totale").alias("_t"))
+    totals = named.groupBy("type_energie", "commune").agg(_exact_total("consommation_totale").alias("_t"))
     w = Window.partitionBy("type_energie").orderBy(F.desc("_t"), F.asc("commune"))
     top = totals.withColumn("rang", F.row_number().over(w)).where(F.col("rang") <= k)
     return named.join(top.select("type_energie", "commune", "rang"), ["type_energie", "commune"]).select(
@@ -309,9 +314,7 @@ def top_consumers(enriched: DataFrame, k: int = 5, largest: bool = True, per_ene
     """The ``k`` buildings with the largest (or smallest) total per energy;
     ties go to the lower ``batiment_id``."""
     keys = ["type_energie"] if per_energy else []
-    # Exact sums, so that equal totals tie whatever the order of the readings.
-    total = F.coalesce(F.try_sum(exact(V)).cast("double"), F.sum(V))
-    totals = enriched.groupBy(*keys, "batiment_id").agg(total.alias("consommation_totale"))
+    totals = enriched.groupBy(*keys, "batiment_id").agg(_exact_total(V).alias("consommation_totale"))
     return _top_k(totals, "consommation_totale", k, largest, keys).select(
         *keys, "rang", "batiment_id", "consommation_totale"
     )
@@ -327,7 +330,7 @@ def top_intensity(enriched: DataFrame, k: int = 5, per_energy: bool = True) -> D
     totals = (
         enriched.where(F.col("surface_m2") != 0)
         .groupBy(*keys, "batiment_id")
-        .agg(ratio(F.sum(V), F.max("surface_m2")).alias("intensite"))
+        .agg(ratio(_exact_total(V), F.max("surface_m2")).alias("intensite"))
     )
     return _top_k(totals, "intensite", k, True, keys).select(*keys, "rang", "batiment_id", "intensite")
 

@@ -7,10 +7,13 @@ or ``python -m meterlens clean-readings ...`` on a machine with PySpark.
 
 Sub-commands:
 
+* ``intake``          delivered CSV files -> the raw readings as Parquet, and
+  malformed records in a table of their own; both counts are reported.
 * ``clean-readings``  raw readings (declared all-text schema for CSV, typed
   Parquet otherwise) -> clean readings as Parquet partitioned by date and
   energy, replacing earlier output; the cleaning funnel is printed and
-  optionally written.  Rerunning on the same input gives the same table.
+  optionally written, as are the rejected rows with their reasons.
+  Rerunning on the same input gives the same tables.
 * ``clean-weather``   raw weather -> clean weather Parquet, with the
   before/after report.
 * ``enrich``          clean readings and weather, buildings and tariffs ->
@@ -28,6 +31,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +56,24 @@ def check_tariffs(tariffs: DataFrame) -> DataFrame:
     return coverage
 
 
-def run_clean_readings(spark: SparkSession, readings: str, buildings: str, output: str, report: str | None = None) -> DataFrame:
+def run_intake(spark: SparkSession, files: str, output: str, quarantine: str) -> dict[str, int]:
+    """Load delivered files; returns how many records were accepted and set aside."""
+    records = src.csv_intake(spark, files).persist(StorageLevel.DISK_ONLY)
+    malformed = F.col("enregistrement").isNotNull()
+    src.parquet_sink(records.where(~malformed).drop("enregistrement"), output, by=())
+    src.parquet_sink(records.where(malformed).select("enregistrement"), quarantine, by=())
+    records.unpersist()
+    return {"acceptes": spark.read.parquet(output).count(), "ecartes": spark.read.parquet(quarantine).count()}
+
+
+def run_clean_readings(
+    spark: SparkSession, readings: str, buildings: str, output: str, report: str | None = None, rejected: str | None = None
+) -> DataFrame:
     raw = src.read_raw_readings(spark, readings)
     clean = cleaning.clean_readings(raw, src.read_buildings(spark, buildings))
     src.parquet_sink(clean, output, by=("date", "type_energie"))
+    if rejected:
+        src.parquet_sink(cleaning.rejected_readings(raw), rejected, by=("motif",))
     funnel = quality.cleaning_report(raw)
     if report:
         funnel.coalesce(1).write.mode("overwrite").option("header", True).csv(report)
@@ -103,11 +121,16 @@ def run_audit(spark: SparkSession, readings: str) -> dict:
 def main(argv=None) -> int:
     p = argparse.ArgumentParser(prog="meterlens.plans.jobs")
     sub = p.add_subparsers(dest="job", required=True)
+    i = sub.add_parser("intake")
+    i.add_argument("--files", required=True, help="folder of delivered CSV files")
+    i.add_argument("--output", required=True)
+    i.add_argument("--quarantine", required=True)
     c = sub.add_parser("clean-readings")
     c.add_argument("--readings", required=True)
     c.add_argument("--buildings", required=True)
     c.add_argument("--output", required=True)
     c.add_argument("--report")
+    c.add_argument("--rejected", help="where to write the rows that cleaning removes")
     w = sub.add_parser("clean-weather")
     w.add_argument("--weather", required=True)
     w.add_argument("--output", required=True)
@@ -124,8 +147,10 @@ def main(argv=None) -> int:
     args = p.parse_args(argv)
 
     spark = sess.build_session(f"meterlens-{args.job}")
-    if args.job == "clean-readings":
-        _show("cleaning report", run_clean_readings(spark, args.readings, args.buildings, args.output, args.report))
+    if args.job == "intake":
+        print("== intake", run_intake(spark, args.files, args.output, args.quarantine))
+    elif args.job == "clean-readings":
+        _show("cleaning report", run_clean_readings(spark, args.readings, args.buildings, args.output, args.report, args.rejected))
     elif args.job == "clean-weather":
         _show("weather report", run_clean_weather(spark, args.weather, args.output, args.report))
     elif args.job == "enrich":

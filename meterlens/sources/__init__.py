@@ -2,6 +2,7 @@
 
 from meterlens.sources.tables import (
     Tables,
+    csv_intake,
     csv_scan,
     csv_sink,
     parquet_scan,
@@ -14,6 +15,7 @@ from meterlens.sources.tables import (
 
 __all__ = [
     "Tables",
+    "csv_intake",
     "csv_scan",
     "csv_sink",
     "parquet_scan",

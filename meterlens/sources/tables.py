@@ -20,9 +20,38 @@ from meterlens import schemas
 STATION_NULL_TOKENS = ("NA", "null")
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
-    """Headered, quoted CSV.  With a schema, no inference pass is made."""
-    reader = spark.read.option("header", True).option("sep", sep).option("quote", '"')
+# Stands for a missing value while a CSV file is read, so that an empty field
+# is NULL and a quoted empty text stays one.  No delivered text holds it.
+_MISSING = "\0missing\0"
+
+
+def csv_options(sep: str = ",") -> dict:
+    """How delivered CSV files are written: texts with separators, quotes or
+    line breaks stand in quotes, inner quotes are doubled, and white space counts."""
+    return {
+        "header": True,
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+
+
+def _csv_reader(spark: SparkSession, sep: str = ",", line_end: str | None = None):
+    reader = spark.read.options(**csv_options(sep), multiLine=True, nullValue=_MISSING, emptyValue="")
+    return reader.option("lineSep", line_end) if line_end else reader
+
+
+def csv_scan(spark: SparkSession, path: str, schema=None, sep: str = ",", line_end: str | None = None) -> DataFrame:
+    """Headered, quoted CSV.  With a schema, no inference pass is made.
+
+    Quoted texts may hold line breaks, so a file is read by one task; large
+    feeds should come as many files.  Each file's line end is detected; where
+    it is two characters long, name it as ``line_end``, or line breaks inside
+    texts are shortened to one.
+    """
+    reader = _csv_reader(spark, sep, line_end)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -30,6 +59,21 @@ def csv_scan(spark: SparkSession, path: str, schema=None, sep: str = ",") -> Dat
     return reader.csv(path)
 
 
+def csv_intake(spark: SparkSession, path: str, schema=schemas.RAW_READINGS, malformed: str = "enregistrement", line_end: str | None = None) -> DataFrame:
+    """Delivered CSV records, each either whole or set aside.
+
+    A record that fits ``schema`` gives its values unchanged.  One with too
+    many or too few fields, or with a field that its type cannot hold, gives
+    NULLs and its text in ``malformed``, which is NULL otherwise.  Header lines
+    are not records.  ``line_end`` is that of ``csv_scan``.
+    """
+    read = type(schema)([*schema.fields, schemas.StructField(malformed, schemas.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed, "columnPruning": False, "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+    records = _csv_reader(spark, line_end=line_end).options(**options).schema(read).csv(path)
+    whole = F.col(malformed).isNull()
+    return records.select(*(F.when(whole, F.col(f.name)).alias(f.name) for f in schema.fields), malformed)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Parquet file or Hive-partitioned folder; partition columns are
     recovered from directory names."""
@@ -57,12 +101,7 @@ def parquet_sink(df: DataFrame, path: str, by=("date", "type_energie")) -> None:
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace a headered CSV export (a folder of part files)."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**csv_options(), timestampFormat="yyyy-MM-dd HH:mm:ss").csv(path)
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:

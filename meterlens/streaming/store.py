@@ -174,7 +174,7 @@ def commune_monthly_from_store(store: ReadingStore) -> DataFrame:
         .groupBy("commune", "type_energie", "year", "month")
         .agg(
             round2(total).alias("consommation_totale"),
-            round2(total.cast("decimal(30,8)") / n.cast("decimal(20,0)")).alias("consommation_moyenne"),
+            round2(total / n.cast("decimal(20,0)")).alias("consommation_moyenne"),
             F.count_distinct("batiment_id").alias("nb_batiments_actifs"),
         )
     )

@@ -65,3 +65,20 @@ def test_upsert_takes_rows_that_arrive_later_the_same_day(spark):
     for _ in range(2):
         upsert_by_arrival_day(store, day, buildings)
         assert sorted(map(tuple, store.clean().collect())) == sorted(map(tuple, cleaning.clean_readings(day, buildings).collect()))
+
+
+def test_equal_totals_tie_in_any_order(spark):
+    """Invented readings: both buildings use 0.6, summed in opposite orders."""
+    values = (0.1, 0.2, 0.3)
+    assert sum(values) != sum(reversed(values))
+    rows = [("B2", "gaz", v, 2) for v in values] + [("B1", "gaz", v, 2) for v in reversed(values)]
+    enriched = spark.createDataFrame(rows, "batiment_id string, type_energie string, consommation_clean double, surface_m2 int").coalesce(1)
+    assert [r.batiment_id for r in kpis.top_intensity(enriched).orderBy("rang").collect()] == ["B1", "B2"]
+    months = enriched.selectExpr("type_energie", "batiment_id commune", "2024 year", "1 month", "consommation_clean consommation_totale", "1 nb_batiments_actifs")
+    found = kpis.top_commune_trends(months).select("rang", "commune").distinct().orderBy("rang").collect()
+    assert [r.commune for r in found] == ["B1", "B2"]
+
+
+def test_no_profiles_no_clusters(spark):
+    empty = spark.createDataFrame([], "batiment_id string, type_energie string, timestamp_parsed timestamp, consommation_clean double")
+    assert models.load_profile_clusters(empty).collect() == []
