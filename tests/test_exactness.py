@@ -70,7 +70,7 @@ def test_upsert_takes_rows_that_arrive_later_the_same_day(spark):
 def test_equal_totals_tie_in_any_order(spark):
     """Invented readings: both buildings use 0.6, summed in opposite orders."""
     values = (0.1, 0.2, 0.3)
-    assert sum(values) != sum(reversed(values))
+    assert 0.1 + 0.2 + 0.3 != 0.3 + 0.2 + 0.1
     rows = [("B2", "gaz", v, 2) for v in values] + [("B1", "gaz", v, 2) for v in reversed(values)]
     enriched = spark.createDataFrame(rows, "batiment_id string, type_energie string, consommation_clean double, surface_m2 int").coalesce(1)
     assert [r.batiment_id for r in kpis.top_intensity(enriched).orderBy("rang").collect()] == ["B1", "B2"]
