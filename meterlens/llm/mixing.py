@@ -27,7 +27,9 @@ def source_targets(sized: DataFrame) -> DataFrame:
     times the source's size; what lies above goes to the others by weight,
     until no target is above.  That leaves one level, the words for each unit
     of weight of all sources below their limit, which follows from running
-    sums over sources by the level at which each reaches its limit.
+    sums over sources by the level at which each reaches its limit.  Of the
+    levels that fit, the largest shares out all words; sources that reach their
+    limit together give others that are too low.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     everything = Window.partitionBy(F.lit(0))
@@ -38,7 +40,7 @@ def source_targets(sized: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0))
     weights = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
     levels = weighed.withColumn("level", left / weights).withColumn("fits", F.col("level") * F.col("weight") <= limit)
-    level = F.min(F.when(F.col("fits"), F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everything)["level"]
+    level = F.max(F.when(F.col("fits"), F.col("level"))).over(everything)
     return levels.select("source", "source_size", F.least(limit.cast("double"), F.coalesce(level, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ MAX_EXCHANGES = 4
 #: How the vocabulary's texts are split before their bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space of this length is too much for the fast encoder's stack.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long, closed boolean"
@@ -41,13 +44,20 @@ def encoder(folder: str, name: str = "byte_bpe_50k"):
     """A function from a text to its token ids, for ``name``.json in ``folder``.
 
     The same ranks in ``name``.tiktoken encode several times faster and to the
-    same ids; texts that spell out the special token take the first way.
+    same ids; texts that spell out the special token or hold very long white
+    space take the first way.
     """
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     full = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    return lambda text: full.encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if SPECIAL in text or LONG_BLANK.search(text):
+            return full.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def _cut(folder: str, capacity: int):

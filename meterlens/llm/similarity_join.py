@@ -148,7 +148,8 @@ def _describe(width: int, percent: int):
                 keys.append(candidate_keys(own, percent, boundary) if new else None)
                 sketches.append(sketch(own) if new and percent < FULL_BLOCKS else None)
                 orders.append(None if sketches[-1] is None else sketches[-1][keys[-1] % SKETCH])
-                seen.add(prints[-1])
+                if new:
+                    seen.add(prints[-1])
             listed = [_lists(keys, np.int64), _lists(orders, np.int32), _lists(sketches, np.int32)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), *listed], ["doc_id", "n_shingles", "print", "keys", "orders", "sketch"])
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from meterlens.llm.mixing import mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -42,6 +44,13 @@ def test_sources_meet_targets(spark):
     assert words == taken
 
 
+@pytest.mark.parametrize("sizes", [(2, 4), (1, 2, 3), (4, 1, 1, 9), (5, 0, 2), (1, 1, 1)])
+def test_sources_that_reach_their_limit_together(spark, sizes):
+    rows = [(i, "w " * n, chr(97 + i), None) for i, n in enumerate(sizes)]
+    found = {r.source: r.target for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == pytest.approx(expected_targets({s: t.count("w") for _, t, s, _ in rows}))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", None), (2, "", "a", None), (None, "x y", None, None), (3, "x", "b", None), (3, "x", "b", None), (3, "x", "b", None)]
     got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -61,5 +61,5 @@ def test_bound_never_exceeds_a_packing():
 
 def test_fast_ids_equal_the_full_tokenizer(folder):
     full, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), encoder(folder)
-    for text in ("It's  two\n\n words\t!", " É 12345 %%%x 　y ", "\x1f\x85 a'll", "a" * 3000):
+    for text in ("It's  two\n\n words\t!", " É 12345 %%%x 　y ", "\x1f\x85 a'll", "a" * 3000, "a" + " " * 1_000_000 + "b", "\n \u3000" * 200_000):
         assert encode(text) == full.encode(text, add_special_tokens=False).ids

@@ -49,6 +49,11 @@ def test_odd_rows(spark):
     rows = [(None, same, None), (7, same, None), (7, same, None), (3, same, None), (3, "other words that are here now", None)]
     got = ngram_jaccard_components(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, [(None, 2, None), (7, 2, 3), (7, 2, 3), (3, 2, 3), (3, 2, 3)]))
+    # A row without doc_id does not hide its text's links to others.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words), None), (4, " ".join(words), None), (2, " ".join(words[:-1]), None)]
+    got = ngram_jaccard_components(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(None, None), (4, 2), (2, 2)]
     assert ngram_jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
