@@ -4,23 +4,26 @@ A passage can be pasted anywhere, also within a line.  Texts are therefore cut
 into paragraphs by content: after a word whose hash is the smallest among its
 neighbours.  Inside a repeated passage the cuts are the same everywhere.
 
-Two similar sets of word shingles differ in few elements, so among the smallest
-hashes of both are some that they share.  Paragraphs list every choice of
-``CHOSEN`` hashes from so many of their smallest that any similar pair has a
-choice in common.  Paragraphs connected by such choices form groups, and within
-a group all are compared by the exact Jaccard similarity.  The links form
-components, and of each component the earliest paragraph stays.
+Near copies are found by MinHash banding: of each paragraph's set of word
+shingles, ``ROWS`` smallest values make the key of a band, and paragraphs that
+agree in one of ``BANDS`` bands are compared by their exact Jaccard similarity.
+At the least similarity, 99.4% of all pairs meet in some band.  The verified
+links form components, and of each component the earliest paragraph stays.
+
+A passage begins and ends inside paragraphs, and an edited word changes the one
+that holds it.  So each removed stretch is then followed beyond both ends, word
+by word beside the copy that stays, over single edits, as long as both agree.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm.components import connected_components
@@ -32,44 +35,36 @@ from meterlens.llm.similarity_join import links, spanning_pairs
 REACH = 6
 #: Paragraphs are near copies from this Jaccard similarity on, in hundredths.
 WIDTH, PERCENT = 5, 80
-#: Hashes that make a key.  More of them bring fewer unlike paragraphs together.
-CHOSEN = 2
-#: Larger sets list single hashes, as their choices would be too many.
-LARGE = 64
-#: Paragraphs of one group that are compared at once, and of several small groups.
-BLOCK, SMALL_GROUPS = 1000, 250
+#: A pair at similarity s meets with probability 1 - (1 - s^ROWS)^BANDS.
+BANDS, ROWS = 5, 2
+#: Paragraphs of one band key that are compared at once, and of several keys.
+BLOCK, TOGETHER = 1000, 250
+#: Bytes beside a removed stretch in which its true end is looked for.  A
+#: passage that goes on has paragraphs of its own there.
+BESIDE = 400
+#: Words that must agree after an edited one.
+AGREE = 3
 
 _TOP = np.uint64((1 << 64) - 1)
+_TURNS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def _choices(owner: np.ndarray, shingles: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of ``n`` paragraphs, and the paragraph of each, in order.
+def _bands(first: np.ndarray, count: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of paragraphs, one after another, and how many each has.
 
-    ``owner`` is the paragraph of each shingle.  Any two sets that are similar
-    have a key in common: the smaller hashes of one lack at most as many
-    elements of the other as the similarity lets a set of its size lack.
+    A paragraph's shingles are ``count`` consecutive ones from ``first`` on;
+    without any, it has no keys.
     """
-    order = np.lexsort((shingles, owner))
-    owner, shingles = owner[order], shingles[order]
-    new = np.append(True, (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1]))[: len(owner)]
-    owner, shingles = owner[new], shingles[new]
-    size = np.bincount(owner, minlength=n)
-    begin, slack = np.cumsum(size) - size, size - -(-PERCENT * size // 100)
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for chosen, listed in ((CHOSEN, (size > 0) & (size <= LARGE)), (1, size * 100 >= PERCENT * (LARGE + 1))):
-        # A set with fewer elements is only similar to equal ones, and is one choice.
-        held = np.minimum(size, chosen)
-        for own, more in np.unique(np.column_stack([held, slack])[listed], axis=0):
-            rows = np.flatnonzero(listed & (held == own) & (slack == more))
-            for places in combinations(range(own + more), own):
-                key = np.full(len(rows), chosen, np.uint64)
-                for place in places:
-                    key = mix(key * np.uint64(BASE) + shingles[begin[rows] + place])
-                keys.append(key)
-                owners.append(rows)
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    return keys[order], owners[order]
+    held = np.flatnonzero(count)
+    # Between two paragraphs' shingles lie others, which reduceat takes as segments of their own.
+    bounds = np.column_stack([first[held], first[held] + count[held]]).reshape(-1)
+    keys = np.zeros((len(held), BANDS), np.uint64)
+    padded = np.append(shingles, _TOP)
+    for turn, value in enumerate(_TURNS if len(held) else ()):
+        lowest = np.minimum.reduceat(mix(padded * value), bounds)[::2]
+        keys[:, turn // ROWS] = mix(keys[:, turn // ROWS] * np.uint64(BASE) + lowest + np.uint64(turn))
+    return keys.reshape(-1), np.where(count > 0, BANDS, 0)
 
 
 def _cuts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -111,10 +106,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rolled = rolled * np.uint64(BASE) + words[k : k + len(rolled)]
             # Shorter paragraphs than REACH are not compared, so they need no keys.
             count = np.where(last - first >= REACH, last - first + 2 - WIDTH, 0)
-            owner = np.repeat(np.arange(len(last)), count)
-            within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            keys, owner = _choices(owner, mix(rolled[first[owner] + within]), len(last))
-            ends = np.searchsorted(owner, np.arange(len(last) + 1))
+            keys, listed = _bands(first, count, mix(rolled))
+            ends = np.cumsum(np.append(0, listed))
             opening = np.append(True, text[1:] != text[:-1])[: len(last)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -143,14 +136,95 @@ def _slice(begin: Column, end: Column) -> Column:
     return F.decode(part, "utf-8")
 
 
+def _common(ours: list[bytes], theirs: list[bytes]) -> int:
+    """How many of our words go along with theirs, single edits included."""
+    i = j = agreed = 0
+    while i < len(ours) and j < len(theirs):
+        if ours[i] == theirs[j]:
+            i, j = i + 1, j + 1
+            agreed = i
+            continue
+        for own, other in ((1, 1), (1, 0), (0, 1)):  # a word replaced, added or left out
+            after = ours[i + own : i + own + AGREE]
+            if len(after) == AGREE and after == theirs[j + other : j + other + AGREE]:
+                i, j = i + own, j + other
+                break
+        else:
+            break
+    return agreed
+
+
+def _words(side: bytes, forward: bool) -> list[re.Match]:
+    """The whole words beside a stretch, nearest first."""
+    found = list(_WORD.finditer(side))
+    if len(side) >= BESIDE:  # the farthest word may be cut
+        found = found[:-1] if forward else found[1:]
+    return found if forward else found[::-1]
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's stretches with their true ends, and the words won."""
+    for batch in batches:
+        spans, won = [], []
+        for runs, sides in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            pieces, added = [(run["begin"], run["end"]) for run in runs], set()
+            for side in sides:
+                forward, at, ours = side["forward"], side["at"], side["ours"]
+                own, theirs = _words(ours, forward), _words(side["theirs"], forward)
+                n = _common([m.group().lower() for m in own], [m.group().lower() for m in theirs])
+                if n:
+                    base = at if forward else at - len(ours)
+                    added |= {base + m.start() for m in own[:n]}
+                    # A stretch ends where the next word begins.
+                    end = own[n].start() if n < len(own) else own[n - 1].end()
+                    pieces.append((at, at + end) if forward else (base + own[n - 1].start(), at))
+            merged: list[list[int]] = []
+            for begin, end in sorted(pieces):
+                if merged and begin <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], end)
+                else:
+                    merged.append([begin, end])
+            spans.append([{"begin": begin, "end": end} for begin, end in merged])
+            won.append(sum(not any(run["begin"] <= word < run["end"] for run in runs) for word in added))
+        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(won, pa.int64())], ["doc_id", "spans", "won"])
+
+
+def _true_ends(scratch: Scratch, docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """Follow removed stretches beside the copies that stay.
+
+    ``removed`` has the paragraphs ``r`` that go from each ``doc_id``, in order,
+    with the place of the copy that stays (``kept``).
+    """
+    alone = removed.select("doc_id", "r", F.posexplode("r").alias("i", "x"))
+    before, after = F.get("r", F.col("i") - 1), F.get("r", F.col("i") + 1)
+    other = F.col("x.kept")
+    first = F.when(before.isNull() | (before["end"] != F.col("x.begin")), F.struct(F.lit(False).alias("forward"), F.col("x.begin").alias("at"), other["doc_id"].alias("other"), other["begin"].alias("there")))
+    last = F.when(after.isNull() | (after["begin"] != F.col("x.end")), F.struct(F.lit(True).alias("forward"), F.col("x.end").alias("at"), other["doc_id"].alias("other"), other["end"].alias("there")))
+    ends = scratch.save(alone.select("doc_id", F.explode(F.array_compact(F.array(first, last))).alias("e")).select("doc_id", "e.*"))
+
+    def beside(at: str) -> Column:
+        data, start = F.encode("text", "utf-8"), F.greatest(F.col(at) - BESIDE, F.lit(0))
+        after = F.substring(data, F.col(at).cast("int") + 1, F.lit(BESIDE))
+        return F.min(F.when(F.col("forward"), after).otherwise(F.substring(data, start.cast("int") + 1, (F.col(at) - start).cast("int"))))
+
+    places = scratch.save(ends.select("other", "there", "forward").distinct())
+    theirs = broadcast_if_small(places, docs.withColumnRenamed("doc_id", "other"), "other").groupBy("other", "there", "forward").agg(beside("there").alias("theirs"))
+    ours = broadcast_if_small(ends, docs, "doc_id").groupBy(*ends.columns).agg(beside("at").alias("ours"))
+    sides = ours.join(theirs, ["other", "there", "forward"]).groupBy("doc_id").agg(F.collect_list(F.struct("forward", "at", "ours", "theirs")).alias("sides"))
+    runs = removed.select("doc_id", F.transform("r", lambda x: F.struct(x["begin"].alias("begin"), x["end"].alias("end"))).alias("runs"))
+    return scratch.save(runs.join(sides, "doc_id").select("doc_id", "runs", "sides").mapInArrow(_extend, "doc_id long, spans array<struct<begin:long,end:long>>, won long"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Find the paragraphs of every text that repeat an earlier one.
+    """Find the passages of every text that repeat an earlier one.
 
     Earlier means a smaller doc_id, then an earlier place.  Returns one row for
     each row of ``docs`` with a distinct doc_id: ``doc_id``, ``n_paragraphs``,
-    ``n_removed``, ``removed_words``, ``spans`` (begin and end of each removed
-    stretch in bytes of the text) and ``repeats`` (doc_ids that keep the
-    paragraphs removed here, at most the document's own paragraphs).
+    ``n_removed`` (whole paragraphs that go), ``removed_words``, ``spans`` (begin
+    and end of each removed stretch in bytes of the text) and ``repeats``
+    (doc_ids that keep the paragraphs removed here, at most the document's own
+    paragraphs).
 
     The first and last paragraphs of a text are bounded by its ends, not by
     content, and only go together with a neighbour or when they are the whole
@@ -164,46 +238,48 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kinds = "doc_id long, begin long, end long, words long, opening boolean, closing boolean, content long, keys array<long>"
     found = scratch.save(docs.where("doc_id is not null").mapInArrow(_paragraphs, kinds))
 
-    # Equal paragraphs are one node; a key links its nodes to the first of them.
-    place = F.struct("doc_id", "begin", "end")
-    by_key = Window.partitionBy("key").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    listed = found.where(F.col("words") > REACH).select("content", "keys").dropDuplicates(["content"]).select("content", F.explode("keys").alias("key"))
-    near = listed.select(F.first("content").over(by_key).alias("a"), F.col("content").alias("b")).where("a <> b")
-    groups = connected_components(scratch, near).select(F.col("node").alias("content"), F.col("component").alias("group"))
-    examples = found.join(groups, "content").groupBy("content", "group").agg(F.min(place).alias("at"))
-    examples = scratch.save(examples.select("content", "group", "at.*"))
-
-    # Large groups are compared in pairs of blocks, small ones several at once.
-    several = F.lit(examples.count() // SMALL_GROUPS + 1)
-    sizes = examples.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    text = _slice(F.col("begin"), F.col("end")).alias("text")
-    texts = broadcast_if_small(examples, docs, "doc_id").select("content", "group", text).dropDuplicates(["content"])
-    placed = texts.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+    # Equal paragraphs are one node.  Only keys that several of them have matter.
+    banded = scratch.save(found.where(F.col("words") > REACH).select("content", "keys").dropDuplicates(["content"]))
+    banded = banded.select("content", F.explode("keys").alias("key"))
+    keys = scratch.save(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    members = scratch.save(broadcast_if_small(keys, banded, "key"))
+    contents = scratch.save(members.select("content").distinct())
+    places = broadcast_if_small(contents, found.select("content", "doc_id", "begin", "end"), "content")
+    examples = scratch.save(places.groupBy("content").agg(F.min(F.struct("doc_id", "begin", "end")).alias("at")).select("content", "at.*"))
+    texts = broadcast_if_small(examples, docs, "doc_id").select("content", _slice(F.col("begin"), F.col("end")).alias("text")).dropDuplicates(["content"])
+
+    # The members of a key are compared with each other, in pairs of blocks
+    # where there are many, and several small keys at once.
+    several = F.lit(members.count() // TOGETHER + 1)
+    placed = members.join(texts, "content").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    together = F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), several))
-    placed = placed.select("content", "text", together.alias("group"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    classes = connected_components(scratch, placed.groupBy("group", "i", "j").applyInPandas(_similar, "a long, b long"))
+    together = F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), several))
+    placed = placed.select("content", "text", together.alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    classes = connected_components(scratch, placed.groupBy("key", "i", "j").applyInPandas(_similar, "a long, b long"))
 
     # The earliest paragraph of each class stays.
     labelled = found.drop("keys").join(classes, found.content == classes.node, "left").withColumn("class", F.coalesce("component", "content"))
     labelled = scratch.save(labelled.select("doc_id", "begin", "end", "words", "opening", "closing", "class"))
-    kept = labelled.where(F.col("words") > REACH).groupBy("class").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    repeats = labelled.join(kept, "class", "left").withColumn("gone", (F.col("words") > REACH) & F.col("kept").isNotNull() & (F.struct("doc_id", "begin") != F.col("kept")))
-    repeats = repeats.select("doc_id", F.struct("begin", "end", "words", "opening", "closing", F.coalesce("gone", F.lit(False)).alias("gone"), F.col("kept.doc_id").alias("source")).alias("p"))
+    place = F.struct("doc_id", "begin", "end")
+    kept = labelled.where(F.col("words") > REACH).groupBy("class").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    repeats = labelled.join(kept, "class", "left").withColumn("gone", (F.col("words") > REACH) & F.col("kept").isNotNull() & (place != F.col("kept")))
+    repeats = repeats.select("doc_id", F.struct("begin", "end", "words", "opening", "closing", F.coalesce("gone", F.lit(False)).alias("gone"), "kept").alias("p"))
     listed = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_list("p")).alias("p"))
 
     def removed(x, i):
         before, after = F.coalesce(F.get("p", i - 1)["gone"], F.lit(False)), F.coalesce(F.get("p", i + 1)["gone"], F.lit(False))
         return x["gone"] & ((~x["opening"] & ~x["closing"]) | (x["opening"] & x["closing"]) | (x["opening"] & after) | (x["closing"] & before))
 
-    listed = listed.withColumn("r", F.filter("p", removed))
-    result = listed.select(
+    listed = scratch.save(listed.select("doc_id", F.size("p").cast("long").alias("n_paragraphs"), F.filter("p", removed).alias("r")))
+    ends = _true_ends(scratch, docs, listed.where(F.size("r") > 0).select("doc_id", "r"))
+    result = listed.join(ends, "doc_id", "left").select(
         "doc_id",
-        F.size("p").cast("long").alias("n_paragraphs"),
+        "n_paragraphs",
         F.size("r").cast("long").alias("n_removed"),
-        F.aggregate("r", F.lit(0).cast("long"), lambda total, x: total + x["words"]).alias("removed_words"),
-        F.transform("r", lambda x: F.struct(x["begin"].alias("begin"), x["end"].alias("end"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.transform("r", lambda x: x["source"]))).alias("repeats"),
+        F.aggregate("r", F.coalesce("won", F.lit(0).cast("long")), lambda total, x: total + x["words"]).alias("removed_words"),
+        "spans",
+        F.array_sort(F.array_distinct(F.transform("r", lambda x: x["kept"]["doc_id"]))).alias("repeats"),
     )
     zero, none = F.lit(0).cast("long"), F.array()
     full = docs.select("doc_id").join(result, "doc_id", "left")

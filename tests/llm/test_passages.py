@@ -30,7 +30,7 @@ def test_pasted_passages_are_found_and_clean_texts_stay(spark):
     first = {i // 2 % 20: i for i in range(199, 0, -2)}
     for i in range(200):
         if i % 2 and i != first[i // 2 % 20]:
-            assert got[i].repeats[0] == first[i // 2 % 20] and all(j % 40 == i % 40 for j in got[i].repeats) and 15 <= got[i].removed_words <= 70, i
+            assert got[i].repeats[0] == first[i // 2 % 20] and all(j % 40 == i % 40 for j in got[i].repeats) and 55 <= got[i].removed_words <= 70, i
         else:
             assert got[i].n_removed == 0 and got[i].repeats == [], i
     # Only stretches of a few words at the ends of copies may stay.
@@ -78,13 +78,44 @@ def test_near_copies_are_found_among_less_similar_variants(spark, monkeypatch):
         assert removed[2:] == [removed[2], removed[2] + 1] * 39
 
 
-def test_similar_sets_have_a_key_in_common():
-    rng = np.random.default_rng(9)
-    for size in [*range(1, 30), *range(48, 90), 300]:
-        for _ in range(10):
-            union = rng.integers(0, 1 << 63, size, dtype=np.uint64)
-            apart = size * (100 - passages.PERCENT) // 100
-            left = rng.integers(0, apart + 1)
-            a, b = union[left:], np.append(union[:left], union[apart:])
-            keys, owner = passages._choices(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2)
-            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size, size
+def test_edited_passages_are_found_to_their_ends(spark):
+    """Passages of 60 words pasted with 0, 1 or 2 words replaced; nine tenths of
+    their words must go, and at most a few beside them."""
+    rng = random.Random(7)
+    pool, rows, planted = [prose(rng, 60) for _ in range(150)], [], {}
+    for i in range(600):
+        words, passage, at = prose(rng, 120), list(pool[i % 150]), rng.randrange(121)
+        edits = i // 150 % 3 if i >= 150 else 0
+        for place in rng.sample(range(60), edits):
+            passage[place] = "".join(rng.choices("aeiounst", k=12))
+        before = " ".join(words[:at])
+        text = " ".join([*words[:at], *passage, *words[at:]])
+        begin = len(before.encode()) + (at > 0)
+        rows.append((i, text, None))
+        planted[i] = (edits, begin, begin + len(" ".join(passage).encode()))
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    caught, beside = {0: [], 1: [], 2: []}, 0
+    for i, (edits, begin, end) in planted.items():
+        inside = sum(max(0, min(end, s.end) - max(begin, s.begin)) for s in found[i].spans)
+        beside += sum(s.end - s.begin for s in found[i].spans) - inside
+        text = rows[i][1].encode()
+        assert found[i].removed_words == sum(len(text[s.begin : s.end].split()) for s in found[i].spans)
+        if i >= 150:
+            caught[edits].append(inside / (end - begin))
+        else:
+            assert inside == 0
+    recall = {edits: sum(shares) / len(shares) for edits, shares in caught.items()}
+    assert min(recall.values()) >= 0.9, recall
+    assert beside <= 5 * len(rows)
+
+
+def test_similar_paragraphs_meet_in_a_band():
+    rng, met = np.random.default_rng(9), []
+    for size in (9, 20, 300):
+        for _ in range(1000):  # two sets that share four fifths of their union
+            union = rng.integers(0, 1 << 63, size * 10 // 9, dtype=np.uint64)
+            apart = len(union) // 5
+            a, b = union[apart // 2 :], np.append(union[: apart // 2], union[apart:])
+            keys, _ = passages._bands(np.array([0, len(a)]), np.array([len(a), len(b)]), np.concatenate([a, b]))
+            met.append(bool((keys[: passages.BANDS] == keys[passages.BANDS :]).any()))
+    assert np.mean(met) > 0.98
