@@ -239,10 +239,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = scratch.save(docs.where("doc_id is not null").mapInArrow(_paragraphs, kinds))
 
     # Equal paragraphs are one node.  Only keys that several of them have matter.
-    banded = scratch.save(found.where(F.col("words") > REACH).select("content", "keys").dropDuplicates(["content"]))
-    banded = banded.select("content", F.explode("keys").alias("key"))
+    distinct = scratch.save(found.where(F.col("words") > REACH).select("content", "keys").dropDuplicates(["content"]))
+    banded = distinct.select("content", F.explode("keys").alias("key"))
     keys = scratch.save(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = scratch.save(broadcast_if_small(keys, banded, "key"))
+    scratch.drop(distinct)
     contents = scratch.save(members.select("content").distinct())
     places = broadcast_if_small(contents, found.select("content", "doc_id", "begin", "end"), "content")
     examples = scratch.save(places.groupBy("content").agg(F.min(F.struct("doc_id", "begin", "end")).alias("at")).select("content", "at.*"))
@@ -257,10 +258,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     together = F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), several))
     placed = placed.select("content", "text", together.alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     classes = connected_components(scratch, placed.groupBy("key", "i", "j").applyInPandas(_similar, "a long, b long"))
+    for done in (keys, members, contents, examples):
+        scratch.drop(done)
 
     # The earliest paragraph of each class stays.
     labelled = found.drop("keys").join(classes, found.content == classes.node, "left").withColumn("class", F.coalesce("component", "content"))
     labelled = scratch.save(labelled.select("doc_id", "begin", "end", "words", "opening", "closing", "class"))
+    scratch.drop(found)
     place = F.struct("doc_id", "begin", "end")
     kept = labelled.where(F.col("words") > REACH).groupBy("class").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
     repeats = labelled.join(kept, "class", "left").withColumn("gone", (F.col("words") > REACH) & F.col("kept").isNotNull() & (place != F.col("kept")))
@@ -272,6 +276,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return x["gone"] & ((~x["opening"] & ~x["closing"]) | (x["opening"] & x["closing"]) | (x["opening"] & after) | (x["closing"] & before))
 
     listed = scratch.save(listed.select("doc_id", F.size("p").cast("long").alias("n_paragraphs"), F.filter("p", removed).alias("r")))
+    scratch.drop(labelled)
     ends = _true_ends(scratch, docs, listed.where(F.size("r") > 0).select("doc_id", "r"))
     result = listed.join(ends, "doc_id", "left").select(
         "doc_id",
