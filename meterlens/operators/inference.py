@@ -111,9 +111,12 @@ def bootstrap_band(rows: DataFrame, line: DataFrame, x: str, y: str, key: list[s
     fits = fits.where(spread > 1e-9 * n * sxx).withColumn("slope", (n * sxy - sx * sy) / spread)
     fits = fits.select("slope", ((sy - F.col("slope") * sx) / n / SCALE).alias("start"))
 
-    total = groups.agg(F.sum("n").alias("rows"))
-    refits = fits.agg(F.collect_list(F.struct("slope", "start")).alias("fits"))  # one row for each redraw
-    points = line.join(F.broadcast(total.join(refits)))
+    # All points, refits and group sizes meet in one row; none of them grows with the data.
+    parts = line.select(F.struct("point", "x", "ajuste").alias("p"))
+    parts = parts.unionByName(fits.select(F.struct("slope", "start").alias("fit")), allowMissingColumns=True)
+    parts = parts.unionByName(groups.select(F.col("n").alias("size")), allowMissingColumns=True)
+    one = parts.agg(F.collect_list("p").alias("p"), F.collect_list("fit").alias("fits"), F.sum("size").alias("rows"))
+    points = one.select("fits", "rows", F.inline("p"))
     tails = [(1 - level) / 2, (1 + level) / 2]
     values = F.array_sort(F.transform("fits", lambda f: f["start"] + f["slope"] * F.col("x")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.numeric import exact, pct_gap, ratio, rounded, rounded_avg, rounded_sum
 from meterlens.functions.stats import varies
+from meterlens.operators.quantiles import exact_quantiles
 
 V = "consommation_clean"
 
@@ -99,7 +100,7 @@ def peer_outliers(intensity: DataFrame, factor: float = 3.0) -> DataFrame:
     """Buildings whose yearly intensity exceeds ``factor`` times the median of
     their building type that year."""
     rated = intensity.where(F.col("type").isNotNull() & F.col("intensite_kwh_m2").isNotNull())
-    medians = rated.groupBy("type", "year").agg(F.median("intensite_kwh_m2").alias("mediane_categorie"))
+    medians = exact_quantiles(rated, ["type", "year"], "intensite_kwh_m2", [0.5]).select("type", "year", F.col("q")[0].alias("mediane_categorie"))
     return (
         rated.join(medians, ["type", "year"])
         .where(F.col("intensite_kwh_m2") > factor * F.col("mediane_categorie"))

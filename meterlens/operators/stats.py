@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.reshape import sql_literal, stack_expr
 from meterlens.functions.stats import line_fit, varies
+from meterlens.operators.quantiles import exact_quantiles
 
 V = "consommation_clean"
 
@@ -180,8 +181,8 @@ def box_stats(df: DataFrame, by=("type_energie", "type"), value: str = V, whis:
     """Box-plot numbers per group: interpolated quartiles, whiskers at the
     furthest values within ``whis`` IQR of the box, and the outlier count.
 
-    Two passes: exact quartiles per group (``percentile`` keeps each group's
-    distinct values), then the fences are joined back to the values.  A value
+    Two passes: exact quartiles per group by counting, then the fences are
+    joined back to the values.  A value
     lies outside the whiskers exactly when it lies outside the fences, so
     whiskers and outliers come from one aggregation.  NULL group values form
     groups of their own.
@@ -190,8 +191,8 @@ def box_stats(df: DataFrame, by=("type_energie", "type"), value: str = V, whis:
     keys = [f"_k{i}" for i in range(len(by))]
     keyed = df.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(value).cast("double").alias("_v"))
     v = F.col("_v")
-    quart = keyed.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q")).select(
-        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediane"), F.col("_q")[2].alias("q3")
+    quart = exact_quantiles(keyed, keys, "_v", (0.25, 0.5, 0.75)).select(
+        *keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("mediane"), F.col("q")[2].alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
