@@ -1,92 +1,121 @@
-"""Removal of lines that repeat, exactly or with one word changed.
+"""Removal of lines that repeat, exactly or with one character changed.
 
 Lines are compared without case and outer blanks.  Two lines are near copies
-when one becomes the other by replacing, inserting or removing one word.  They
-are found by their deletion neighbourhoods: each line lists the hashes of what
-is left when any one of its words is deleted, and near copies have such a
-variant in common (or one is a variant of the other).
+when one becomes the other by replacing, inserting or removing one character,
+however long or short they are.  They are found by their deletion
+neighbourhoods: each line lists the hashes of what is left when any one of its
+characters is deleted, and near copies have such a variant in common (or one is
+a variant of the other).
 
-Variants are only listed for lines that can have a partner.  One edit leaves the
-first or the last half of a line as it was, so a line is settled when no other
-line begins or ends with the same words; longer lines are asked for more words.
+Variants are only listed where a partner can differ.  Each line is cut into
+zones; one edit leaves everything outside one zone as it was.  So only zones
+whose surroundings occur in another line too are searched, and the variants of
+a zone are those of its own characters.
 
 Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.scratch import Scratch, broadcast_if_small
+from meterlens.llm.scratch import BROADCAST_ROWS, Scratch, broadcast_if_small
 
-#: In shorter lines one word is too large a part; only exact copies count.
-MIN_WORDS = 8
-#: How many words at an end are compared.  Each width serves pairs whose longer
-#: line has at least twice as many words.
-END_WORDS = (4, 8, 16)
+#: A line of n characters has 2 zones and one more for each time that this
+#: number fits into the root of n, so that both the hashing of surroundings and
+#: the variants of a zone stay affordable for texts without line breaks.
+ZONE_ROOT = 16
 
 
 def _normal(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def _end_keys(line: Column) -> Column:
-    """Hashes of the first and last words.  A line whose partner may be one
-    word longer and of the next width has the keys of both widths."""
-    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    keys = []
-    for width in END_WORDS:
-        ends = F.array(*(F.xxhash64(F.lit(side * width), F.substring_index(line, " ", side * width)) for side in (1, -1)))
-        fits = n >= max(MIN_WORDS, 2 * width - 1)
-        if width < END_WORDS[-1]:
-            fits &= n < 4 * width
-        keys.append(F.when(fits, ends).otherwise(F.array().cast("array<long>")))
-    return F.concat(*keys)
+def _part(text: str, start: Column | str, end: Column | str) -> Column:
+    """The characters of a column from ``start`` up to ``end``."""
+    start, end = (F.col(at) if isinstance(at, str) else at for at in (start, end))
+    return F.substr(text, start + 1, end - start)
+
+
+def _zones(line: Column) -> Column:
+    """The zones of a line as structs of ``extra``, ``start`` and ``end``.
+
+    Zones follow from the length of the shorter line of a pair.  A line takes
+    part as a pair's shorter line or one of equal length (``extra`` 0), and as
+    the longer line, whose zone holds one more character (``extra`` 1)."""
+    return F.concat(_zones_with(line, 0), _zones_with(line, 1))
+
+
+def _zones_with(line: Column, extra: int) -> Column:
+    n = F.length(line) - extra
+    count = F.floor(F.sqrt(n) / ZONE_ROOT).cast("long") + 2
+
+    def zone(i: Column) -> Column:
+        start, end = F.floor(n * i / count), F.floor(n * (i + 1) / count) + extra
+        return F.struct(F.lit(extra).alias("extra"), start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    zones = F.transform(F.sequence(F.lit(0).cast("long"), count - 1), zone)
+    return F.when(n > 0, zones).otherwise(F.slice(zones, 1, 0))
+
+
+def _surroundings(line: Column) -> Column:
+    """A hash of what lies outside each zone."""
+    return F.transform(
+        _zones(line),
+        lambda z: F.xxhash64(F.length(line) - z["extra"], z["start"], F.substr(line, F.lit(1), z["start"]), F.substr(line, z["end"] + 1)),
+    )
+
+
+def _variants(zone: Column, key: Column, text: Column) -> Column:
+    """Structs of ``side`` and ``variant`` for the characters of a zone.
+
+    Lines of equal length meet on side 0, where the place of the deleted
+    character counts.  Otherwise the whole zone of the shorter line (side 1)
+    meets the longer line's zone without one character (side 2)."""
+    whole, longer = F.lit(-1).cast("long"), zone["extra"] == 1
+    size = zone["end"] - zone["start"]
+
+    def without(i: Column) -> Column:
+        rest = F.concat(F.substr(text, F.lit(1), i), F.substr(text, i + 2))
+        return F.struct(F.when(longer, 2).otherwise(0).alias("side"), F.xxhash64(key, F.when(longer, whole).otherwise(i.cast("long")), rest).alias("variant"))
+
+    full = F.array(F.struct(F.lit(1).alias("side"), F.xxhash64(key, whole, text).alias("variant")))
+    deleted = F.transform(F.filter(F.sequence(F.lit(0), size), lambda i: i < size), without)
+    return F.when(longer, deleted).otherwise(F.concat(deleted, full))
 
 
 def _near_copies(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines (``line``) that are near copies of an earlier one."""
-    ends = distinct.select("line", "first", F.explode("ends").alias("key"))
-    shared = scratch.save(ends.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    met = broadcast_if_small(shared, ends, "key").select("line", "first.doc_id", "first.row", "first.pos").distinct()
+    around = distinct.select("line", "first", F.posexplode("around").alias("at", "key"))
+    shared = scratch.save(around.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    met = broadcast_if_small(shared, around, "key").groupBy("line", "first").agg(F.collect_list(F.struct("at", "key")).alias("open"))
     # Numbers in the order of the lines' first places stand for the lines from here on.
-    places = scratch.save(met.orderBy("doc_id", "row", "pos").withColumn("id", F.monotonically_increasing_id()))
+    places = scratch.save(scratch.save(met).orderBy("first").select("line", "first.*", "open", F.monotonically_increasing_id().alias("id")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("row"), F.split("text", "\n").alias("lines"))
-    found = broadcast_if_small(places.drop("line"), texts, ["doc_id", "row"]).select("id", _normal(F.element_at("lines", F.col("pos") + 1)).alias("text"))
-    found = scratch.save(found.dropDuplicates(["id"])).withColumn("words", F.split("text", " ")).drop("text")
-
-    # A line is the exclusive or of its words' hashes, each taken with its
-    # position, so that all its variants follow from running values.
-    word = found.repartition("id").select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    word = word.select("id", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
-    line = Window.partitionBy("id").orderBy("i")
-    so_far, whole = line.rowsBetween(Window.unboundedPreceding, Window.currentRow), line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rest = F.expr("bit_xor(moved)").over(whole).bitwiseXOR(F.expr("bit_xor(moved)").over(so_far))
-    word = word.select("id", "n", "i", "here", F.expr("bit_xor(here)").over(so_far).alias("upto"), rest.alias("rest"))
-    shorter = F.struct((F.col("n") - 1).alias("n"), "i", F.col("upto").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("rest")).alias("variant"))
-    full = F.struct("n", F.lit(-1).alias("i"), F.col("upto").alias("variant"))
-    listed = F.when(F.col("i") == F.col("n") - 1, F.array(shorter, full)).otherwise(F.array(shorter))
-    variants = word.select("id", F.explode(listed).alias("v")).select("id", "v.n", "v.i", "v.variant")
-
-    # In a group of equal variants, all that lack the same position are near
-    # copies of each other, and all are near copies of the full line among them.
-    group = Window.partitionBy("n", "variant").orderBy("i", "id")
-    before, everything = group.rowsBetween(Window.unboundedPreceding, Window.currentRow), group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own = F.struct("id", "i")
-    first_alike = -F.max(F.struct("i", (-F.col("id")).alias("id"))).over(before)["id"]
-    partner = F.when(F.col("i") < 0, F.min(F.when(F.col("i") >= 0, own)).over(everything)).otherwise(
-        F.least(F.struct(first_alike.alias("id"), "i"), F.min(F.when(F.col("i") < 0, own)).over(before))
+    wanted = places.select("id", F.col("doc_id").alias("at_doc"), F.col("row").alias("at_row"), "pos")
+    same_row = F.col("doc_id").eqNullSafe(F.col("at_doc")) & (F.col("row") == F.col("at_row"))
+    found = (F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted).join(texts, same_row)
+    found = scratch.save(found.select("id", _normal(F.element_at("lines", F.col("pos") + 1)).alias("text")).dropDuplicates(["id"]))
+
+    zone = found.join(places.select("id", F.explode("open").alias("o")), "id").select("id", "o.at", "o.key", "text", F.element_at(_zones(F.col("text")), F.col("o.at") + 1).alias("zone"))
+    # Written out, so that the zone's text is cut once and not for each variant.
+    zone = scratch.save(zone.select("id", "at", "key", "zone", _part("text", "zone.start", "zone.end").alias("text")))
+    variants = zone.select("id", "at", F.explode(_variants(F.col("zone"), F.col("key"), F.col("text"))).alias("v"))
+    variants = scratch.save(variants.select("id", "at", "v.side", "v.variant"))
+
+    # Each line only asks for the earliest one that it meets.
+    earliest = variants.groupBy("variant", ((3 - F.col("side")) % 3).alias("side")).agg(F.min("id").alias("other"))
+    pairs = variants.join(earliest, ["variant", "side"]).where("other < id").select("id", "at", "other").distinct()
+    near = pairs.join(zone.select("id", "at", "zone"), ["id", "at"]).join(found, "id")
+    near = near.join(found.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
+    near = near.select("id", "text", "other_text", "zone.start", "zone.end", (F.length("other_text") - F.length("text") + F.col("zone.end")).alias("other_end"))
+    # The distance takes the square of the length, so it is asked of the zones only.
+    same_around = (_part("text", F.lit(0), "start") == _part("other_text", F.lit(0), "start")) & (
+        _part("text", "end", F.length("text")) == _part("other_text", "other_end", F.length("other_text"))
     )
-    pairs = variants.select("id", "i", partner.alias("partner")).where("partner.id < id")
-    pairs = pairs.select("id", "i", F.col("partner.id").alias("other"), F.col("partner.i").alias("other_i"))
-
-    def without(words: str, i: str) -> Column:
-        return F.filter(F.col(words), lambda _, at: at != F.col(i))
-
-    near = pairs.join(found, "id").join(found.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
-    near = near.where(without("words", "i") == without("other_words", "other_i")).select("id").distinct()
-    return places.join(near, "id").select("line")
+    near = near.where(same_around & (F.levenshtein(_part("text", "start", "end"), _part("other_text", "start", "other_end"), 1) == 1))
+    return places.join(near.select("id").distinct(), "id").select("line")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -94,9 +123,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id, then an earlier line.  A line goes when an
     equal line is earlier, or when the first line with its wording is a near
-    copy of an earlier line, whether or not that one stays.  Lines of fewer
-    than ``MIN_WORDS`` words only count as copies when they are equal, and
-    blank lines always stay.
+    copy of an earlier line, whether or not that one stays.  Near copies are
+    one character apart at any length.  Blank lines always stay.
 
     Returns the columns of ``docs`` with the remaining lines in ``text``, and
     ``n_lines`` and ``n_removed``, which replace columns of those names.  Null
@@ -108,9 +136,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("text").alias("row")
     lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).where("trim(text) <> ''").withColumn("text", _normal("text"))
-    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _end_keys(F.col("text")).alias("ends"))
+    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _surroundings(F.col("text")).alias("around"))
     lines = scratch.save(lines)
-    distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("ends").alias("ends"), F.count("*").alias("copies")))
+    distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("around").alias("around"), F.count("*").alias("copies")))
     near = scratch.save(_near_copies(scratch, docs, distinct).withColumn("near", F.lit(True)))
 
     marked = broadcast_if_small(near, distinct.select("line", "first", "copies"), "line", "left")

@@ -2,17 +2,21 @@
 
 import random
 
-from meterlens.llm.line_dedup import MIN_WORDS, dedup_lines
+from meterlens.llm.line_dedup import dedup_lines
 
 SCHEMA = "doc_id long, text string, n_lines string"
 
 
 def near(a, b):
-    if len(a) > len(b):
-        a, b = b, a
-    if len(a) < MIN_WORDS or len(b) - len(a) > 1:
+    """Whether the Levenshtein distance is 1."""
+    if abs(len(a) - len(b)) > 1:
         return False
-    return any(b[:i] + b[i + 1 :] == (a if len(a) < len(b) else a[:i] + a[i + 1 :]) for i in range(len(b)))
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1] == 1
 
 
 def brute(rows):
@@ -25,7 +29,7 @@ def brute(rows):
                 kept.append(line)
                 continue
             if key not in seen:
-                if not any(near(key.split(" "), k.split(" ")) for k in seen):
+                if not any(near(key, k) for k in seen):
                     kept.append(line)
                 seen[key] = 1
         out.append((doc_id, "\n".join(kept), text.count("\n") + 1 if text else 0))
@@ -34,27 +38,29 @@ def brute(rows):
 
 def test_equals_brute_force(spark):
     rng, pool = random.Random(4), []
-    for _ in range(60):
-        pool.append([rng.choice("abcde") * rng.randrange(1, 3) for _ in range(rng.randrange(1, 40))])
+    for n in [*range(1, 30), *range(30, 400, 25), 1100]:
+        pool.append("".join(rng.choice("abcdé ") for _ in range(n)).strip() or "x")
     rows = []
-    for i in range(80):
+    for i in range(90):
         lines = []
-        for _ in range(rng.randrange(0, 8)):
-            words = list(rng.choice(pool))
-            edit, at = rng.randrange(5), rng.randrange(len(words))
-            if edit == 1:
-                words[at] = rng.choice("XYZ")
-            elif edit == 2:
-                words.insert(at, rng.choice("xyz"))
-            elif edit == 3:
-                del words[at]
-            lines.append(" ".join(words) + " " * rng.randrange(2))
-        rows.append((i * 7 % 80, "\n".join(lines)))
-    rows.append((90, "word " * 9000 + "\n" + "word " * 9001))
+        for _ in range(rng.randrange(0, 7)):
+            line = list(rng.choice(pool))
+            for _ in range(rng.choice([0, 1, 1, 2])):
+                at = rng.randrange(len(line) + 1)
+                line[at : at + rng.randrange(2)] = rng.choice(["", "a", "Z", "ж", "𝒳"])
+            lines.append("".join(line) + " " * rng.randrange(2))
+        rows.append((i * 7 % 90, "\n".join(lines)))
     got = dedup_lines(spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)).orderBy("doc_id").collect()
     assert [(r.doc_id, r.text, r.n_lines) for r in got] == brute(rows)
 
 
+def test_short_and_very_long_lines(spark):
+    long = "word " * 40000
+    rows = [(1, "ab\nba\nabc\nxbc\nq"), (2, long + "end"), (3, long + "and"), (4, "x" + long + "end"), (5, long + "or end")]
+    got = dedup_lines(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["ab\nba\nq", long + "end", "", "", long + "or end"]
+
+
 def test_odd_rows(spark):
     rows = [(2, None, None), (1, "", None), (None, "a line", None), (3, "a line\n\nb", None), (3, "a line\n\nb", None), (3, "b\nc", None)]
     got = sorted((str(r.doc_id), str(r.text), r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect())
