@@ -104,3 +104,36 @@ def tariff_change_impact(enriched: DataFrame, tariffs: DataFrame) -> DataFrame:
         (used * (new - old)).alias("surcout"),
         (ratio(used * (new - old), used * old) * 100.0).alias("surcout_pct"),
     )
+
+
+def corrective_actions(buildings: DataFrame, silent: DataFrame, outsized: DataFrame, unexplained: DataFrame, costs: DataFrame) -> DataFrame:
+    """One work list for building managers, costliest buildings first.
+
+    ``silent`` holds meters without readings (action ``compteur``),
+    ``outsized`` buildings far above their peers (``audit``) and
+    ``unexplained`` readings that weather does not explain (``releves``).
+    ``mesure`` says how many there are, or how many times the peers' median is
+    reached.  All actions of a building share its rank; buildings without a
+    known cost come last.
+
+    Buildings are ranked within ranges of cost, whose sizes are then added up,
+    so no task sorts all of them.
+    """
+    found = [
+        silent.groupBy("batiment_id").agg(F.lit("compteur").alias("action"), F.count("*").cast("double").alias("mesure")),
+        outsized.groupBy("batiment_id").agg(F.lit("audit").alias("action"), F.max("ratio").alias("mesure")),
+        unexplained.groupBy("batiment_id").agg(F.lit("releves").alias("action"), F.count("*").cast("double").alias("mesure")),
+    ]
+    actions = found[0].unionByName(found[1]).unionByName(found[2])
+    listed = buildings.select("batiment_id", "nom", "commune").join(actions, "batiment_id")
+    listed = listed.groupBy("batiment_id", "nom", "commune").agg(F.collect_list(F.struct("action", "mesure")).alias("_actions"))
+    listed = listed.join(costs.select("batiment_id", "cout_total"), "batiment_id", "left")
+
+    order = [F.col("cout_total").desc_nulls_last(), F.col("batiment_id")]
+    ranges = listed.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    ranked = ranges.join(F.broadcast(sizes.select("_range", before.alias("_before"))), "_range")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = ranked.withColumn("rang", (F.col("_before") + place).cast("int")).withColumn("_action", F.explode("_actions"))
+    return ranked.select("rang", "batiment_id", "nom", "commune", "_action.action", "_action.mesure", "cout_total")

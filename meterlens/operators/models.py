@@ -9,7 +9,7 @@ cluster normalised hour-by-weekday curves with Spark ML's k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.numeric import ratio
@@ -106,6 +106,42 @@ def weather_adjusted_anomalies(enriched: DataFrame, model: DataFrame, z: float =
     return model_residuals(enriched, model).where(F.abs("score") > z)
 
 
+def weather_adjusted_savings(enriched: DataFrame, first: int = 2023, second: int = 2024) -> DataFrame:
+    """What each building saved in the second year against what its behaviour
+    of the first year predicts for the second year's weather and hours.
+
+    The model is linear, so its prediction for a year follows from the sums of
+    the regressors; readings are reduced to one row per series before the
+    coefficients are joined.  Savings in money value each reading's saving at
+    its own tariff.  Series without a usable model have NULL savings.
+    """
+    keys = ["batiment_id", "type_energie"]
+    rows = enriched.where(F.col("temperature_c").isNotNull())
+    model = expected_consumption_model(rows.where(F.col("year") == first)).withColumnRenamed("n", "_n")
+    price = F.col("tarif_unitaire")
+    parts = {"one": F.when(F.col(V).isNotNull(), 1.0), "t": F.col("temperature_c"), "o": working_hours(), "y": F.col(V)}
+    sums = [F.sum(part).alias(f"_{name}") for name, part in parts.items()]
+    sums += [F.sum(part * price).alias(f"_cost_{name}") for name, part in parts.items()]
+    totals = rows.where(F.col("year") == second).groupBy(*keys).agg(F.count("*").alias(f"n_{second}"), *sums)
+
+    def predicted(prefix: str) -> Column:
+        terms = {"constante": "one", "coef_temperature": "t", "coef_ouvre": "o"}
+        return sum((F.col(c) * F.col(prefix + part) for c, part in terms.items()), F.lit(0.0))
+
+    expected = predicted("_")
+    saved = expected - F.col("_y")
+    return totals.join(model, keys, "left").select(
+        *keys,
+        F.coalesce("_n", F.lit(0)).cast("long").alias(f"n_{first}"),
+        f"n_{second}",
+        F.col("_y").alias(f"consommation_{second}"),
+        expected.alias(f"attendue_{second}"),
+        saved.alias("economie"),
+        F.when(expected > 0, saved / expected * 100.0).alias("economie_pct"),
+        (predicted("_cost_") - F.col("_cost_y")).alias("economie_cout"),
+    )
+
+
 def consumption_shifts(residuals: DataFrame, least_days: int = 7) -> DataFrame:
     """The date on which each series changed its level most, weather set aside.
 

@@ -452,6 +452,22 @@ def consumption_shifts(spark: SparkSession, base: str) -> DataFrame:
     return models.consumption_shifts(models.model_residuals(e, models.expected_consumption_model(e)))
 
 
+def weather_adjusted_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Energy and money saved in 2024 against the behaviour of 2023."""
+    read = ["batiment_id", "type_energie", "year", "weekday", "hour", "temperature_c", "consommation_clean", "tarif_unitaire"]
+    return models.weather_adjusted_savings(_rows_twice(spark, base, read))
+
+
+def corrective_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked work list: silent meters, outsized buildings, unexplained readings."""
+    read = ["batiment_id", "type_energie", "timestamp_parsed", "weekday", "hour", "temperature_c", "consommation_clean", "cout_instantane"]
+    e = _rows_twice(spark, base, read)
+    unexplained = models.weather_adjusted_anomalies(e, models.expected_consumption_model(e))
+    return followup.corrective_actions(
+        _tables(spark, base).buildings, inactive_buildings(spark, base), peer_outliers(spark, base), unexplained, kpis.building_costs(e)
+    )
+
+
 def weather_response_lag(spark: SparkSession, base: str) -> DataFrame:
     """How many hours each building's gas use trails the temperature."""
     t = _tables(spark, base)

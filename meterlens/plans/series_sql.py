@@ -1,7 +1,18 @@
 """Reference SQL (DuckDB dialect) for rejected readings, repaired series and
 changes over time, over the same views as ``reference_sql``."""
 
-from meterlens.plans.reference_sql import _MODEL_ROWS, _PARSED_READINGS, CLEAN_READINGS_SQL, CLEAN_WEATHER_SQL, EXPECTED_CONSUMPTION_MODEL_SQL
+from meterlens.plans.reference_sql import (
+    _MODEL_ROWS,
+    _PARSED_READINGS,
+    BUILDING_COSTS_SQL,
+    CLEAN_READINGS_SQL,
+    CLEAN_WEATHER_SQL,
+    ENRICH_READINGS_SQL,
+    EXPECTED_CONSUMPTION_MODEL_SQL,
+    INACTIVE_BUILDINGS_SQL,
+    PEER_OUTLIERS_SQL,
+    WEATHER_ADJUSTED_ANOMALIES_SQL,
+)
 
 REJECTED_READINGS_SQL = f"""
 WITH judged AS (
@@ -77,6 +88,30 @@ SELECT batiment_id, type_energie, date_rupture, niveau_avant, niveau_apres, nive
 FROM best WHERE rang = 1
 """
 
+WEATHER_ADJUSTED_SAVINGS_SQL = f"""
+WITH r AS (
+  SELECT batiment_id, type_energie, year, consommation_clean AS y, temperature_c AS t, tarif_unitaire AS price,
+    CASE WHEN weekday BETWEEN 0 AND 4 AND hour BETWEEN 8 AND 18 THEN 1.0 ELSE 0.0 END AS o
+  FROM ({ENRICH_READINGS_SQL}) WHERE temperature_c IS NOT NULL),
+m AS ({EXPECTED_CONSUMPTION_MODEL_SQL.replace(f"({_MODEL_ROWS})", "(SELECT * FROM r WHERE year = 2023)")}),
+e AS (
+  SELECT r.*, coalesce(m.n, 0) AS n, m.constante + m.coef_temperature * t + m.coef_ouvre * o AS expected
+  FROM r LEFT JOIN m USING (batiment_id, type_energie) WHERE year = 2024)
+SELECT batiment_id, type_energie, max(n) AS n_2023, count(*) AS n_2024, sum(y) AS consommation_2024, sum(expected) AS attendue_2024,
+  sum(expected) - sum(y) AS economie, CASE WHEN sum(expected) > 0 THEN (sum(expected) - sum(y)) / sum(expected) * 100 END AS economie_pct,
+  sum((expected - y) * price) AS economie_cout
+FROM e GROUP BY ALL
+"""
+
+CORRECTIVE_ACTIONS_SQL = f"""
+WITH found AS (
+  SELECT batiment_id, 'compteur' AS action, CAST(count(*) AS DOUBLE) AS mesure FROM ({INACTIVE_BUILDINGS_SQL}) GROUP BY batiment_id
+  UNION ALL SELECT batiment_id, 'audit', max(ratio) FROM ({PEER_OUTLIERS_SQL}) GROUP BY batiment_id
+  UNION ALL SELECT batiment_id, 'releves', count(*) FROM ({WEATHER_ADJUSTED_ANOMALIES_SQL}) GROUP BY batiment_id)
+SELECT dense_rank() OVER (ORDER BY cout_total DESC NULLS LAST, batiment_id) AS rang, batiment_id, nom, commune, action, mesure, cout_total
+FROM batiments JOIN found USING (batiment_id) LEFT JOIN ({BUILDING_COSTS_SQL}) USING (batiment_id)
+"""
+
 WEATHER_RESPONSE_LAG_SQL = f"""
 WITH gas AS (
   SELECT batiment_id, commune, date_trunc('hour', timestamp_parsed) AS h, sum(consommation_clean) AS g

@@ -22,6 +22,8 @@ CASES = [
     ("complete_hourly_readings", q.complete_hourly_readings, ref.COMPLETE_HOURLY_READINGS_SQL, [*METER, "heure"]),
     ("stuck_meters", q.stuck_meters, ref.STUCK_METERS_SQL, [*METER, "debut"]),
     ("consumption_shifts", q.consumption_shifts, ref.CONSUMPTION_SHIFTS_SQL, METER),
+    ("weather_adjusted_savings", q.weather_adjusted_savings, ref.WEATHER_ADJUSTED_SAVINGS_SQL, METER),
+    ("corrective_actions", q.corrective_actions, ref.CORRECTIVE_ACTIONS_SQL, ["batiment_id", "action"]),
     ("weather_response_lag", q.weather_response_lag, ref.WEATHER_RESPONSE_LAG_SQL, ["batiment_id"]),
 ]
 
@@ -122,3 +124,19 @@ def test_forecast_laws(spark, sf0001):
     found = q.consumption_forecast(spark, sf0001)
     bad = found.where(F.col("prevision").isNull() | F.isnan("prevision") | (F.col("prevision") < 0) | (F.col("erreur") > F.col("erreur_reference")))
     assert found.count() % 31 == 0 and bad.count() == 0
+
+
+def test_savings_against_last_years_behaviour(spark):
+    """Made-up readings: use follows temperature and working hours, then falls by 2 an hour."""
+    rows = []
+    for year in (2023, 2024):
+        for i in range(60):
+            t, hour = float(i % 13), i % 24
+            use = 40 - 1.5 * t + (5 if 8 <= hour <= 18 else 0) - (2 if year == 2024 else 0)
+            rows.append(("B1", "gaz", year, 0, hour, t, use, 0.5 if i < 10 else None))
+    rows += [("B2", "gaz", 2024, 0, 9, 3.0, 7.0, None), ("B3", "gaz", 2023, 0, 9, 3.0, 7.0, 0.5), ("B2", "gaz", 2024, 0, 9, None, 7.0, 0.5)]
+    schema = "batiment_id string, type_energie string, year int, weekday int, hour int, temperature_c double, consommation_clean double, tarif_unitaire double"
+    got = {r.batiment_id: r for r in models.weather_adjusted_savings(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {"B1", "B2"} and (got["B1"].n_2023, got["B1"].n_2024) == (60, 60)
+    assert got["B1"].economie == pytest.approx(120) and got["B1"].economie_cout == pytest.approx(10)
+    assert tuple(got["B2"])[2:] == (0, 1, 7.0, None, None, None, None)
