@@ -38,17 +38,17 @@ def _part(text: str, start: Column | str, end: Column | str) -> Column:
     return F.substr(text, start + 1, end - start)
 
 
-def _zones(line: Column) -> Column:
+def _zones(length: Column) -> Column:
     """The zones of a line as structs of ``extra``, ``start`` and ``end``.
 
     Zones follow from the length of the shorter line of a pair.  A line takes
     part as a pair's shorter line or one of equal length (``extra`` 0), and as
     the longer line, whose zone holds one more character (``extra`` 1)."""
-    return F.concat(_zones_with(line, 0), _zones_with(line, 1))
+    return F.concat(_zones_with(length, 0), _zones_with(length, 1))
 
 
-def _zones_with(line: Column, extra: int) -> Column:
-    n = F.length(line) - extra
+def _zones_with(length: Column, extra: int) -> Column:
+    n = length - extra
     count = F.floor(F.sqrt(n) / ZONE_ROOT).cast("long") + 2
 
     def zone(i: Column) -> Column:
@@ -59,11 +59,11 @@ def _zones_with(line: Column, extra: int) -> Column:
     return F.when(n > 0, zones).otherwise(F.slice(zones, 1, 0))
 
 
-def _surroundings(line: Column) -> Column:
+def _surroundings(line: Column, length: Column) -> Column:
     """A hash of what lies outside each zone."""
     return F.transform(
-        _zones(line),
-        lambda z: F.xxhash64(F.length(line) - z["extra"], z["start"], F.substr(line, F.lit(1), z["start"]), F.substr(line, z["end"] + 1)),
+        _zones(length),
+        lambda z: F.xxhash64(length - z["extra"], z["start"], F.substr(line, F.lit(1), z["start"]), F.substr(line, z["end"] + 1)),
     )
 
 
@@ -98,7 +98,7 @@ def _near_copies(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> Data
     found = (F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted).join(texts, same_row)
     found = scratch.save(found.select("id", _normal(F.element_at("lines", F.col("pos") + 1)).alias("text")).dropDuplicates(["id"]))
 
-    zone = found.join(places.select("id", F.explode("open").alias("o")), "id").select("id", "o.at", "o.key", "text", F.element_at(_zones(F.col("text")), F.col("o.at") + 1).alias("zone"))
+    zone = found.join(places.select("id", F.explode("open").alias("o")), "id").select("id", "o.at", "o.key", "text", F.element_at(_zones(F.length("text")), F.col("o.at") + 1).alias("zone"))
     # Written out, so that the zone's text is cut once and not for each variant.
     zone = scratch.save(zone.select("id", "at", "key", "zone", _part("text", "zone.start", "zone.end").alias("text")))
     variants = zone.select("id", "at", F.explode(_variants(F.col("zone"), F.col("key"), F.col("text"))).alias("v"))
@@ -135,8 +135,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("text").alias("row")
-    lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).where("trim(text) <> ''").withColumn("text", _normal("text"))
-    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length")).alias("line"), _surroundings(F.col("text")).alias("around"))
+    lines = docs.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("pos", "text")).where("trim(text) <> ''").withColumn("text", _normal("text")).withColumn("length", F.length("text"))
+    lines = lines.select(F.struct("doc_id", "row", "pos").alias("at"), F.struct(F.xxhash64("text").alias("hash"), "length").alias("line"), _surroundings(F.col("text"), F.col("length")).alias("around"))
     lines = scratch.save(lines)
     distinct = scratch.save(lines.groupBy("line").agg(F.min("at").alias("first"), F.first("around").alias("around"), F.count("*").alias("copies")))
     near = scratch.save(_near_copies(scratch, docs, distinct).withColumn("near", F.lit(True)))
