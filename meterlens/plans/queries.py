@@ -24,8 +24,13 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 
 
 def _rows(spark, base):
-    """Clean readings without the commune, for rollups that do not need it."""
-    return cleaning.clean_reading_rows(_tables(spark, base).readings)
+    """Times and values of clean readings, for rollups that read no more."""
+    return cleaning.clean_reading_values(_tables(spark, base).readings)
+
+
+def _rows_by_commune(spark, base):
+    """The same with the building's commune."""
+    return enrich.attach_commune(_rows(spark, base), _tables(spark, base).buildings)
 
 
 # --- cleaning and enrichment ---------------------------------------------
@@ -41,30 +46,26 @@ def clean_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Enriched readings.  The joined rows are checkpointed once in the
+    """Enriched readings.  The joined rows are kept once under the
     session's checkpoint folder before the group indicators are joined back."""
-    sess.checkpoint_dir(spark)
-    return enrich.add_group_indicators(_rows_once(spark, base), materialize=True)
+    return enrich.add_group_indicators(_rows_once(spark, base, texts=True), materialize=True)
 
 
-def _rows_once(spark: SparkSession, base: str, energy: str | None = None) -> DataFrame:
+def _rows_once(spark: SparkSession, base: str, energy: str | None = None, texts: bool = False) -> DataFrame:
     """Enriched rows without group indicators, for single-pass analyses.
 
     One energy can be chosen before enrichment, so that the filter reaches
     the Parquet scan of the raw readings.
     """
     t = _tables(spark, base)
-    rows = cleaning.clean_reading_rows(t.readings)
-    if energy is not None:
-        rows = rows.where(F.col("type_energie") == energy)
-    return enrich.enrich_rows(rows, weather.clean_weather(t.weather), t.buildings, t.tariffs)
+    raw = t.readings if energy is None else t.readings.where(F.col("type_energie") == energy)
+    return enrich.enrich_raw(raw, weather.clean_weather(t.weather), t.buildings, t.tariffs, texts)
 
 
 def _rows_twice(spark: SparkSession, base: str, columns, energy: str | None = None) -> DataFrame:
     """The named columns of the enriched rows, materialised once for analyses
     that read them in several passes."""
-    sess.checkpoint_dir(spark)
-    return _rows_once(spark, base, energy).select(*columns).checkpoint(eager=True)
+    return sess.materialize(_rows_once(spark, base, energy).select(*columns))
 
 
 # --- reports on raw readings ----------------------------------------------
@@ -144,7 +145,7 @@ def weather_column_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_match_rate(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.weather_match_rate(clean_readings(spark, base), clean_weather(spark, base))
+    return enrich.weather_match_rate(_rows_by_commune(spark, base), clean_weather(spark, base))
 
 
 def tariff_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -155,11 +156,11 @@ def tariff_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def commune_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.commune_monthly(clean_readings(spark, base))
+    return kpis.commune_monthly(_rows_by_commune(spark, base))
 
 
 def approx_commune_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.commune_monthly(clean_readings(spark, base), approx=True)
+    return kpis.commune_monthly(_rows_by_commune(spark, base), approx=True)
 
 
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +181,7 @@ def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def commune_type_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return kpis.commune_type_totals(cleaning.clean_reading_rows(t.readings), t.buildings)
+    return kpis.commune_type_totals(cleaning.clean_reading_values(t.readings), t.buildings)
 
 
 def energy_intensity(spark: SparkSession, base: str) -> DataFrame:
@@ -212,21 +213,22 @@ def meter_gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 def inactive_buildings(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return kpis.inactive_buildings(cleaning.clean_reading_rows(t.readings), t.buildings)
+    return kpis.inactive_buildings(cleaning.clean_reading_values(t.readings), t.buildings)
 
 
 def surface_vs_consumption(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return stats.surface_vs_consumption(cleaning.clean_reading_rows(t.readings), t.buildings)
+    return stats.surface_vs_consumption(cleaning.clean_reading_values(t.readings), t.buildings)
 
 
 def approx_box_stats(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    rows = enrich.join_buildings(cleaning.clean_reading_rows(t.readings), t.buildings, ("type",))
+    rows = enrich.join_buildings(cleaning.clean_reading_values(t.readings), t.buildings, ("type",))
     return stats.approx_box_stats(rows)
 
 
 def load_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    sess.checkpoint_dir(spark)
     return models.load_profile_clusters(_rows(spark, base))
 
 
@@ -379,7 +381,7 @@ def building_baseload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def degree_day_normalised(spark: SparkSession, base: str) -> DataFrame:
-    return followup.degree_day_normalised(clean_readings(spark, base), clean_weather(spark, base))
+    return followup.degree_day_normalised(_rows_by_commune(spark, base), clean_weather(spark, base))
 
 
 def cost_by_commune_month(spark: SparkSession, base: str) -> DataFrame:
@@ -463,15 +465,17 @@ def corrective_actions(spark: SparkSession, base: str) -> DataFrame:
     read = ["batiment_id", "type_energie", "timestamp_parsed", "weekday", "hour", "temperature_c", "consommation_clean", "cout_instantane"]
     e = _rows_twice(spark, base, read)
     unexplained = models.weather_adjusted_anomalies(e, models.expected_consumption_model(e))
-    return followup.corrective_actions(
-        _tables(spark, base).buildings, inactive_buildings(spark, base), peer_outliers(spark, base), unexplained, kpis.building_costs(e)
-    )
+    t = _tables(spark, base)
+    # Silent meters and peers only need yearly sums, which are few and read several times.
+    years = cleaning.clean_reading_rows(t.readings).groupBy("batiment_id", "type_energie", "unite", "year")
+    sums = sess.materialize(years.agg(F.sum("consommation_clean").alias("consommation_clean")))
+    outsized = kpis.peer_outliers(kpis.energy_intensity(sums, t.buildings))
+    return followup.corrective_actions(t.buildings, kpis.inactive_buildings(sums, t.buildings), outsized, unexplained, kpis.building_costs(e))
 
 
 def weather_response_lag(spark: SparkSession, base: str) -> DataFrame:
     """How many hours each building's gas use trails the temperature."""
-    t = _tables(spark, base)
-    return inference.weather_response_lag(cleaning.clean_readings(t.readings, t.buildings), weather.clean_weather(t.weather))
+    return inference.weather_response_lag(_rows_by_commune(spark, base), clean_weather(spark, base))
 
 
 def significant_correlations(spark: SparkSession, base: str) -> DataFrame:
