@@ -207,7 +207,8 @@ def load_profile_clusters(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import vector_to_array
 
-    profiles = load_profiles(clean)
+    # The fit and its results read the curves several times; they are few.
+    profiles = load_profiles(clean).checkpoint(eager=True)
     if not profiles.head(1):  # k-means cannot be fitted on nothing
         columns = "batiment_id string, type_energie string, famille int, taille_famille long, distance_centre double, heure_pic int, part_heures_ouvrees double, nb_creneaux long"
         return clean.sparkSession.createDataFrame([], columns)
