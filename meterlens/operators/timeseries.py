@@ -106,6 +106,12 @@ def hour_gaps(df: DataFrame, by, ts: str) -> DataFrame:
 METER = ("batiment_id", "type_energie")
 
 
+def _day(clean: DataFrame, ts: str):
+    """The reading's day.  Clean readings lie together by their ``date``, so
+    grouping by it moves no rows."""
+    return (F.col("date") if "date" in clean.columns else F.to_date(ts)).alias("_day")
+
+
 def complete_hours(clean: DataFrame, by=METER, ts: str = "timestamp_parsed", value: str = "consommation_clean") -> DataFrame:
     """One row per series and hour, from its first reading to its last.
 
@@ -115,16 +121,16 @@ def complete_hours(clean: DataFrame, by=METER, ts: str = "timestamp_parsed", val
     without any is joined by a straight line ("interpolation").
     """
     by, hour = list(by), F.expr("INTERVAL 1 HOUR")
-    measured = clean.groupBy(*by, F.date_trunc("hour", ts).alias("_from")).agg(F.sum(value).alias("_v"))
+    measured = clean.groupBy(*by, _day(clean, ts), F.date_trunc("hour", ts).alias("_from")).agg(F.sum(value).alias("_v")).drop("_day")
     series = Window.partitionBy(*by).orderBy("_from")
     measured = measured.withColumns({"_to": F.lead("_from").over(series), "_to_v": F.lead("_v").over(series)})
     # Each measured hour brings the missing ones after it.
     hours = measured.withColumn("heure", F.explode(F.sequence("_from", F.coalesce(F.col("_to") - hour, "_from"), hour)))
     hours = hours.withColumn("_known", F.when(F.col("heure") == F.col("_from"), F.col("_v")))
     hours = hours.withColumns({"_weekday": F.weekday("heure"), "_hour": F.hour("heure")})
-    alike = Window.partitionBy(*by, "_weekday", "_hour").rowsBetween(Window.unboundedPreceding, 0)
-    hours = hours.withColumn("_before", F.last("_known", ignorenulls=True).over(alike.orderBy(F.asc("heure"))))
-    hours = hours.withColumn("_after", F.last("_known", ignorenulls=True).over(alike.orderBy(F.desc("heure"))))
+    # Both neighbours come from one order of the rows, so they are sorted once.
+    alike = f"over (partition by {', '.join(f'`{c}`' for c in by)}, _weekday, _hour order by heure)"
+    hours = hours.withColumns({"_before": F.expr(f"lag(_known) ignore nulls {alike}"), "_after": F.expr(f"lead(_known) ignore nulls {alike}")})
     passed = (F.unix_seconds("heure") - F.unix_seconds("_from")) / (F.unix_seconds("_to") - F.unix_seconds("_from"))
     known, before, after = F.col("_known"), F.col("_before"), F.col("_after")
     similar = F.coalesce((before + after) / 2, before, after)
@@ -145,30 +151,31 @@ def stuck_runs(
 
     Successive readings belong to one run while their values are equal and
     they are at most ``most_apart_hours`` apart.  Runs are first found within
-    each day, and then joined where they go on over midnight.  So a series of
-    any number of readings is split into its days, and what meets in one task
-    is bounded by the calendar.
+    each day.  Then the last run of a day is joined with the first one of the
+    next where it goes on over midnight.  So a series of any number of readings
+    is split into its days, and what meets in one task is bounded by the
+    calendar.
     """
     by = list(by)
     least, apart = (F.make_dt_interval(secs=F.lit(h * 3600)) for h in (least_hours, most_apart_hours))
-    rows = clean.select(*by, F.to_date(ts).alias("_day"), F.struct(F.col(ts).alias("t"), F.col(value).alias("v")).alias("_r"))
-    ends = rows.groupBy(*by, "_day").agg(F.max("_r").alias("_end"))
-    ends = ends.withColumn("_eve", F.lag("_end").over(Window.partitionBy(*by).orderBy("_day")))
-    day = Window.partitionBy(*by, "_day").orderBy("_r")
-    rows = rows.join(ends, [*by, "_day"]).withColumn("_prev", F.coalesce(F.lag("_r").over(day), "_eve"))
-    goes_on = (F.col("_prev.v") == F.col("_r.v")) & (F.col("_r.t") <= F.col("_prev.t") + apart)
-    rows = rows.withColumn("_new", F.when(goes_on, 0).otherwise(1))
-    pieces = rows.withColumn("_piece", F.sum("_new").over(day)).groupBy(*by, "_day", "_piece").agg(
-        F.min("_r.t").alias("debut"),
-        F.max("_r.t").alias("fin"),
-        F.count("*").alias("n"),
-        F.min("_r.v").alias("valeur"),
-        F.max("_new").alias("_new"),
-        F.max("_end.t").alias("_day_end"),
+    rows = clean.select(*by, _day(clean, ts), F.col(ts).alias("_t"), F.col(value).alias("_v"))
+    day = Window.partitionBy(*by, "_day")
+    in_time = day.orderBy("_t", "_v")
+
+    def goes_on(time, worth, order, last_time, last_worth):
+        return (F.lag(last_worth).over(order) == F.col(worth)) & (F.col(time) <= F.lag(last_time).over(order) + apart)
+
+    rows = rows.withColumn("_new", F.when(goes_on("_t", "_v", in_time, "_t", "_v"), 0).otherwise(1))
+    rows = rows.withColumns({"_piece": F.sum("_new").over(in_time), "_next": F.lead("_new").over(in_time)})
+    if least_hours > 0:  # most readings are runs of their own, which only count at midnight
+        rows = rows.where((F.col("_piece") == 1) | F.col("_next").isNull() | (F.col("_new") == 0) | (F.col("_next") == 0))
+    pieces = rows.groupBy(*by, "_day", "_piece").agg(
+        F.min("_t").alias("debut"), F.max("_t").alias("fin"), F.count("*").alias("n"), F.min("_v").alias("valeur"), F.max(F.col("_next").isNull()).alias("_last")
     )
-    over_midnight = (F.col("_new") == 0) | (F.col("fin") == F.col("_day_end"))
-    pieces = pieces.where(over_midnight | (F.col("fin") >= F.col("debut") + least))
-    runs = pieces.withColumn("_run", F.sum("_new").over(Window.partitionBy(*by).orderBy("debut")))
+    pieces = pieces.where((F.col("_piece") == 1) | F.col("_last") | (F.col("fin") >= F.col("debut") + least))
+    series = Window.partitionBy(*by).orderBy("_day", "_piece")
+    joined = (F.col("_piece") == 1) & goes_on("debut", "valeur", series, "fin", "valeur")
+    runs = pieces.withColumn("_new", F.when(joined, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(series))
     runs = runs.groupBy(*by, "_run").agg(
         F.min("debut").alias("debut"), F.max("fin").alias("fin"), F.sum("n").alias("nb_lectures"), F.min("valeur").alias("valeur")
     )

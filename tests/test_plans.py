@@ -57,3 +57,23 @@ def test_cleaning_has_one_shuffle_before_the_join(spark, sf0001):
     text = plan(q.clean_readings(spark, sf0001))
     assert "hashpartitioning(batiment_id" in text
     assert "Window" in text
+
+
+def test_raw_texts_are_parsed_once(spark, sf0001):
+    assert "Generate" in plan(q.reading_anomalies(spark, sf0001))
+
+
+def test_weather_meets_readings_where_they_were_cleaned(spark, sf0001):
+    assert "ShuffledHashJoin" in plan(q.tariff_change_impact(spark, sf0001))
+
+
+def test_group_indicators_move_no_readings(spark, sf0001):
+    assert "hashpartitioning" not in plan(q.enrich_readings(spark, sf0001))
+
+
+def test_stuck_meters_read_the_table_once(spark, sf0001):
+    assert plan(q.stuck_meters(spark, sf0001)).count("Location: ") == 1
+
+
+def test_missing_hours_find_both_neighbours_in_one_order(spark, sf0001):
+    assert "DESC" not in plan(q.complete_hourly_readings(spark, sf0001))
