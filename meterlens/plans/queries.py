@@ -25,7 +25,8 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 
 def _rows(spark, base):
     """Times and values of clean readings, for rollups that read no more."""
-    return cleaning.clean_reading_values(_tables(spark, base).readings)
+    t = _tables(spark, base)
+    return cleaning.clean_reading_values(t.readings, parts=t.reading_parts)
 
 
 def _rows_by_commune(spark, base):
@@ -59,7 +60,7 @@ def _rows_once(spark: SparkSession, base: str, energy: str | None = None, texts:
     """
     t = _tables(spark, base)
     raw = t.readings if energy is None else t.readings.where(F.col("type_energie") == energy)
-    return enrich.enrich_raw(raw, weather.clean_weather(t.weather), t.buildings, t.tariffs, texts)
+    return enrich.enrich_raw(raw, weather.clean_weather(t.weather), t.buildings, t.tariffs, texts, t.reading_parts)
 
 
 def _rows_twice(spark: SparkSession, base: str, columns, energy: str | None = None) -> DataFrame:
@@ -181,7 +182,7 @@ def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def commune_type_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return kpis.commune_type_totals(cleaning.clean_reading_values(t.readings), t.buildings)
+    return kpis.commune_type_totals(_rows(spark, base), t.buildings)
 
 
 def energy_intensity(spark: SparkSession, base: str) -> DataFrame:
@@ -213,17 +214,17 @@ def meter_gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 def inactive_buildings(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return kpis.inactive_buildings(cleaning.clean_reading_values(t.readings), t.buildings)
+    return kpis.inactive_buildings(_rows(spark, base), t.buildings)
 
 
 def surface_vs_consumption(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return stats.surface_vs_consumption(cleaning.clean_reading_values(t.readings), t.buildings)
+    return stats.surface_vs_consumption(_rows(spark, base), t.buildings)
 
 
 def approx_box_stats(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    rows = enrich.join_buildings(cleaning.clean_reading_values(t.readings), t.buildings, ("type",))
+    rows = enrich.join_buildings(_rows(spark, base), t.buildings, ("type",))
     return stats.approx_box_stats(rows)
 
 

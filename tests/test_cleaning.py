@@ -182,3 +182,18 @@ def test_overlapping_tariffs_fail_even_when_only_the_price_is_read(spark, tables
     joined = enrich.join_tariffs(cleaning.clean_reading_rows(raw), tariffs.unionByName(extra))
     with pytest.raises(Exception, match="overlapping tariff periods"):
         enrich.reading_cost(joined).agg(F.sum("cout_instantane")).collect()
+
+
+def test_lowest_copy_is_kept_with_and_without_texts(spark):
+    from meterlens.operators import cleaning
+
+    rows = [("A", "2024-01-01 00:00:00", "gaz", "7", "m3"), ("A", "2024-01-01T00:00:00", "gaz", "5,0", "m3"),
+            ("A", "2024-01-01 00:00:00", "gaz", "5.0", "m3"), (None, "2024-01-01 00:00:00", None, "3", None),
+            (None, "2024-01-01 00:00:00", None, "2", None), ("B", "2024-01-01 00:00:00", "gaz", "1", "m3")]
+    raw = spark.createDataFrame(rows, "batiment_id string, timestamp string, type_energie string, consommation string, unite string")
+    for parts in (None, 3):
+        values = cleaning.clean_reading_values(raw, parts=parts).collect()
+        assert {(r["batiment_id"], r["consommation_clean"]) for r in values} == {("A", 5.0), (None, 2.0), ("B", 1.0)} and len(values) == 3
+    texts = cleaning.clean_reading_rows(raw).collect()
+    assert {(r["batiment_id"], r["timestamp"], r["consommation"]) for r in texts} == {
+        ("A", "2024-01-01 00:00:00", "5.0"), (None, "2024-01-01 00:00:00", "2"), ("B", "2024-01-01 00:00:00", "1")}

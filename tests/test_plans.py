@@ -77,3 +77,7 @@ def test_stuck_meters_read_the_table_once(spark, sf0001):
 
 def test_missing_hours_find_both_neighbours_in_one_order(spark, sf0001):
     assert "DESC" not in plan(q.complete_hourly_readings(spark, sf0001))
+
+
+def test_clean_values_are_not_sorted(spark, sf0001):
+    assert "Sort" not in plan(q.daily_rollup(spark, sf0001))
