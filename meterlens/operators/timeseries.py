@@ -112,16 +112,22 @@ def _day(clean: DataFrame, ts: str):
     return (F.col("date") if "date" in clean.columns else F.to_date(ts)).alias("_day")
 
 
-def complete_hours(clean: DataFrame, by=METER, ts: str = "timestamp_parsed", value: str = "consommation_clean") -> DataFrame:
+def complete_hours(
+    clean: DataFrame, by=METER, ts: str = "timestamp_parsed", value: str = "consommation_clean", parts: int | None = None
+) -> DataFrame:
     """One row per series and hour, from its first reading to its last.
 
     An hour with readings has their sum (``origine`` "mesure").  A missing one
     takes the mean of the nearest earlier and later measured hours of the same
     weekday and hour of day, or the one that exists ("semblable"); a series
     without any is joined by a straight line ("interpolation").
+
+    ``parts`` is the number of tasks that share the series, by default the
+    session's; more of them need less memory each.
     """
     by, hour = list(by), F.expr("INTERVAL 1 HOUR")
     measured = clean.groupBy(*by, _day(clean, ts), F.date_trunc("hour", ts).alias("_from")).agg(F.sum(value).alias("_v")).drop("_day")
+    measured = measured.repartition(parts, *by) if parts else measured
     series = Window.partitionBy(*by).orderBy("_from")
     measured = measured.withColumns({"_to": F.lead("_from").over(series), "_to_v": F.lead("_v").over(series)})
     # Each measured hour brings the missing ones after it.

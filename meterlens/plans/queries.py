@@ -435,7 +435,7 @@ def _registered(spark: SparkSession, base: str) -> DataFrame:
 
 def complete_hourly_readings(spark: SparkSession, base: str) -> DataFrame:
     """Hourly consumption of every building without gaps, estimates marked."""
-    return timeseries.complete_hours(_registered(spark, base))
+    return timeseries.complete_hours(_registered(spark, base), parts=_tables(spark, base).reading_parts)
 
 
 def stuck_meters(spark: SparkSession, base: str) -> DataFrame:

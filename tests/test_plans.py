@@ -81,3 +81,16 @@ def test_missing_hours_find_both_neighbours_in_one_order(spark, sf0001):
 
 def test_clean_values_are_not_sorted(spark, sf0001):
     assert "Sort" not in plan(q.daily_rollup(spark, sf0001))
+
+
+def test_larger_tables_are_shared_by_more_tasks(spark, sf0001, tmp_path):
+    from meterlens.sources.tables import PARTS_PER_SCAN, Tables
+
+    small = Tables(spark, sf0001)
+    assert small.reading_parts is None
+    for name in ("batiments", "consommations_raw"):
+        spark.read.parquet(small.path(name)).repartition(12).write.parquet(str(tmp_path / f"{name}.parquet"))
+    parts = Tables(spark, str(tmp_path)).reading_parts
+    assert parts >= 2 * PARTS_PER_SCAN
+    text = plan(q.complete_hourly_readings(spark, str(tmp_path)))
+    assert text.count(f", {parts}), REPARTITION_BY_NUM") == 2
