@@ -93,17 +93,24 @@ CLEAN_SCHEMA = (
 def batch_candidates(raw_rows: DataFrame) -> DataFrame:
     """Valid rows reduced to one per batch and reading key by the choice
     rule.  ``raw_rows`` carries a ``batch`` label column."""
-    valid = cleaning.valid_readings(raw_rows).select(*CANDIDATE_COLUMNS, "batch")
-    best = cleaning.dedup_by_key(
-        valid, ["batch", *schemas.READING_KEY], ["consommation_clean", "timestamp", "consommation", "unite"]
-    )
-    return best.withColumn("date", F.to_date("timestamp_parsed"))
+    valid = cleaning.valid_readings(raw_rows).withColumn("date", F.to_date("timestamp_parsed"))
+    return _one_per_reading(valid.select(*CANDIDATE_COLUMNS, "batch", "date"), ["date"], ["batch"])
+
+
+def _one_per_reading(rows: DataFrame, place, also=()) -> DataFrame:
+    """One row per reading key, and per ``also``, by the choice rule.  Rows are
+    shuffled by ``place``, columns that follow from the key, so that they can be
+    written to their partitions from there."""
+    hashed = rows.repartition(*place).withColumn("_key", F.xxhash64(*schemas.READING_KEY))
+    keys = list(dict.fromkeys([*place, *also, "_key", *schemas.READING_KEY]))
+    return cleaning.dedup_by_key(hashed, keys, ["consommation_clean", *cleaning.READING_TEXTS]).drop("_key")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by) -> None:
-    """Replace only the partitions present in ``df``."""
+def _overwrite_partitions(df: DataFrame, path: str, by, place=None) -> None:
+    """Replace only the partitions present in ``df``.  Rows that lie together by
+    ``place`` (by default ``by``) are not moved."""
     (
-        df.repartition(*by)
+        df.repartition(*(place or by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
@@ -123,7 +130,7 @@ def merge_run(store: ReadingStore, raw_rows: DataFrame, buildings: DataFrame, ro
     spark = store.spark
     labels = raw_rows.select("batch").distinct()
     cands = batch_candidates(raw_rows)
-    _overwrite_partitions(cands.select(*CANDIDATE_COLUMNS, "batch", "date"), store.path("log"), ["batch", "date"])
+    _overwrite_partitions(cands.select(*CANDIDATE_COLUMNS, "batch", "date"), store.path("log"), ["batch", "date"], ["date"])
     log = spark.read.schema(LOG_SCHEMA).parquet(store.path("log"))
     # Touched reading dates: at most one per calendar day, a small list.
     touched = [
@@ -131,8 +138,8 @@ def merge_run(store: ReadingStore, raw_rows: DataFrame, buildings: DataFrame, ro
     ]
     if not touched:
         return
-    days = log.where(F.col("date").isin(touched)).select(*CANDIDATE_COLUMNS)
-    winners = cleaning.reading_calendar(cleaning.dedup_readings(days))
+    days = log.where(F.col("date").isin(touched)).select(*CANDIDATE_COLUMNS, "date")
+    winners = cleaning.reading_calendar(_one_per_reading(days, ["date", "type_energie"]))
     published = attach_commune(winners, buildings).select(*schemas.CLEAN_READING_COLUMNS)
     _overwrite_partitions(published, store.path("clean"), ["date", "type_energie"])
     if rollups:

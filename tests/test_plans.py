@@ -94,3 +94,13 @@ def test_larger_tables_are_shared_by_more_tasks(spark, sf0001, tmp_path):
     assert parts >= 2 * PARTS_PER_SCAN
     text = plan(q.complete_hourly_readings(spark, str(tmp_path)))
     assert text.count(f", {parts}), REPARTITION_BY_NUM") == 2
+
+
+def test_store_moves_a_batch_once(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from meterlens.sources.tables import Tables
+    from meterlens.streaming.store import batch_candidates
+
+    text = plan(batch_candidates(Tables(spark, sf0001).readings.withColumn("batch", F.lit("a"))).repartition("date"))
+    assert text.count("hashpartitioning(") == 1
