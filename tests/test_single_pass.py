@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterlens.operators import kpis
+from meterlens.operators import kpis, stats
 from meterlens.operators.quality import describe_columns
 
 ROWS = "batiment_id string, type_energie string, type string, classe_energetique string, consommation_par_m2 double"
@@ -32,3 +32,15 @@ def test_hour_weekday_matrix_has_every_hour(spark):
 def test_description_of_an_empty_table(spark):
     got = describe_columns(spark.createDataFrame([], "a double, b int"), ["a", "b"]).orderBy("variable").collect()
     assert [(r["variable"], r["nb"], r["mediane"]) for r in got] == [("a", 0, None), ("b", 0, None)]
+
+
+def test_correlations_aggregate_pairs_as_rows(spark):
+    """However many variables there are, one aggregation has the columns of one pair."""
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0)], "a double, b double, c double")
+    matrix = stats.correlation_matrix(rows, ["a", "b", "c"])
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("regr_sxy(") == 1
+    got = {(r["variable1"], r["variable2"]): (r["correlation"], r["n"]) for r in matrix.collect()}
+    assert len(got) == 9 and got["a", "b"] == got["b", "a"] == (1.0, 2)
+    assert got["a", "a"] == (1.0, 3) and got["c", "c"] == (None, 3) and got["b", "c"] == (None, 2)
+    nothing = stats.correlation_matrix(rows.where("a > 9"), ["a", "b"]).collect()
+    assert [(r["correlation"], r["n"]) for r in nothing] == [(None, 0)] * 4
